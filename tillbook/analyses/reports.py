@@ -139,7 +139,7 @@ def store_dept_sales(sales: DataFrame) -> DataFrame:
 
 def store_week_min_fuel(features: DataFrame) -> DataFrame:
     """The lowest finite fuel price recorded for each store and week."""
-    lowest = F.min(finite(F.col("fuel_price")))
+    lowest = F.min(finite("fuel_price"))
     return features.groupBy(*STORE_WEEK).agg(lowest.alias("min_fuel_price"))
 
 

@@ -4,10 +4,6 @@ Money is added as decimals and becomes a double only at the end, so totals do no
 the rows were partitioned.
 """
 
-import math
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,14 +12,19 @@ from tillbook.schemas import MARKDOWNS
 HIGH_UNEMPLOYMENT = 8.0
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite (Spark orders NaN above infinity)."""
-    return F.when(F.abs(value) < math.inf, value)
+def _is_finite(column: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs({column}) < double('Infinity')"
+
+
+def finite(column: str) -> Column:
+    """The column's value, or null if it is NaN or infinite."""
+    return F.expr(f"if({_is_finite(column)}, {column}, NULL)")
 
 
 def usable_cpi() -> Column:
     """A feature row's price index, or null if it is missing, not finite or the placeholder 0."""
-    return F.when(F.col("cpi") != 0, finite(F.col("cpi")))
+    return F.expr(f"if({_is_finite('cpi')} AND cpi != 0, cpi, NULL)")
 
 
 def customer_visits() -> Column:
@@ -33,7 +34,7 @@ def customer_visits() -> Column:
 
 def total_markdown() -> Column:
     """A feature row's spending on all kinds of offer; unknown spending counts as none."""
-    return reduce(add, (F.coalesce(finite(F.col(kind)), F.lit(0.0)) for kind in MARKDOWNS))
+    return F.expr(" + ".join(f"if({_is_finite(kind)}, {kind}, 0)" for kind in MARKDOWNS))
 
 
 def exact_sum(money: Column | str) -> Column:

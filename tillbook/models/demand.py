@@ -57,7 +57,7 @@ def with_conditions(weeks: DataFrame, features: DataFrame, holidays: DataFrame)
 
 def offer_intensity() -> Column:
     """The model's term for a week's offer spending: 0 without offers, null if unknown."""
-    spent = finite(F.col("total_markdown"))
+    spent = finite("total_markdown")
     return F.when(spent <= 0, 0.0).otherwise(F.log1p(spent / _SPENDING_UNIT))
 
 

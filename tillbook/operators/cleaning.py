@@ -79,7 +79,7 @@ def parse_stores(lines: DataFrame) -> DataFrame:
 
 def finite_measures(features: DataFrame) -> DataFrame:
     """Typed feature rows with NaN and infinite measures as null."""
-    return features.withColumns({name: finite(F.col(name)) for name in MEASURES})
+    return features.withColumns({name: finite(name) for name in MEASURES})
 
 
 def distinct_sales(lines: DataFrame) -> DataFrame:

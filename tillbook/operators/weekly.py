@@ -64,7 +64,7 @@ def store_week_conditions(features: DataFrame) -> DataFrame:
     Where feature rows disagree the largest finite value stands. Joining sales to this never
     multiplies them, and Spark reads only the measures that the caller goes on to use.
     """
-    largest = [F.max(finite(F.col(name))).alias(name) for name in MEASURES]
+    largest = [F.max(finite(name)).alias(name) for name in MEASURES]
     return (
         features.where(known(*STORE_WEEK))
         .groupBy(*STORE_WEEK)
