@@ -92,13 +92,18 @@ def distinct_features(lines: DataFrame) -> DataFrame:
     return parse_features(lines).select(FEATURES.names).distinct()
 
 
+def arrival_order() -> Column:
+    """What makes one line newer than another: its arrival, then file name, then line number."""
+    return F.struct("arrived_at", "file_name", "line_no")
+
+
 def latest_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's newest line, whole: by arrival, then file name, then line number.
+    """Each key's newest line, whole.
 
     This is an aggregation, not a window, so a key sent many times shrinks before the shuffle.
     """
     others = F.struct(*[name for name in lines.columns if name not in key])
-    newest = F.max_by(others, F.struct("arrived_at", "file_name", "line_no")).alias("newest")
+    newest = F.max_by(others, arrival_order()).alias("newest")
     return lines.groupBy(*key).agg(newest).select(*key, "newest.*").select(lines.columns)
 
 

@@ -27,7 +27,7 @@ DEPT_MONTH_TOTALS = schema_of(
 def append_missing(table: PeriodTable, rows: DataFrame) -> Periods:
     """Append those of some stored rows that the table lacks; return the periods of all of them."""
     periods = table.periods_of(rows)
-    table.append(missing_rows(rows, table.read(periods)))
+    table.extend(periods, lambda stored: missing_rows(rows, stored))
     return periods
 
 
@@ -37,9 +37,15 @@ def append_new_sales(table: PeriodTable, lines: DataFrame) -> DataFrame:
     Rows are compared whole, so a known key with another amount is a new row.
     """
     delivered = checkpoint(distinct_sales(lines))
-    new_rows = checkpoint(missing_rows(delivered, table.read(table.periods_of(delivered))))
-    table.append(new_rows)
-    return new_rows
+    periods = table.periods_of(delivered)
+    return table.extend(periods, lambda stored: checkpoint(missing_rows(delivered, stored)))
+
+
+def compact(table: PeriodTable, file_bytes: int = 8 * 2**20) -> Periods:
+    """Rewrite the periods that frequent appends have left in small files, and return them."""
+    periods = table.fragmented_periods(file_bytes)
+    table.rewrite(periods, lambda rows: rows)
+    return periods
 
 
 def upsert(table: PeriodTable, changes: DataFrame, key: Sequence[str]) -> Periods:

@@ -22,8 +22,7 @@ from tillbook.workspace import new_folder, unique_name
 
 def analysis_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven reports from catalog tables; return the first 20 rows of each."""
-    database = scratch_catalog(spark)
-    Dataset(spark, data_dir).register(database)
+    database = Dataset(spark, data_dir).database()
     return suite.leading_rows(suite.write_reports(spark, database, new_folder(spark, "reports")))
 
 

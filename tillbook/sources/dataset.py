@@ -1,4 +1,7 @@
-"""A data folder: the chain's tables as Parquet, one ``<name>.parquet`` file or folder each."""
+"""A data folder: the chain's tables as Parquet, one ``<name>.parquet`` file or folder each.
+
+Wherever a data folder is expected, ``catalog:<database>`` reads the tables of that database.
+"""
 
 from dataclasses import dataclass
 
@@ -7,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.schemas import as_text, with_origin
-from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE, create_database
+from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE, scratch_catalog
 from tillbook.sources.filesystem import Location
 
+_CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -58,9 +63,11 @@ class Dataset:
         """Files that earlier cleaning runs left for the loader, one row per file."""
         return self._read("processed_files", schemas.PROCESSED_FILES)
 
-    def register(self, database: str) -> None:
-        """Enter the three loaded tables in a catalog database as external tables, uncopied."""
-        create_database(self.spark, database)
+    def database(self) -> str:
+        """A catalog database with the three loaded tables. A folder's are entered, not copied."""
+        if self.folder.startswith(_CATALOG):
+            return self.folder.removeprefix(_CATALOG)
+        database = scratch_catalog(self.spark)
         for name, schema in (
             (SALES_TABLE, schemas.SALES),
             (FEATURES_TABLE, schemas.FEATURES),
@@ -69,8 +76,11 @@ class Dataset:
             # The catalog would resolve a relative path against its warehouse.
             uri = Location(self.spark, self._path(name)).uri()
             self.spark.catalog.createTable(f"{database}.{name}", uri, "parquet", schema)
+        return database
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self.folder.startswith(_CATALOG):
+            return self.spark.table(f"{self.database()}.{name}").to(schema)
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _path(self, name: str) -> str:

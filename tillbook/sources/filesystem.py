@@ -19,6 +19,7 @@ class Location:
         return self._system.makeQualified(self._path).toUri().getPath()
 
     def exists(self) -> bool:
+        """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
@@ -26,6 +27,11 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files under the folder, at any depth, and their size in bytes."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def touch(self) -> None:
         """Create an empty file here, and the folders above it."""
         self._system.create(self._path).close()

@@ -17,6 +17,7 @@ from tillbook.sources.textfiles import (
     block_columns,
     has_files,
     number_lines,
+    path_within,
 )
 
 # Headed CSV in which a quote inside a quoted field is written twice.
@@ -34,7 +35,7 @@ class Landing:
         folder: The folder's path or URI.
         bundled: The files are bundles of many small deliveries, and each line starts with the
             ``file_name``, ``line_no`` and ``arrived_at`` of its own. Otherwise a line's origin is
-            the file it is read from, which arrived when it was last modified.
+            its file's path inside the folder, and it arrived when that file was last modified.
         options: Further options for Spark's CSV source, such as ``sep`` or ``maxFilesPerTrigger``.
     """
 
@@ -49,14 +50,14 @@ class Landing:
 
     def read(self, spark: SparkSession, table: StructType, pattern: str = "*") -> DataFrame:
         """The lines of the matching files, which hold the given table's columns."""
-        lines = self._scan(spark.read, table, pattern)
+        lines = self._scan(spark, spark.read, table, pattern)
         if not has_files(lines):
             raise EmptySourceError(f"no files matching {pattern} in {self.folder}")
         return lines
 
     def stream(self, spark: SparkSession, table: StructType, pattern: str = "*") -> DataFrame:
         """The same lines as a stream that picks up each new file once, however old it looks."""
-        return self._scan(spark.readStream.option("maxFileAge", "36500d"), table, pattern)
+        return self._scan(spark, spark.readStream.option("maxFileAge", "36500d"), table, pattern)
 
     def numbered(self, lines: DataFrame) -> DataFrame:
         """Give the lines just read, or a batch of the stream, their ``line_no``.
@@ -68,7 +69,11 @@ class Landing:
         return number_lines(lines).withColumn("line_no", (F.col("line_no") + 1).cast("int"))
 
     def _scan(
-        self, reader: DataFrameReader | DataStreamReader, table: StructType, pattern: str
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        table: StructType,
+        pattern: str,
     ) -> DataFrame:
         reader = reader.options(
             **CSV_DIALECT, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=pattern
@@ -76,7 +81,8 @@ class Landing:
         if self.bundled:
             return reader.schema(with_origin(as_text(table))).csv(self.folder)
         scan = reader.schema(as_text(table)).csv(self.folder)
-        return scan.select("_metadata.file_name", arrival_time(), *table.names, *block_columns())
+        file_name = path_within(spark, self.folder).alias("file_name")
+        return scan.select(file_name, arrival_time(), *table.names, *block_columns())
 
 
 def write_processed_sales(sales: DataFrame, folder: str, single_file: bool = False) -> None:

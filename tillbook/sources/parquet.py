@@ -30,7 +30,8 @@ def read_saved(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -72,27 +73,30 @@ class PeriodTable:
         """The periods in which the rows fall; the calendar bounds their number."""
         return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
+    def fragmented_periods(self, file_bytes: int) -> Periods:
+        """The periods that are stored in several files averaging less than this size."""
+        usage = {period: self._location(name).usage() for period, name in self._folders().items()}
+        return [
+            period for period, (files, size) in usage.items() if files > max(1, size / file_bytes)
+        ]
+
     def read(self, periods: Periods | None = None) -> DataFrame:
         """The rows of some periods, or of all. Other periods' folders are not even listed."""
-        prefix = f"{self.period.name}="
-        folders = [name for name in self._location().names() if name.startswith(prefix)]
-        if periods is not None:
-            wanted = {f"{prefix}{_NULL_PARTITION if value is None else value}" for value in periods}
-            folders = [name for name in folders if name in wanted]
-        if not folders:
+        paths = [
+            f"{self.path}/{name}"
+            for period, name in self._folders().items()
+            if periods is None or period in periods
+        ]
+        if not paths:
             return no_rows(self.spark, self.schema)
         stored = StructType([*self.schema, StructField(self.period.name, IntegerType())])
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(self.schema.names)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows in new files."""
-        self._write(rows, "append")
-
     def overwrite_periods(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall; the others' files are not touched.
 
@@ -100,14 +104,23 @@ class PeriodTable:
         """
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
+    def extend(self, periods: Periods, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append ``additions(rows of some periods)`` in new files, and return what was appended."""
+        self._finish_interrupted_rewrites()
+        added = additions(self.read(periods))
+        self._write(added, "append")
+        return added
+
     def rewrite(self, periods: Periods, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some periods by ``change(rows)``, which must not empty a period.
 
         The new rows are written aside in full before anything is replaced, so a failed change
         leaves the table as it was. If the application dies while Spark swaps the partitions, the
-        next rewrite first finishes the swap from that copy.
+        next ``rewrite`` or ``extend`` first finishes the swap from that copy.
         """
         self._finish_interrupted_rewrites()
+        if not periods:
+            return
         pending = f"_pending/{unique_name('rewrite')}"
         change(self.read(periods)).to(self.schema).write.parquet(f"{self.path}/{pending}")
         self._location(pending, "_READY").touch()
@@ -116,15 +129,26 @@ class PeriodTable:
 
     def _finish_interrupted_rewrites(self) -> None:
         for name in self._location("_pending").names():
-            pending = f"_pending/{name}"
-            ready, done = (self._location(pending, mark).exists() for mark in ("_READY", "_DONE"))
-            if ready and not done:
-                self._swap_in(pending)
+            marks = self._location("_pending", name).names()
+            if "_READY" in marks and "_DONE" not in marks:
+                self._swap_in(f"_pending/{name}")
 
     def _swap_in(self, pending: str) -> None:
-        self.overwrite_periods(self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending}"))
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending}")
+        self.overwrite_periods(rows)
         self._location(pending, "_DONE").touch()
 
+    def _folders(self) -> dict[int | None, str]:
+        """Each stored period's folder. Data laid out in another way is an error, not no data."""
+        folders = {}
+        for name in self._location().names():
+            column, _, value = name.partition("=")
+            if column == self.period.name:
+                folders[None if value == _NULL_PARTITION else int(value)] = name
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{self.path} is not partitioned by {self.period.name}: {name}")
+        return folders
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gathers a small period into one file and splits a large one among tasks.
         (

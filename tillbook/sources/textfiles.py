@@ -4,6 +4,9 @@ As everywhere in Spark, files and folders whose names start with ``_`` or ``.``
 keeps markers and the unfinished output of other jobs out.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -27,7 +30,19 @@ def has_files(scan: DataFrame) -> bool:
 
 def block_columns() -> list[Column]:
     """For a file scan: which piece of which file each row came from, for ``number_lines``."""
-    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block_start")]
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block_start"),
+    ]
+
+
+def path_within(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """A column of file URIs as paths relative to the folder, or in full if they lie elsewhere."""
+    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
+    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    # Form decoding would read a plus sign as a space.
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"\A{re.escape(root)}", "")
 
 
 def arrival_time() -> Column:
@@ -55,11 +70,11 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``line_no`` and ``line`` of the matching files at any depth; LF or CRLF ends a line."""
+    """``path``, ``line_no`` and ``line`` of matching files at any depth; LF or CRLF ends a line."""
     scan = _reader(spark, pattern).option("lineSep", "\n").text(folder)
     return number_lines(
         scan.select(
-            _relative_path(spark, folder, F.col("_metadata.file_path")),
+            path_within(spark, folder).alias("path"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
             *block_columns(),
         )
@@ -67,10 +82,13 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file at any depth, even those of zero length, which scans pass over."""
+    """The ``path`` of every file at any depth, even those of zero length, which scans pass over.
+
+    This is the listing that Spark makes to plan any scan of the folder; no file is opened.
+    """
     uris = _reader(spark).text(folder).inputFiles()
-    listing = spark.createDataFrame([(uri,) for uri in uris], "uri string")
-    return listing.select(_relative_path(spark, folder, F.col("uri")))
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return listing.select(path_within(spark, folder, "uri").alias("path"))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +98,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
         .format("binaryFile")
         .load(folder)
         .select(
-            _relative_path(spark, folder, F.col("_metadata.file_path")),
+            path_within(spark, folder).alias("path"),
             arrival_time(),
             F.col("content").cast("string"),
         )
@@ -90,11 +108,3 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reader(spark: SparkSession, pattern: str = "*") -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-
-
-def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    # Form decoding would read a plus sign as a space.
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root) + 1)).alias("path")

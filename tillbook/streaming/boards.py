@@ -1,7 +1,7 @@
 """Streams that keep sales figures current for people to look at.
 
-Figures of the periods that a batch touches are computed anew from the stored rows. Nothing is
-added onto an earlier figure, so corrections and repeated batches need no special care.
+A batch appends what is new in it, and the figures of the periods it touches are then totalled
+again from the stored rows. Nothing is added onto an earlier total, so a repeated batch is harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
 
 from tillbook.analyses.summaries import holiday_rows, type_averages, type_subtotals
-from tillbook.functions.measures import exact_sum
-from tillbook.operators.cleaning import distinct_sales, latest_sales
-from tillbook.operators.weekly import store_weeks, weekly_leaders
+from tillbook.operators.cleaning import arrival_order, distinct_sales, latest_lines, latest_sales
+from tillbook.operators.weekly import weekly_leaders
 from tillbook.plans.maintenance import append_missing
-from tillbook.schemas import MONEY_TOTAL, SALES, SALES_KEY, STORE_WEEK, schema_of, with_origin
+from tillbook.schemas import (
+    MONEY,
+    MONEY_TOTAL,
+    SALES,
+    SALES_KEY,
+    STORE_WEEK,
+    schema_of,
+    with_origin,
+)
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import MONTH, Period, read_saved, save
+from tillbook.sources.parquet import WEEK, Period, read_saved, save
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.tables import keep_latest
 from tillbook.workspace import checkpoint
 
+# Every line that was once the newest of its key, with the amount it replaced (null for the first).
+LEDGER = with_origin(SALES).add("replaced_sales", MONEY).add("batch", LongType())
 WEEK_TOTALS = schema_of(
     store=LongType(),
     date=DateType(),
@@ -36,25 +44,48 @@ TYPE_SUBTOTALS = schema_of(
 TYPE_AVERAGES = schema_of(type=StringType(), row_count=LongType(), avg_sales=DoubleType())
 
 
-class CorrectedSalesJob(StreamJob):
-    """A job that works from the newest figure of each store, department and week."""
+def ledger_entries(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Of one line per key, those newer than all in the ledger, with their ``replaced_sales``."""
+    standing = latest_lines(ledger.join(lines, SALES_KEY, "left_semi"), SALES_KEY).select(
+        *SALES_KEY, F.col("weekly_sales").alias("replaced_sales"), arrival_order().alias("standing")
+    )
+    is_newer = F.isnull("standing") | (arrival_order() > F.col("standing"))
+    return lines.join(standing, SALES_KEY, "left").where(is_newer).drop("standing")
+
 
-    def corrected_sales(self, batch: DataFrame) -> DataFrame:
-        """Store the batch's figures and return all current figures of the periods it touches."""
-        figures = self.table("figures", with_origin(SALES))
-        return figures.read(keep_latest(figures, latest_sales(self.source.numbered(batch)), SALES_KEY))
+class CorrectedSalesJob(StreamJob):
+    """A job that works from the newest figure of each store, department and week.
+
+    A correction is booked beside the figure it replaces, as in a ledger. Stored lines are thus
+    never rewritten, and totals are plain sums that shrink before they are shuffled.
+    """
+
+    def week_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Book the batch and return the current store weeks of all the periods it touches."""
+        ledger = self.table("ledger", LEDGER, "batch")
+        lines = checkpoint(latest_sales(self.source.numbered(batch)))
+        periods = ledger.periods_of(lines)
+        entries = ledger_entries(lines, ledger.read(periods).where(F.col("batch") < batch_id))
+        ledger.overwrite_periods(entries.withColumn("batch", F.lit(batch_id)))
+        return (
+            ledger.read(periods)
+            .groupBy(*STORE_WEEK)
+            .agg(
+                F.count_if(F.isnull("replaced_sales")).alias("depts"),
+                F.sum(F.col("weekly_sales") - F.zeroifnull("replaced_sales")).alias("weekly_sales"),
+                F.max("arrived_at").alias("updated_at"),
+            )
+        )
 
 
 class StoreWeekTotals(CorrectedSalesJob):
     """Keeps each store's weekly total, its number of departments, and when it last changed."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.corrected_sales(batch).groupBy(*STORE_WEEK).agg(
-            F.count("*").alias("depts"),
-            exact_sum("weekly_sales").alias("total_sales"),
-            F.max("arrived_at").alias("updated_at"),
+        totals = self.week_totals(batch, batch_id)
+        self.table("totals", WEEK_TOTALS).overwrite_periods(
+            totals.withColumn("total_sales", F.col("weekly_sales").cast("double"))
         )
-        self.table("totals", WEEK_TOTALS).overwrite_periods(totals)
 
     def result(self) -> DataFrame:
         return self.table("totals", WEEK_TOTALS).read()
@@ -64,7 +95,7 @@ class WeeklyTopStore(CorrectedSalesJob):
     """Keeps each week's best-selling store, which a late correction can unseat."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        board = weekly_leaders(store_weeks(self.corrected_sales(batch))).withColumns(
+        board = weekly_leaders(self.week_totals(batch, batch_id)).withColumns(
             {"top_store": F.col("store"), "total_sales": F.col("weekly_sales").cast("double")}
         )
         self.table("board", TOP_STORES).overwrite_periods(board)
@@ -74,7 +105,7 @@ class WeeklyTopStore(CorrectedSalesJob):
 
 
 class HolidayAverages(StreamJob):
-    """Keeps the mean of the distinct holiday sales rows per store type, given a fixed store table."""
+    """Keeps the mean distinct holiday sales row per store type, given a fixed store table."""
 
     def __init__(
         self,
@@ -82,7 +113,7 @@ class HolidayAverages(StreamJob):
         source: Landing | str,
         stores: DataFrame,
         folder: str,
-        period: Period = MONTH,
+        period: Period = WEEK,
     ):
         super().__init__(spark, source, folder, period)
         self.stores = stores

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.schemas import SALES
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import MONTH, Period, PeriodTable
+from tillbook.sources.parquet import WEEK, Period, PeriodTable
 
 
 class StreamJob(ABC):
@@ -29,7 +29,7 @@ class StreamJob(ABC):
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(
-        self, spark: SparkSession, source: Landing | str, folder: str, period: Period = MONTH
+        self, spark: SparkSession, source: Landing | str, folder: str, period: Period = WEEK
     ):
         self.spark = spark
         self.source = Landing.of(source)

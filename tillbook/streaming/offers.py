@@ -17,7 +17,7 @@ from tillbook.functions.measures import total_markdown
 from tillbook.operators.cleaning import parse_features, parse_sales
 from tillbook.schemas import FEATURES, MONEY, SALES, STORE_WEEK, schema_of
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import MONTH, Period
+from tillbook.sources.parquet import WEEK, Period
 from tillbook.sources.textfiles import CSV_FILES
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
@@ -47,7 +47,7 @@ class OfferSales(StreamJob):
         source: Landing | str,
         features_source: Landing | str,
         folder: str,
-        period: Period = MONTH,
+        period: Period = WEEK,
         within: datetime.timedelta = datetime.timedelta(days=14),
     ):
         super().__init__(spark, source, folder, period)

@@ -1,29 +1,16 @@
 """Streams that keep the sales and features tables themselves current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tillbook.operators.cleaning import distinct_sales, latest_features, latest_lines
 from tillbook.plans.maintenance import append_missing
 from tillbook.schemas import FEATURES, SALES, STORE_WEEK, with_origin
-from tillbook.sources.parquet import Periods, PeriodTable
+from tillbook.sources.parquet import PeriodTable
 from tillbook.sources.textfiles import CSV_FILES
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
 
 
-def keep_latest(table: PeriodTable, lines: DataFrame, key: Sequence[str]) -> Periods:
-    """Merge lines into a table of each key's newest line, and return the periods rewritten.
-
-    The table keeps every line's origin, so an older line that is read later cannot win.
-    """
-    lines = checkpoint(lines.select(table.schema.names))
-    periods = table.periods_of(lines)
-    table.rewrite(periods, lambda stored: latest_lines(stored.unionByName(lines), key))
-    return periods
-
-
 class SalesIngest(StreamJob):
     """Appends each distinct cleaned sales row exactly once, however often and late it is sent."""
 
@@ -35,13 +22,20 @@ class SalesIngest(StreamJob):
 
 
 class FeaturesUpsert(StreamJob):
-    """Keeps one row per store and week: the newest line of the landing ``*.csv`` feature files."""
+    """Keeps one row per store and week: the newest line of the landing ``*.csv`` feature files.
+
+    The table keeps every line's origin, so an older line that is read later cannot win.
+    """
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark, FEATURES, CSV_FILES)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        keep_latest(self._features, latest_features(self.source.numbered(batch)), STORE_WEEK)
+        lines = checkpoint(latest_features(self.source.numbered(batch)))
+        self._features.rewrite(
+            self._features.periods_of(lines),
+            lambda stored: latest_lines(stored.unionByName(lines), STORE_WEEK),
+        )
 
     def result(self) -> DataFrame:
         return self._features.read().select(FEATURES.names)
