@@ -112,12 +112,15 @@ def refresh_dept_months(sales: PeriodTable, totals: PeriodTable, lines: DataFram
     """Merge a delivery into a sales table kept by month, then total those months anew.
 
     Touched months are recomputed instead of adjusted by differences, which a rerun would add twice.
+    Totals that have never been stored are first built from the whole table.
 
     Returns:
         The department months that are new or changed, with ``old_total`` and ``new_total``.
     """
     if sales.period is not totals.period:
         raise ValueError(f"{sales.path} is partitioned by {sales.period.name}, not by month")
+    if not totals.periods():
+        totals.overwrite(dept_month_totals(sales.read()))
     months = upsert(sales, latest_sales(lines), SALES_KEY)
     stored = totals.read(months).withColumnRenamed("total", "old_total")
     compared = checkpoint(dept_month_totals(sales.read(months)).join(stored, DEPT_MONTH, "left"))

@@ -13,7 +13,12 @@ from tillbook.operators.stores import one_row_per_store, store_history
 from tillbook.plans import chains, loading, maintenance, monitoring, suite
 from tillbook.quality import tables
 from tillbook.schemas import STORE_WEEK
-from tillbook.sources.catalog import publish, scratch_catalog
+from tillbook.sources.catalog import (
+    CLEAN_STORES_TABLE,
+    ENRICHED_SALES_TABLE,
+    publish,
+    scratch_catalog,
+)
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.parquet import MONTH, YEAR, Period, PeriodTable, save
 from tillbook.sources.relational import scratch_database
@@ -38,13 +43,13 @@ def sales_enriched_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish sales with their features and store type as a catalog table, and return it."""
     data = Dataset(spark, data_dir)
     enriched = enriched_sales(data.sales, data.features, data.stores)
-    return publish(enriched, scratch_catalog(spark), "sales_enriched")
+    return publish(enriched, scratch_catalog(spark), ENRICHED_SALES_TABLE)
 
 
 def store_table_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the store table, cleaned to one row per store, in the catalog and return it."""
     stores = one_row_per_store(Dataset(spark, data_dir).stores)
-    return publish(stores, scratch_catalog(spark), "stores_clean")
+    return publish(stores, scratch_catalog(spark), CLEAN_STORES_TABLE)
 
 
 def store_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,6 @@ def dept_month_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFr
     """Store monthly department totals and update them with the delivery; return what changed."""
     data = Dataset(spark, data_dir)
     totals = maintenance.dept_month_table(spark, new_folder(spark, "dept_months"))
-    totals.overwrite(maintenance.dept_month_totals(data.sales))
     return maintenance.refresh_dept_months(_working_copy(data.sales), totals, data.sales_lines)
 
 

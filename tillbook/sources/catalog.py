@@ -7,6 +7,8 @@ from tillbook.workspace import shared_folder, unique_name
 SALES_TABLE = "sales_data"
 FEATURES_TABLE = "features_data"
 STORES_TABLE = "store_data"
+CLEAN_STORES_TABLE = "stores_clean"
+ENRICHED_SALES_TABLE = "sales_enriched"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:

@@ -73,6 +73,10 @@ class PeriodTable:
         """The periods in which the rows fall; the calendar bounds their number."""
         return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
+    def periods(self) -> Periods:
+        """The periods that the table holds."""
+        return list(self._folders())
+
     def fragmented_periods(self, file_bytes: int) -> Periods:
         """The periods that are stored in several files averaging less than this size."""
         usage = {period: self._location(name).usage() for period, name in self._folders().items()}
