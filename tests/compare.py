@@ -33,11 +33,17 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     """The same columns, types and rows as the statement gives."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement)
-        types = [str(kind).lower() for kind in expected.types]
-        assert actual.dtypes == [(c, _SPARK_TYPES.get(t, t)) for c, t in zip(expected.columns, types)]
+        types = [_SPARK_TYPES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows that the statement gives over the data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _same(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)

@@ -99,6 +99,11 @@ def holiday_uplift_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.holiday_uplift_by_dept(Dataset(spark, data_dir).sales)
 
 
+def holiday_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's sales from two weeks before a holiday to two weeks after."""
+    return summaries.holiday_week_profile(Dataset(spark, data_dir).sales)
+
+
 def dept_seasonality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's seasonal index, one column per month."""
     return summaries.dept_seasonality_pivot(Dataset(spark, data_dir).sales)
@@ -180,6 +185,11 @@ def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.same_store_growth(Dataset(spark, data_dir).sales)
 
 
+def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's yearly change, split into comparable, added and dropped sales."""
+    return trends.growth_bridge(Dataset(spark, data_dir).sales)
+
+
 def store_dept_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store department's week with last week, a four-week mean and the year to date."""
     return trends.running_sales(Dataset(spark, data_dir).sales)

@@ -105,6 +105,26 @@ SELECT dept,
     CASE WHEN regular_avg > 0 THEN holiday_avg / regular_avg END AS uplift_ratio
 FROM sales_data WHERE dept IS NOT NULL AND weekly_sales IS NOT NULL GROUP BY dept"""
 
+HOLIDAY_WEEK_PROFILE = """
+WITH dates AS (
+    SELECT date, avg(if(isholiday = 1, 1, 0)) > 0.5 AS holiday FROM sales_data GROUP BY date),
+placed AS (
+    SELECT date, (
+        SELECT own.date - date AS gap FROM dates WHERE holiday AND abs(gap) IN (0, 7, 14)
+        ORDER BY abs(gap), gap LIMIT 1) AS days_after
+    FROM dates own)
+SELECT dept, avg(weekly_sales) FILTER (days_after IS NULL) AS regular_avg,
+    avg(weekly_sales) FILTER (days_after = -14) / base AS two_weeks_before,
+    avg(weekly_sales) FILTER (days_after = -7) / base AS week_before,
+    avg(weekly_sales) FILTER (days_after = 0) / base AS holiday_week,
+    avg(weekly_sales) FILTER (days_after = 7) / base AS week_after,
+    avg(weekly_sales) FILTER (days_after = 14) / base AS two_weeks_after
+FROM (
+    SELECT *, nullif(greatest(
+        avg(weekly_sales) FILTER (days_after IS NULL) OVER (PARTITION BY dept), 0), 0) AS base
+    FROM sales_data JOIN placed USING (date) WHERE dept IS NOT NULL AND weekly_sales IS NOT NULL)
+GROUP BY dept, base"""
+
 _MONTH_INDEXES = ", ".join(
     f"avg(weekly_sales) FILTER (month(date) = {number}) / avg_sales AS index_{name}"
     for number, name in enumerate("jan feb mar apr may jun jul aug sep oct nov dec".split(), 1)
@@ -240,6 +260,18 @@ SELECT store, CAST(year(date) AS INTEGER) AS year, count(*) AS pairs, {TOTAL} AS
     CASE WHEN sum(prior_sales) > 0 THEN sum(weekly_sales) / sum(prior_sales) END AS growth_ratio
 FROM {YEAR_ON_YEAR_WEEKS} GROUP BY ALL"""
 
+SALES_GROWTH_BRIDGE = f"""
+WITH later AS (SELECT store, dept, date, weekly_sales AS now FROM {SERIES_WEEKS}),
+earlier AS (SELECT store, dept, date + 364 AS date, now AS prior FROM later)
+SELECT store, CAST(year(date) AS INTEGER) AS year,
+    CAST(coalesce(sum(prior), 0) AS DOUBLE) AS prior_sales,
+    CAST(coalesce(sum(now - prior), 0) AS DOUBLE) AS comparable_change,
+    CAST(coalesce(sum(now) FILTER (prior IS NULL), 0) AS DOUBLE) AS added_sales,
+    CAST(coalesce(sum(prior) FILTER (now IS NULL), 0) AS DOUBLE) AS dropped_sales,
+    CAST(coalesce(sum(now), 0) AS DOUBLE) AS total_sales
+FROM later FULL JOIN earlier USING (store, dept, date)
+WHERE date IN (SELECT date FROM later INTERSECT SELECT date FROM earlier) GROUP BY ALL"""
+
 STORE_DEPT_RUNNING_SALES = f"""
 SELECT store, dept, now.date, CAST(now.weekly_sales AS DOUBLE) AS total_sales,
     CAST(max(past.weekly_sales) FILTER (now.date - past.date = 7) AS DOUBLE) AS previous_week_sales,

@@ -1,16 +1,26 @@
 """Totals and averages by store type, department and period."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analyses.reports import APRIL, mean_visits, store_week_visits, total_sales
+from tillbook.functions.dates import WEEK_DAYS
 from tillbook.functions.measures import exact_mean, exact_sum, share_of
 from tillbook.operators.cleaning import latest_lines, parse_stores
+from tillbook.operators.joins import join_calendar
 from tillbook.operators.stores import store_attributes
-from tillbook.operators.weekly import known
+from tillbook.operators.weekly import holiday_calendar, known
 from tillbook.schemas import STORE_WEEK
 
 MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+# The weeks of a holiday profile, counted from the holiday, and their columns.
+HOLIDAY_WEEKS = {
+    -2: "two_weeks_before",
+    -1: "week_before",
+    0: "holiday_week",
+    1: "week_after",
+    2: "two_weeks_after",
+}
 
 
 def subtotals(sales: DataFrame, *groups: str) -> DataFrame:
@@ -128,6 +138,34 @@ def holiday_uplift_by_dept(sales: DataFrame) -> DataFrame:
     )
 
 
+def holiday_week_profile(sales: DataFrame) -> DataFrame:
+    """Each department's mean sales row around holidays, relative to its ``regular_avg``.
+
+    It shows whether a holiday adds sales or only draws them from the weeks beside it. A holiday is
+    a date that most rows flag. A week near two holidays goes to the nearer, then to the coming one;
+    all other dates are regular.
+    """
+    offset = F.col("offset")
+    around = (
+        holiday_calendar(sales)
+        .where(F.col("holiday") == 1)
+        .withColumn("offset", F.explode(F.lit(list(HOLIDAY_WEEKS))))
+        .groupBy(F.date_add("date", offset * WEEK_DAYS).alias("date"))
+        .agg(F.min_by(offset, F.struct(F.abs(offset), offset)).alias("offset"))
+    )
+
+    def mean_at(weeks_after: int | None) -> Column:
+        return exact_mean(F.when(offset.eqNullSafe(weeks_after), F.col("weekly_sales")))
+
+    regular = mean_at(None)
+    indexes = [share_of(mean_at(at), regular).alias(name) for at, name in HOLIDAY_WEEKS.items()]
+    return (
+        join_calendar(sales.where(known("dept", "date", "weekly_sales")), around, "left")
+        .groupBy("dept")
+        .agg(regular.alias("regular_avg"), *indexes)
+    )
+
+
 def dept_seasonality_pivot(sales: DataFrame) -> DataFrame:
     """Each department's mean sales row per month relative to its overall mean, a column a month.
 

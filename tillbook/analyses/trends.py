@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import WEEK_DAYS
+from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS
 from tillbook.functions.measures import exact_sum, share_of
 from tillbook.functions.vectors import let, vector_literal
 from tillbook.operators.joins import join_calendar
-from tillbook.operators.weekly import by_day, series_histories, series_weeks, year_on_year_weeks
+from tillbook.operators.weekly import (
+    by_day,
+    known,
+    series_histories,
+    series_weeks,
+    year_on_year_weeks,
+)
 from tillbook.schemas import SALES_KEY, SERIES
 from tillbook.workspace import checkpoint
 
@@ -26,6 +32,37 @@ def same_store_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def growth_bridge(sales: DataFrame) -> DataFrame:
+    """What took each store from last year's sales to this year's.
+
+    ``prior_sales + comparable_change + added_sales - dropped_sales = total_sales``. A series week
+    is comparable if it also sold a trading year earlier, added if it did not, and dropped if it
+    sold only then. Only dates on which the chain traded in both years count, so a year that is
+    not over yet is compared with the same part of the one before.
+    """
+    sold = sales.where(known(*SALES_KEY, "weekly_sales"))
+    amount, a_year_on = F.col("weekly_sales"), F.date_add("date", TRADING_YEAR_DAYS).alias("date")
+    this_year = sold.select(*SALES_KEY, amount.alias("now"))
+    last_year = sold.select(*SERIES, a_year_on, amount.alias("prior"))
+    dates = sold.select("date").distinct()
+    both_years = this_year.unionByName(last_year, allowMissingColumns=True)
+    now, prior = F.col("now"), F.col("prior")
+    steps = {
+        "prior_sales": prior,
+        "comparable_change": now - prior,
+        "added_sales": F.when(prior.isNull(), now),
+        "dropped_sales": F.when(now.isNull(), prior),
+        "total_sales": now,
+    }
+    return (
+        join_calendar(both_years, dates.join(dates.select(a_year_on), "date"))
+        .groupBy(*SALES_KEY)
+        .agg(F.sum(now).alias("now"), F.sum(prior).alias("prior"))
+        .groupBy("store", F.year("date").alias("year"))
+        .agg(*[F.zeroifnull(exact_sum(step)).alias(name) for name, step in steps.items()])
+    )
+
+
 def running_sales(sales: DataFrame) -> DataFrame:
     """Every series week with the week before, a four-week mean and the year to date.
 
@@ -64,8 +101,10 @@ def outlier_weeks(sales: DataFrame, deviations: int = 5, min_weeks: int = 8) ->
         return F.abs(amount + amount - median_x2)
 
     def is_outlier(week: Column) -> Column:
-        return (deviation_x4 > 0) & (distance_x2(week.weekly_sales) * 2 > deviation_x4 * deviations)
+        far = distance_x2(week.weekly_sales) * 2 > deviation_x4 * deviations
+        return far & (deviation_x4 > 0)
 
+    direction = F.when(F.col("weekly_sales") * 2 > median_x2, "high").otherwise("low")
     return (
         series_histories(sales)
         .where(F.size("history") >= min_weeks)
@@ -78,7 +117,7 @@ def outlier_weeks(sales: DataFrame, deviations: int = 5, min_weeks: int = 8) ->
             F.col("weekly_sales").cast("double").alias("total_sales"),
             (median_x2.cast("double") / 2).alias("median_sales"),
             (deviation_x4.cast("double") / 4).alias("median_deviation"),
-            F.when(F.col("weekly_sales") * 2 > median_x2, "high").otherwise("low").alias("direction"),
+            direction.alias("direction"),
         )
     )
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import finite
 from tillbook.functions.vectors import let
-from tillbook.operators.joins import join_calendar, join_lookup
+from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
-from tillbook.operators.weekly import known, store_week_conditions
+from tillbook.operators.weekly import holiday_calendar, known, store_week_conditions
 from tillbook.schemas import STORE_WEEK
 
 CONDITIONS = ["total_markdown", "unemployment", "fuel_price", "cpi", "temperature"]
@@ -49,10 +49,29 @@ def last_trading_week(sales: DataFrame) -> datetime.date:
     return max(busy, default=datetime.date.today())
 
 
-def with_conditions(weeks: DataFrame, features: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add ``holiday`` and the store week's ``CONDITIONS`` to weekly sales, null where unknown."""
+def trading_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Each store week of the sales with ``holiday`` and its ``CONDITIONS``, null where unknown."""
+    weeks = sales.where(known(*STORE_WEEK)).select(*STORE_WEEK).distinct()
     conditions = store_week_conditions(features).select(*STORE_WEEK, *CONDITIONS)
-    return join_calendar(join_lookup(weeks, conditions, STORE_WEEK, "left"), holidays, "left")
+    return join_calendar(weeks.join(conditions, STORE_WEEK, "left"), holiday_calendar(sales))
+
+
+def demand_histories(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of some weekly sales, with the matching arrays ``days`` and ``amounts``.
+
+    Weeks without positive sales have no logarithm. They count through the ``selling_share`` of the
+    others and through the mean ``returns`` instead.
+    """
+    amount = F.col("weekly_sales").cast("double")
+    week = F.struct(F.unix_date("date").alias("day"), amount.alias("amount"))
+    packed = weeks.groupBy(*key).agg(
+        F.collect_list(week).alias("weeks"),
+        F.avg((amount > 0).cast("double")).alias("selling_share"),
+        F.avg(F.least(amount, F.lit(0.0))).alias("returns"),
+        F.max("date").alias("last_date"),
+    )
+    arrays = {"days": F.col("weeks.day"), "amounts": F.col("weeks.amount")}
+    return packed.withColumns(arrays).drop("weeks")
 
 
 def offer_intensity() -> Column:
@@ -62,34 +81,18 @@ def offer_intensity() -> Column:
 
 
 def fit_demand(
-    weeks: DataFrame,
-    key: Sequence[str],
+    histories: DataFrame,
+    conditions: DataFrame,
     origin: datetime.date,
     pools: Sequence[Sequence[str]] = SERIES_POOLS,
     own_penalty: float = SERIES_PENALTY,
 ) -> DataFrame:
-    """Fit the model to weeks ``with_conditions``, for use around the date ``origin``.
-
-    Every key gets a row. Weeks without positive sales have no logarithm and count through their
-    share and their mean instead.
-    """
-    amount = F.col("weekly_sales").cast("double")
-    observations = weeks.withColumns(
-        {
-            "target": F.log(F.when(amount > 0, amount)),
-            "recency": F.pow(2.0, _years_from(origin) / _LEVEL_HALF_LIFE_YEARS),
-            "terms": _terms(origin),
-        }
-    )
-    return fit_pooled(
-        observations,
-        key,
-        pools,
-        own_penalty,
-        selling_share=F.avg((amount > 0).cast("double")),
-        returns=F.avg(F.least(amount, F.lit(0.0))),
-        last_date=F.max("date"),
-    )
+    """Fit each of the ``demand_histories`` to the ``trading_conditions``, for use near a date."""
+    logarithms = F.transform("amounts", lambda amount: F.log(F.when(amount > 0, amount)))
+    samples = histories.withColumn("targets", logarithms).drop("amounts")
+    recency = F.pow(2.0, _years_from(origin) / _LEVEL_HALF_LIFE_YEARS)
+    terms = conditions.withColumns({"recency": recency, "terms": _terms(origin)})
+    return fit_pooled(samples, terms, pools, own_penalty)
 
 
 def expected_sales(origin: datetime.date) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import HIGH_UNEMPLOYMENT
-from tillbook.models.demand import expected_sales, fit_demand, with_conditions
-from tillbook.operators.weekly import holiday_calendar, series_weeks, store_weeks
+from tillbook.models.demand import demand_histories, expected_sales, fit_demand, trading_conditions
+from tillbook.operators.weekly import series_weeks, store_weeks
 from tillbook.schemas import SALES_KEY, SERIES, STORE_WEEK
 from tillbook.workspace import checkpoint
 
@@ -29,10 +29,14 @@ def high_unemployment_forecast(
     threshold: float = HIGH_UNEMPLOYMENT,
 ) -> DataFrame:
     """Actual and predicted sales of the known series in later weeks of high local unemployment."""
-    weeks = with_conditions(series_weeks(sales), features, holiday_calendar(sales))
-    model = fit_demand(weeks.where(F.col("date") < cutoff), SERIES, cutoff)
+    conditions = checkpoint(trading_conditions(sales, features))
+    before = F.col("date") < cutoff
+    histories = demand_histories(series_weeks(sales.where(before)), SERIES)
+    model = fit_demand(histories, conditions.where(before), cutoff)
+    hard_weeks = conditions.where(~before & (F.col("unemployment") > threshold))
     return (
-        weeks.where((F.col("date") >= cutoff) & (F.col("unemployment") > threshold))
+        series_weeks(sales.where(~before))
+        .join(hard_weeks, STORE_WEEK)
         .join(model, SERIES)
         .select(
             *SALES_KEY,
@@ -51,7 +55,7 @@ def store_forecast_intervals(
     The range comes from the errors that the same method made on the half year before the cut-off
     when it had not seen that half year, so it assumes nothing about their distribution.
     """
-    weeks = checkpoint(with_conditions(store_weeks(sales), features, holiday_calendar(sales)))
+    weeks = checkpoint(store_weeks(sales).join(trading_conditions(sales, features), STORE_WEEK))
     rehearsal = _store_forecasts(weeks.where(F.col("date") < cutoff), cutoff - _CALIBRATION)
     low, high = _relative_errors(rehearsal, coverage)
     predicted = F.col("predicted_sales")
@@ -64,7 +68,8 @@ def store_forecast_intervals(
 
 
 def _store_forecasts(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
-    model = fit_demand(weeks.where(F.col("date") < cutoff), ["store"], cutoff, [[]], _STORE_PENALTY)
+    past = weeks.where(F.col("date") < cutoff)
+    model = fit_demand(demand_histories(past, ["store"]), past, cutoff, [[]], _STORE_PENALTY)
     return (
         weeks.where(F.col("date") >= cutoff)
         .join(model, "store")

@@ -1,6 +1,8 @@
-"""A demand plan for the coming weeks whose figures add up at every level of the chain."""
+"""Stock planning: a demand plan that adds up at every level of the chain, and stock levels."""
 
 import datetime
+import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS, nearest_frida
 from tillbook.functions.measures import exact_sum, share_of
 from tillbook.models.demand import (
     CONDITIONS,
+    demand_histories,
     expected_sales,
     fit_demand,
     last_trading_week,
-    with_conditions,
+    trading_conditions,
 )
 from tillbook.operators.joins import join_calendar, join_lookup
 from tillbook.operators.stores import store_attributes
@@ -46,11 +49,9 @@ def demand_plan(
     sales = _on_fridays(sales)
     origin = last_trading_week(sales)
     forecasts = _series_forecasts(sales, features, origin, horizon)
-    totals = _at_all_levels(
-        forecasts, stores, F.count("*").alias("series"), exact_sum("forecast").alias("forecast_sales")
-    )
+    figures = [F.count("*").alias("series"), exact_sum("forecast").alias("forecast_sales")]
     weeks_ahead = (F.datediff("date", F.lit(origin)) / WEEK_DAYS).cast("int")
-    return totals.withColumn("weeks_ahead", weeks_ahead)
+    return _at_all_levels(forecasts, stores, *figures).withColumn("weeks_ahead", weeks_ahead)
 
 
 def demand_plan_backtest(
@@ -79,7 +80,7 @@ def demand_plan_backtest(
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("forecast", "actual", "last_year")]
     sold = F.sum(F.abs("actual"))
-    error = F.col("forecast") - F.col("actual")
+    error, last_year_error = (F.col(name) - F.col("actual") for name in ("forecast", "last_year"))
     return (
         _at_all_levels(figures, stores, *sums)
         .groupBy("level")
@@ -87,8 +88,36 @@ def demand_plan_backtest(
             F.count("*").alias("figures"),
             share_of(F.sum(F.abs(error)), sold).alias("relative_error"),
             share_of(F.sum(error), sold).alias("relative_bias"),
-            share_of(F.sum(F.abs(F.col("last_year") - F.col("actual"))), sold).alias("last_year_error"),
+            share_of(F.sum(F.abs(last_year_error)), sold).alias("last_year_error"),
+        )
+    )
+
+
+def stock_levels(
+    sales: DataFrame, cover_weeks: int = 2, service_level: float = 0.95, recent_weeks: int = 13
+) -> DataFrame:
+    """The stock, at selling prices, that lasts each open series until its next delivery.
+
+    ``order_up_to`` is its mean recent demand over the ``cover_weeks`` plus a ``safety_stock`` that
+    normally distributed demand stays within at the service level. A week of net returns counts as
+    no demand, and a series needs two recent weeks to show how much it varies.
+    """
+    sales = _on_fridays(sales)
+    origin = last_trading_week(sales)
+    first = origin - datetime.timedelta(weeks=recent_weeks - 1)
+    demand = F.greatest(F.col("weekly_sales").cast("double"), F.lit(0.0))
+    margin = NormalDist().inv_cdf(service_level) * math.sqrt(cover_weeks)
+    return (
+        series_weeks(sales.where(F.col("date").between(first, origin)))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("weeks"),
+            F.max("date").alias("last_date"),
+            F.avg(demand).alias("weekly_demand"),
+            (F.stddev_samp(demand) * margin).alias("safety_stock"),
         )
+        .where((F.col("weeks") > 1) & (F.col("last_date") > origin - _CLOSED_AFTER))
+        .withColumn("order_up_to", F.col("weekly_demand") * cover_weeks + F.col("safety_stock"))
     )
 
 
@@ -99,16 +128,17 @@ def _on_fridays(sales: DataFrame) -> DataFrame:
 def _series_forecasts(
     sales: DataFrame, features: DataFrame, origin: datetime.date, horizon: int
 ) -> DataFrame:
-    history = sales.where(F.col("date") <= origin)
-    holidays = checkpoint(holiday_calendar(history))
-    model = fit_demand(with_conditions(series_weeks(history), features, holidays), SERIES, origin)
+    past = sales.where(F.col("date") <= origin)
+    histories = demand_histories(series_weeks(past), SERIES)
+    model = fit_demand(histories, trading_conditions(past, features), origin)
     fridays = [origin + datetime.timedelta(weeks=ahead) for ahead in range(1, horizon + 1)]
     coming_weeks = (
         model.where(F.col("last_date") > origin - _CLOSED_AFTER)
         .withColumn("date", F.explode(F.lit(fridays)))
         .withColumns(dict.fromkeys(CONDITIONS, F.lit(None).cast("double")))
     )
-    coming_holidays = holidays.withColumn("date", F.date_add("date", TRADING_YEAR_DAYS))
+    a_year_on = F.date_add("date", TRADING_YEAR_DAYS)
+    coming_holidays = holiday_calendar(past).withColumn("date", a_year_on)
     return (
         join_calendar(coming_weeks, coming_holidays, "left")
         .fillna({"holiday": 0})

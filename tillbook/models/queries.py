@@ -50,12 +50,23 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.demand_plan_backtest(data.sales, data.features, data.stores)
 
 
+def store_dept_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that covers two weeks of each open store department's demand 19 times in 20."""
+    return planning.stock_levels(Dataset(spark, data_dir).sales)
+
+
 def markdown_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra sales that offers brought each store department."""
     data = Dataset(spark, data_dir)
     return uplift.markdown_uplift(data.sales, data.features, data.stores)
 
 
+def markdown_return_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra sales that each store got for the money it spent on offers."""
+    data = Dataset(spark, data_dir)
+    return uplift.markdown_return(data.sales, data.features, data.stores)
+
+
 def store_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each store's weekly sales change with unemployment, fuel price and markdowns."""
     data = Dataset(spark, data_dir)

@@ -41,40 +41,39 @@ _SUMS = schema_of(
 
 
 def fit_pooled(
-    rows: DataFrame,
-    key: Sequence[str],
-    pools: Sequence[Sequence[str]],
-    own_penalty: float,
-    **summaries: Column,
+    samples: DataFrame, terms: DataFrame, pools: Sequence[Sequence[str]], own_penalty: float
 ) -> DataFrame:
-    """Regress ``target`` on the array ``terms`` for each key, which has at most one row per date.
+    """Regress each key's targets on the terms that its store had on the same days.
 
-    Rows with a null target are not fitted, and a null term takes the key's mean. The positive
-    ``recency`` weighs the rows for the level only.
+    Terms are packed once per store and joined to its keys, not shuffled along with every target.
 
     Args:
-        pools: Groupings by key columns whose members share effects, widest first; ``[]`` is all.
+        samples: One row per key, with its ``store`` and the arrays ``days`` (as from ``unix_date``)
+            and ``targets``. A null target is not fitted.
+        terms: For each ``store`` and ``date`` of the samples, the array ``terms``, in which a null
+            takes the key's mean, and a positive ``recency`` that weighs it for the level only.
+        pools: Groupings of the samples whose members share effects, widest first; ``[]`` is all.
         own_penalty: How firmly a key's coefficients are held to those of its pools.
-        summaries: Further aggregates to compute per key in the same pass.
 
     Returns:
-        Per key: the ``level`` of the target at the ``centre`` of the terms, the ``coefficients``
-        and their ``standard_errors``. What a key has too few rows for is null.
+        The samples' other columns with the ``level`` of the target at the ``centre`` of the terms,
+        the ``coefficients`` and their ``standard_errors``. What a key has too few days for is null.
     """
-    packed = rows.groupBy(*key).agg(
-        F.flatten(F.collect_list(F.concat(F.array("target", "recency"), "terms"))).alias("values"),
-        F.count("*").alias("rows"),
-        *[summary.alias(name) for name, summary in summaries.items()],
+    kept = samples.drop("days", "targets").columns
+    table_row = F.concat(F.array(F.unix_date("date"), "recency"), "terms")
+    tables = terms.groupBy("store").agg(
+        F.flatten(F.sort_array(F.collect_list(table_row))).alias("table"),
+        F.count("*").alias("table_rows"),
     )
-    summed = packed.withColumn("sums", _least_squares_sums()("values", "rows"))
-    model = checkpoint(summed.select(*key, *summaries, "sums.*"))
+    sums = _least_squares_sums()("days", "targets", "table", "table_rows")
+    summed = join_lookup(samples, tables, ["store"]).withColumn("sums", sums)
+    model = checkpoint(summed.select(*kept, "sums.*"))
     for pool in pools:
         model = checkpoint(_shifted(_with_pool_step(model, pool)))
     own = _ridge(own_penalty)("gram", "unexplained")
     errors = F.transform("step.variances", lambda variance: F.sqrt(variance * F.col("noise")))
     return model.withColumn("step", own).select(
-        *key,
-        *summaries,
+        *kept,
         "level",
         "centre",
         _plus("coefficients", "step.change").alias("coefficients"),
@@ -123,12 +122,13 @@ def _plus(first: Column | str, second: Column | str) -> Column:
 
 
 def _least_squares_sums() -> Callable[..., Column]:
-    def summarise(table: np.ndarray) -> dict:
-        table = table[np.isfinite(table[:, 0])]
-        target, recency, terms = table[:, 0], table[:, 1], table[:, 2:]
+    def summarise(days: np.ndarray, targets: np.ndarray, table: np.ndarray, rows: int) -> dict:
+        table, fitted = table.reshape(rows, -1), np.isfinite(targets)
+        table = table[np.searchsorted(table[:, 0], days[fitted])]
+        target, recency, terms = targets[fitted], table[:, 1], table[:, 2:]
         zeros = np.zeros(terms.shape[1])
-        if not len(table):
-            return {"gram": np.outer(zeros, zeros).ravel(), "unexplained": zeros, "coefficients": zeros}
+        if not len(target):
+            return {"gram": np.zeros(len(zeros) ** 2), "unexplained": zeros, "coefficients": zeros}
         seen = np.isfinite(terms)
         means = np.where(seen, terms, 0.0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
         terms = np.where(seen, terms, means)
@@ -152,9 +152,10 @@ def _least_squares_sums() -> Callable[..., Column]:
         }
 
     @F.pandas_udf(_SUMS)
-    def sums(observations: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        tables = (values.reshape(count, -1) for values, count in zip(observations, counts))
-        return pd.DataFrame([summarise(table) for table in tables], columns=_SUMS.names)
+    def sums(
+        days: pd.Series, targets: pd.Series, tables: pd.Series, rows: pd.Series
+    ) -> pd.DataFrame:
+        return pd.DataFrame(map(summarise, days, targets, tables, rows), columns=_SUMS.names)
 
     return sums
 

@@ -21,6 +21,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_lateness(Dataset(spark, data_dir).sales_lines)
 
 
+def sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how much and how late each store changes figures that it has delivered."""
+    return deliveries.sales_corrections(Dataset(spark, data_dir).sales_lines)
+
+
 def sales_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered figures that the loaded table disagrees with."""
     data = Dataset(spark, data_dir)
@@ -48,3 +53,8 @@ def holiday_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of weeks for which a store's sales never reached the table."""
     return tables.store_reporting_gaps(Dataset(spark, data_dir).sales)
+
+
+def incomplete_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store weeks that reached the table without some of their departments."""
+    return tables.incomplete_store_weeks(Dataset(spark, data_dir).sales)

@@ -5,6 +5,8 @@ from tillbook.operators.sql import (
     MEASURE_NAMES,
     PARSED_SALES,
     SALES_FILE_LINES,
+    SERIES_WEEKS,
+    STORE_WEEKS,
     USABLE,
     finite,
     number,
@@ -42,6 +44,20 @@ FROM (SELECT store, CAST(min(arrived_at) AS DATE) - date AS delay FROM {PARSED_S
       WHERE store IS NOT NULL AND date IS NOT NULL GROUP BY store, date)
 GROUP BY store"""
 
+SALES_CORRECTIONS = f"""
+WITH earliest AS (
+    FROM {PARSED_SALES} WHERE {USABLE}
+    QUALIFY row_number() OVER (
+        PARTITION BY store, dept, date ORDER BY arrived_at, file_name, line_no) = 1)
+SELECT store, count(*) AS figures, count(*) FILTER (change <> 0) AS corrected,
+    CAST(sum(change) AS DOUBLE) AS net_change, CAST(sum(abs(change)) AS DOUBLE) AS gross_change,
+    CAST(max(delay) FILTER (change <> 0) AS INTEGER) AS max_delay_days
+FROM (
+    SELECT store, newest.weekly_sales - earliest.weekly_sales AS change,
+        CAST(newest.arrived_at AS DATE) - CAST(earliest.arrived_at AS DATE) AS delay
+    FROM earliest JOIN {LATEST_SALES} newest USING (store, dept, date))
+GROUP BY store"""
+
 SALES_RECONCILE = f"""
 WITH loaded AS (FROM sales_data WHERE {USABLE})
 SELECT store, dept, date, CAST(sent.weekly_sales AS DOUBLE) AS delivered_sales,
@@ -90,3 +106,15 @@ FROM (
     SELECT store, date, lag(date) OVER (PARTITION BY store ORDER BY date) AS previous
     FROM sales_data WHERE store IS NOT NULL AND weekly_sales IS NOT NULL AND dayname(date) = 'Friday')
 WHERE date - previous > 7"""
+
+INCOMPLETE_STORE_WEEKS = f"""
+WITH sold AS (FROM {SERIES_WEEKS} WHERE dayname(date) = 'Friday')
+SELECT week.store, week.date, count(*) AS missing_depts,
+    sum(earlier.weekly_sales + later.weekly_sales) / 2 AS missing_sales,
+    CAST(week.weekly_sales AS DOUBLE) AS reported_sales
+FROM {STORE_WEEKS} week
+JOIN sold earlier ON earlier.store = week.store AND earlier.date = week.date - 7
+JOIN sold later
+    ON later.store = week.store AND later.dept = earlier.dept AND later.date = week.date + 7
+WHERE NOT EXISTS (FROM sold WHERE store = week.store AND dept = earlier.dept AND date = week.date)
+GROUP BY ALL"""

@@ -13,8 +13,8 @@ from tillbook.functions.dates import WEEK_DAYS, is_friday
 from tillbook.functions.measures import exact_sum, varies
 from tillbook.operators.cleaning import finite_measures
 from tillbook.operators.joins import join_calendar
-from tillbook.operators.weekly import by_day, holiday_calendar, known
-from tillbook.schemas import ECONOMY, MEASURES, SALES_KEY, STORE_WEEK
+from tillbook.operators.weekly import by_day, holiday_calendar, known, series_weeks, store_weeks
+from tillbook.schemas import ECONOMY, MEASURES, SALES_KEY, SERIES, STORE_WEEK
 from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE
 
 _COMMON_CHECKS = ["rows", "null_measure", "duplicate_key"]
@@ -143,3 +143,26 @@ def store_reporting_gaps(sales: DataFrame) -> DataFrame:
             weeks_missing.alias("weeks_missing"),
         )
     )
+
+
+def incomplete_store_weeks(sales: DataFrame) -> DataFrame:
+    """The reported Fridays of a store that lack departments which sold the week before and after.
+
+    A part-loaded week is no reporting gap and passes for a weak one. ``missing_sales`` estimates
+    what it lacks as the mean of those departments' two neighbouring weeks.
+    """
+    fridays = sales.where(is_friday(F.col("date")))
+    following = F.lead(F.struct("date", "weekly_sales")).over(by_day(*SERIES))
+    both_neighbours = F.col("weekly_sales") + F.col("following.weekly_sales")
+    missing = (
+        series_weeks(fridays)
+        .withColumn("following", following)
+        .where(F.datediff("following.date", "date") == 2 * WEEK_DAYS)
+        .groupBy("store", F.date_add("date", WEEK_DAYS).alias("date"))
+        .agg(
+            F.count("*").alias("missing_depts"),
+            (exact_sum(both_neighbours) / 2).alias("missing_sales"),
+        )
+    )
+    reported = F.col("weekly_sales").cast("double").alias("reported_sales")
+    return missing.join(store_weeks(fridays).select(*STORE_WEEK, reported), STORE_WEEK)
