@@ -1,4 +1,4 @@
-"""The analyses restated in DuckDB SQL over a data folder's tables, for the tests to compare with."""
+"""The analyses restated in DuckDB SQL, for the tests to compare with."""
 
 from tillbook.operators.sql import (
     MARKDOWN_NAMES,
@@ -206,8 +206,8 @@ SELECT store,
 FROM {_WEEKS_WITH_CONDITIONS} GROUP BY ALL"""
 
 MARKDOWN_KIND_COMPARISON = f"""
-SELECT kind, CAST(year(date) AS INTEGER) AS year, count(*) AS store_weeks, sum(spent) AS total_spent,
-    avg(weekly_sales) AS avg_weekly_sales,
+SELECT kind, CAST(year(date) AS INTEGER) AS year, count(*) AS store_weeks,
+    sum(spent) AS total_spent, avg(weekly_sales) AS avg_weekly_sales,
     CASE WHEN sum(weekly_sales) > 0 THEN sum(spent) / {TOTAL} END AS spend_share
 FROM {_WEEKS_WITH_CONDITIONS} UNPIVOT (spent FOR kind IN ({", ".join(MARKDOWN_NAMES)}))
 WHERE spent > 0 GROUP BY ALL"""

@@ -8,6 +8,7 @@ import datetime
 import math
 import statistics
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ SERIES_POOLS = [[], ["dept"], ["store"]]
 SERIES_PENALTY = 50.0
 
 _YEAR_DAYS = 365.25
+_LONGEST_PAUSE = datetime.timedelta(weeks=8)
 # Offer spending works in proportion up to about this amount and with falling returns beyond.
 _SPENDING_UNIT = 1000.0
 # Bounds that keep a stray date or a wild measure from dominating a fit or a forecast.
@@ -41,12 +43,14 @@ _LEVEL_HALF_LIFE_YEARS = 0.25
 def last_trading_week(sales: DataFrame) -> datetime.date:
     """The latest date with at least half the usual number of rows; today if there are no sales.
 
-    A few rows with a mistyped future date thus do not move it.
+    A date that stands far from all earlier ones counts only if all do. So neither a few mistyped
+    dates nor a whole test posting in the future moves it.
     """
     counts = dict(sales.where(known("date")).groupBy("date").count().collect())
     usual = statistics.median(counts.values() or [0])
-    busy = [date for date, rows in counts.items() if 2 * rows >= usual]
-    return max(busy, default=datetime.date.today())
+    busy = sorted(date for date, rows in counts.items() if 2 * rows >= usual)
+    continuing = [date for before, date in pairwise(busy) if date - before <= _LONGEST_PAUSE]
+    return max(continuing or busy, default=datetime.date.today())
 
 
 def trading_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:

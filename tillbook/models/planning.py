@@ -21,7 +21,6 @@ from tillbook.operators.joins import join_calendar, join_lookup
 from tillbook.operators.stores import store_attributes
 from tillbook.operators.weekly import holiday_calendar, series_weeks
 from tillbook.schemas import MONEY_TOTAL, SALES_KEY, SERIES
-from tillbook.workspace import checkpoint
 
 # Each level of the plan and the columns that name its members.
 LEVELS = {

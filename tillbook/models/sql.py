@@ -1,4 +1,4 @@
-"""The baselines restated in DuckDB SQL over a data folder's tables, for the tests to compare with."""
+"""The baselines and stock levels restated in DuckDB SQL, for the tests to compare with."""
 
 from tillbook.operators.sql import SERIES_WEEKS, USABLE, YEAR_ON_YEAR_WEEKS
 

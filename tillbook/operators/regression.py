@@ -128,7 +128,8 @@ def _least_squares_sums() -> Callable[..., Column]:
         target, recency, terms = targets[fitted], table[:, 1], table[:, 2:]
         zeros = np.zeros(terms.shape[1])
         if not len(target):
-            return {"gram": np.zeros(len(zeros) ** 2), "unexplained": zeros, "coefficients": zeros}
+            gram = np.zeros(len(zeros) ** 2)
+            return {"centre": zeros, "gram": gram, "unexplained": zeros, "coefficients": zeros}
         seen = np.isfinite(terms)
         means = np.where(seen, terms, 0.0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
         terms = np.where(seen, terms, means)

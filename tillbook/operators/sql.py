@@ -6,30 +6,36 @@ Spark side, and the tests compare the two.
 
 
 def whole_number(column: str, digits: int = 18, kind: str = "BIGINT") -> str:
+    """The column as an integer if it is nothing but so many digits."""
     return f"CAST(nullif(regexp_extract({column}, '^ *([0-9]{{1,{digits}}}) *$', 1), '') AS {kind})"
 
 
 def number(column: str, kind: str) -> str:
+    """The column in the given type if it is a plain decimal number."""
     text = f"regexp_extract({column}, '^ *(-?[0-9]{{1,15}}([.][0-9]+)?) *$', 1)"
     return f"CAST(nullif({text}, '') AS {kind})"
 
 
 def day(column: str, layout: str = "%d/%m/%Y") -> str:
+    """The column as a date if writing that date gives the same text."""
     parsed = f"CAST(try_strptime({column}, '{layout}') AS DATE)"
     exact = f"strftime({parsed}, '{layout}') = trim({column}, ' ') AND year({parsed}) > 0"
     return f"CASE WHEN {exact} THEN {parsed} END"
 
 
 def finite(column: str) -> str:
+    """The column, or null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({column}) THEN {column} END"
 
 
 def latest(lines: str, key: str) -> str:
-    newest_first = "arrived_at DESC, file_name DESC, line_no DESC"
-    return f"(FROM {lines} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) = 1)"
+    """The newest of the lines of each key."""
+    newest_first = f"PARTITION BY {key} ORDER BY arrived_at DESC, file_name DESC, line_no DESC"
+    return f"(FROM {lines} QUALIFY row_number() OVER ({newest_first}) = 1)"
 
 
 def parsed_sales(lines: str) -> str:
+    """Sales lines with their values typed."""
     return f"""(
     SELECT * REPLACE (
         {whole_number("store")} AS store, {whole_number("dept")} AS dept, {day("date")} AS date,
@@ -100,11 +106,13 @@ SELECT store, date, {", ".join(f"max({finite(name)}) AS {name}" for name in MEAS
 FROM features_data WHERE store IS NOT NULL AND date IS NOT NULL GROUP BY store, date)"""
 
 SALES_FILE_LINES = f"""(
-SELECT path, arrived_at, content, lines, list_transform(lines[1], lambda name: lower(trim(name, ' '))) AS header
+SELECT path, arrived_at, content, lines,
+    list_transform(lines[1], lambda name: lower(trim(name, ' '))) AS header
 FROM (
     SELECT *, list_transform(
         list_filter(
-            string_split(replace(regexp_replace(content, '^' || chr(65279), ''), e'\\r\\n', e'\\n'), e'\\n'),
+            string_split(
+                replace(regexp_replace(content, '^' || chr(65279), ''), e'\\r\\n', e'\\n'), e'\\n'),
             lambda line: line <> ''),
         lambda line: {csv_fields("line")}) AS lines
     FROM sales_files))"""

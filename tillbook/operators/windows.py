@@ -33,7 +33,7 @@ class SlicedWindow:
         return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     def running_totals(self, sliced: DataFrame, **measures: Column) -> DataFrame:
-        """For each non-null measure add ``<name>_so_far``, this row included, and ``<name>_all``."""
+        """Per non-null measure add ``<name>_so_far``, this row included, and ``<name>_all``."""
         so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
         whole = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,4 +1,4 @@
-"""The jobs' results restated in DuckDB SQL over a data folder's tables, for the tests to compare."""
+"""The jobs' results restated in DuckDB SQL, for the tests to compare with."""
 
 from tillbook.analyses import sql as analyses
 from tillbook.operators.sql import (
@@ -17,19 +17,23 @@ from tillbook.operators.sql import (
     latest,
 )
 
-# Each standard report's statement, main figure and order of presentation.
+# Each standard report's main figure and order of presentation.
+_PRESENTATION = {
+    "type_b_april_visits": ("avg_customer_visits", "value DESC"),
+    "holiday_avg_by_store": ("avg_sales", "value DESC"),
+    "leap_year_sales_by_store": ("total_sales", "value NULLS FIRST"),
+    "high_unemployment_avg_sales": ("avg_weekly_sales", "unemployment DESC"),
+    "dept_month_sales": ("total_sales", "dept NULLS FIRST, month NULLS FIRST"),
+    "top_store_week_counts": ("weeks_as_top_store", "value DESC"),
+    "store_dept_sales": ("total_sales", "value DESC"),
+    "store_week_min_fuel": ("min_fuel_price", "value NULLS FIRST"),
+    "store_year_sales": ("total_sales", "year NULLS FIRST, value DESC"),
+    "weekly_sales_with_offers": ("total_sales_with_offers", "value DESC"),
+    "weekly_sales_without_offers": ("total_sales_without_offers", "value DESC"),
+}
 STANDARD_REPORTS = {
-    "type_b_april_visits": (analyses.TYPE_B_APRIL_VISITS, "avg_customer_visits", "value DESC"),
-    "holiday_avg_by_store": (analyses.HOLIDAY_AVG_BY_STORE, "avg_sales", "value DESC"),
-    "leap_year_sales_by_store": (analyses.LEAP_YEAR_SALES_BY_STORE, "total_sales", "value NULLS FIRST"),
-    "high_unemployment_avg_sales": (analyses.HIGH_UNEMPLOYMENT_AVG_SALES, "avg_weekly_sales", "unemployment DESC"),
-    "dept_month_sales": (analyses.DEPT_MONTH_SALES, "total_sales", "dept NULLS FIRST, month NULLS FIRST"),
-    "top_store_week_counts": (analyses.TOP_STORE_WEEK_COUNTS, "weeks_as_top_store", "value DESC"),
-    "store_dept_sales": (analyses.STORE_DEPT_SALES, "total_sales", "value DESC"),
-    "store_week_min_fuel": (analyses.STORE_WEEK_MIN_FUEL, "min_fuel_price", "value NULLS FIRST"),
-    "store_year_sales": (analyses.STORE_YEAR_SALES, "total_sales", "year NULLS FIRST, value DESC"),
-    "weekly_sales_with_offers": (analyses.WEEKLY_SALES_WITH_OFFERS, "total_sales_with_offers", "value DESC"),
-    "weekly_sales_without_offers": (analyses.WEEKLY_SALES_WITHOUT_OFFERS, "total_sales_without_offers", "value DESC"),
+    name: (getattr(analyses, name.upper()), value, order)
+    for name, (value, order) in _PRESENTATION.items()
 }
 
 ANALYSIS_SUITE_RUN = " UNION ALL ".join(
@@ -49,7 +53,8 @@ QUALIFY position <= 20)"""
     for name, (statement, value, order) in STANDARD_REPORTS.items()
 )
 
-STORE_WEEK_TOTALS_EXPORT = f"SELECT store, date, {TOTAL} AS total_sales FROM sales_data GROUP BY ALL"
+STORE_WEEK_TOTALS_EXPORT = f"""
+SELECT store, date, {TOTAL} AS total_sales FROM sales_data GROUP BY ALL"""
 
 SALES_ENRICHED_PUBLISH = f"""
 SELECT store, dept, date, weekly_sales, sales_data.isholiday, type,
@@ -113,6 +118,8 @@ SALES_REFRESH_RESUME = f"""
 SELECT store, CAST(year(date) AS INTEGER) AS year, count(*) AS row_count, {TOTAL} AS total_sales
 FROM (FROM sales_data UNION ALL ({SALES_APPEND_NEW_ROWS})) GROUP BY ALL"""
 
+_STORE_WEEK_KNOWN = "store IS NOT NULL AND date IS NOT NULL"
+_ECONOMY_KNOWN = "isfinite(fuel_price) AND isfinite(cpi) AND isfinite(unemployment)"
 _ORPHAN = "store IS NOT NULL AND NOT EXISTS (FROM store_data m WHERE m.store = t.store)"
 _NO_FEATURES = "NOT EXISTS (FROM features_data f WHERE f.store = t.store AND f.date = t.date)"
 _ANY_TABLE = {"rows": "true", "null_store": "store IS NULL"}
@@ -122,13 +129,13 @@ _FAULTS = {
     ("sales_data", "store, dept, date"): _WEEKLY_TABLE
     | {
         "null_measure": "weekly_sales IS NULL",
-        "duplicate_key": "copy_no > 1 AND store IS NOT NULL AND dept IS NOT NULL AND date IS NOT NULL",
-        "no_feature_row": f"store IS NOT NULL AND date IS NOT NULL AND {_NO_FEATURES}",
+        "duplicate_key": f"copy_no > 1 AND {_STORE_WEEK_KNOWN} AND dept IS NOT NULL",
+        "no_feature_row": f"{_STORE_WEEK_KNOWN} AND {_NO_FEATURES}",
     },
     ("features_data", "store, date"): _WEEKLY_TABLE
     | {
-        "null_measure": "(isfinite(fuel_price) AND isfinite(cpi) AND isfinite(unemployment)) IS NOT TRUE",
-        "duplicate_key": "copy_no > 1 AND store IS NOT NULL AND date IS NOT NULL",
+        "null_measure": f"({_ECONOMY_KNOWN}) IS NOT TRUE",
+        "duplicate_key": f"copy_no > 1 AND {_STORE_WEEK_KNOWN}",
     },
     ("store_data", "store"): _ANY_TABLE
     | {"null_measure": "type IS NULL", "duplicate_key": "copy_no > 1 AND store IS NOT NULL"},
@@ -136,7 +143,8 @@ _FAULTS = {
 QUALITY_REPORT = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS n
-FROM (SELECT *, row_number() OVER (PARTITION BY {key}) AS copy_no FROM {table}) t WHERE {condition}"""
+FROM (SELECT *, row_number() OVER (PARTITION BY {key}) AS copy_no FROM {table}) t
+WHERE {condition}"""
     for (table, key), checks in _FAULTS.items()
     for check, condition in checks.items()
 )
@@ -144,7 +152,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {key}) AS copy_no FROM {table})
 SALES_QUARANTINE = f"""
 SELECT sent.* EXCLUDE (arrived_at),
     concat_ws(',',
-        CASE WHEN typed.store IS NULL THEN 'store' END, CASE WHEN typed.dept IS NULL THEN 'dept' END,
+        CASE WHEN typed.store IS NULL THEN 'store' END,
+        CASE WHEN typed.dept IS NULL THEN 'dept' END,
         CASE WHEN typed.date IS NULL THEN 'date' END,
         CASE WHEN typed.weekly_sales IS NULL THEN 'weekly_sales' END) AS reasons
 FROM sales_raw sent JOIN {PARSED_SALES} typed USING (file_name, line_no) WHERE reasons <> ''"""

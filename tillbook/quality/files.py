@@ -44,6 +44,7 @@ def sales_file_audit(files: DataFrame) -> DataFrame:
     originals = audited.groupBy("digest").agg(
         F.min_by("path", F.struct("arrived_at", "path")).alias("original")
     )
+    copy_of = F.nullif("original", "path").alias("copy_of")
     return join_lookup(audited, originals, ["digest"]).select(
-        "path", "status", "data_lines", "ragged_lines", F.nullif("original", "path").alias("copy_of")
+        "path", "status", "data_lines", "ragged_lines", copy_of
     )

@@ -1,4 +1,4 @@
-"""The checks restated in DuckDB SQL over a data folder's tables, for the tests to compare with."""
+"""The checks restated in DuckDB SQL, for the tests to compare with."""
 
 from tillbook.operators.sql import (
     LATEST_SALES,
@@ -104,7 +104,8 @@ SELECT store, previous + 7 AS first_missing, date - 7 AS last_missing,
     CAST((date - previous) // 7 - 1 AS INTEGER) AS weeks_missing
 FROM (
     SELECT store, date, lag(date) OVER (PARTITION BY store ORDER BY date) AS previous
-    FROM sales_data WHERE store IS NOT NULL AND weekly_sales IS NOT NULL AND dayname(date) = 'Friday')
+    FROM sales_data
+    WHERE store IS NOT NULL AND weekly_sales IS NOT NULL AND dayname(date) = 'Friday')
 WHERE date - previous > 7"""
 
 INCOMPLETE_STORE_WEEKS = f"""

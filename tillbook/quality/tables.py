@@ -72,7 +72,7 @@ def _totals(table: str, key_counts: DataFrame, **faults: Column) -> DataFrame:
 
 
 def feature_key_conflicts(features: DataFrame, sales: DataFrame) -> DataFrame:
-    """Store weeks with several feature rows: where they disagree and how many sales they multiply."""
+    """Store weeks with several feature rows: where those disagree, and the sales they multiply."""
 
     def disagrees(name: str) -> Column:
         partly_missing = F.count(name).between(1, F.count("*") - 1)
@@ -114,7 +114,7 @@ def join_loss_audit(sales: DataFrame, features: DataFrame, stores: DataFrame) ->
 
 
 def holiday_flag_conflicts(sales: DataFrame, features: DataFrame) -> DataFrame:
-    """Store weeks with sales rows whose holiday flag differs from most feature rows of that date."""
+    """Store weeks with sales whose holiday flag differs from most feature rows of that date."""
     expected = holiday_calendar(features).withColumnRenamed("holiday", "expected_flag")
     return (
         join_calendar(sales.where(known("store")), expected)

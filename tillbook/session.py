@@ -9,7 +9,7 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Landed files are many and small; the default of 4 MB would leave cores idle on small tables too.
+    # Landed files are many and small; at the default of 4 MB a task would take only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
     # The report suite alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

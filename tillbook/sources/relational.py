@@ -74,7 +74,7 @@ class Database:
 
     @contextmanager
     def staged(self, table: str, rows: DataFrame) -> Iterator[str]:
-        """Stage the rows, each exactly once, and yield the statement that adds them to the table."""
+        """Stage each row exactly once, and yield the statement that adds them to the table."""
         rows = checkpoint(rows)
         staging = unique_name(f"{table}_staging")
         self.create_table(staging, rows.schema)

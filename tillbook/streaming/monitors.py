@@ -16,7 +16,10 @@ from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
 
 WINDOW_COUNTS = schema_of(
-    window_start=TimestampNTZType(), line_count=LongType(), bad_lines=LongType(), alert=BooleanType()
+    window_start=TimestampNTZType(),
+    line_count=LongType(),
+    bad_lines=LongType(),
+    alert=BooleanType(),
 )
 SILENCES = schema_of(store=LongType(), last_seen=TimestampNTZType(), resumed_at=TimestampNTZType())
 

@@ -28,7 +28,9 @@ _SALE = {"store": LongType(), "dept": LongType(), "date": DateType(), "weekly_sa
 _OFFER = {"store": LongType(), "date": DateType(), "total_markdown": DoubleType()}
 
 SALES_LINES = schema_of(**_SALES_LINE, **_SALE, sales_at=TimestampNTZType(), batch=LongType())
-OFFER_LINES = schema_of(**_FEATURES_LINE, **_OFFER, features_at=TimestampNTZType(), batch=LongType())
+OFFER_LINES = schema_of(
+    **_FEATURES_LINE, **_OFFER, features_at=TimestampNTZType(), batch=LongType()
+)
 PAIRS = schema_of(**_SALES_LINE, **_FEATURES_LINE, **(_SALE | _OFFER), batch=LongType())
 
 
@@ -76,9 +78,9 @@ class OfferSales(StreamJob):
         offers_table.overwrite_periods(offers)
 
         all_offers = offers_table.read(offers_table.periods_of(sales))
-        older_sales = sales_table.read(sales_table.periods_of(offers)).where(F.col("batch") < batch_id)
+        all_sales = sales_table.read(sales_table.periods_of(offers))
         pairs = sales.join(all_offers.drop("batch"), STORE_WEEK).unionByName(
-            older_sales.drop("batch").join(offers, STORE_WEEK)
+            all_sales.where(F.col("batch") < batch_id).drop("batch").join(offers, STORE_WEEK)
         )
         near = F.abs(F.col("sales_at") - F.col("features_at")) <= F.lit(self.within)
         self.table("pairs", PAIRS, "batch").overwrite_periods(pairs.where(near))
