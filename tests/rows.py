@@ -2,8 +2,8 @@
 
 import datetime
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import FEATURES, SALES, STORES, as_text, with_origin
+from tillbook.session import changed_settings
 
 SALES_HEADER = "Store,Dept,Date,Weekly_Sales,IsHoliday"
 FEATURES_HEADER = ",".join(name.title() for name in FEATURES.names)
@@ -88,15 +89,6 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
-@contextmanager
-def spark_settings(settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a while."""
-    conf = SparkSession.active().conf
-    earlier = {name: conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            conf.set(name, value)
+def spark_settings(settings: Mapping[str, str]) -> AbstractContextManager:
+    """Change the tests' session for a while."""
+    return changed_settings(SparkSession.active(), settings)

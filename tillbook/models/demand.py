@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import finite
-from tillbook.functions.vectors import let
+from tillbook.functions.vectors import let, vector_sum
 from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
 from tillbook.operators.weekly import holiday_calendar, known, store_week_conditions
-from tillbook.schemas import STORE_WEEK
+from tillbook.schemas import SERIES, STORE_WEEK
+from tillbook.workspace import checkpoint
 
 CONDITIONS = ["total_markdown", "unemployment", "fuel_price", "cpi", "temperature"]
 # The place of offer spending among the terms.
@@ -66,16 +67,20 @@ def demand_histories(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     Weeks without positive sales have no logarithm. They count through the ``selling_share`` of the
     others and through the mean ``returns`` instead.
     """
-    amount = F.col("weekly_sales").cast("double")
-    week = F.struct(F.unix_date("date").alias("day"), amount.alias("amount"))
-    packed = weeks.groupBy(*key).agg(
-        F.collect_list(week).alias("weeks"),
-        F.avg((amount > 0).cast("double")).alias("selling_share"),
-        F.avg(F.least(amount, F.lit(0.0))).alias("returns"),
-        F.max("date").alias("last_date"),
+    amount = F.col("weekly_sales").cast("double").alias("amount")
+    history = F.collect_list(F.struct(F.unix_date("date").alias("day"), amount))
+    packed = weeks.groupBy(*key).agg(history.alias("history"))
+    unsold = F.filter("history.amount", lambda amount: amount <= 0)
+    return checkpoint(
+        packed.select(
+            *key,
+            F.col("history.day").alias("days"),
+            F.col("history.amount").alias("amounts"),
+            (1 - F.size(unsold) / F.size("history")).alias("selling_share"),
+            (vector_sum(unsold) / F.size("history")).alias("returns"),
+            F.date_from_unix_date(F.array_max("history.day")).alias("last_date"),
+        )
     )
-    arrays = {"days": F.col("weeks.day"), "amounts": F.col("weeks.amount")}
-    return packed.withColumns(arrays).drop("weeks")
 
 
 def offer_intensity() -> Column:
@@ -88,6 +93,7 @@ def fit_demand(
     histories: DataFrame,
     conditions: DataFrame,
     origin: datetime.date,
+    key: Sequence[str] = SERIES,
     pools: Sequence[Sequence[str]] = SERIES_POOLS,
     own_penalty: float = SERIES_PENALTY,
 ) -> DataFrame:
@@ -95,8 +101,13 @@ def fit_demand(
     logarithms = F.transform("amounts", lambda amount: F.log(F.when(amount > 0, amount)))
     samples = histories.withColumn("targets", logarithms).drop("amounts")
     recency = F.pow(2.0, _years_from(origin) / _LEVEL_HALF_LIFE_YEARS)
-    terms = conditions.withColumns({"recency": recency, "terms": _terms(origin)})
-    return fit_pooled(samples, terms, pools, own_penalty)
+    terms = conditions.select(
+        "store",
+        F.unix_date("date").alias("day"),
+        recency.alias("recency"),
+        _terms(origin).alias("terms"),
+    )
+    return fit_pooled(samples, terms, key, pools, own_penalty)
 
 
 def expected_sales(origin: datetime.date) -> Column:

@@ -69,7 +69,8 @@ def store_forecast_intervals(
 
 def _store_forecasts(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
     past = weeks.where(F.col("date") < cutoff)
-    model = fit_demand(demand_histories(past, ["store"]), past, cutoff, [[]], _STORE_PENALTY)
+    histories = demand_histories(past, ["store"])
+    model = fit_demand(histories, past, cutoff, ["store"], pools=[[]], own_penalty=_STORE_PENALTY)
     return (
         weeks.where(F.col("date") >= cutoff)
         .join(model, "store")

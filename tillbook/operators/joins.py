@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,25 @@ def join_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> D
     return rows.join(F.broadcast(calendar), "date", how)
 
 
+def cogroup_in_shards(
+    rows: DataFrame, context: DataFrame, group: str, key: Sequence[str], shard_rows: int
+) -> PandasCogroupedOps:
+    """Cogroup rows, of which no two share a key, with the context of their group.
+
+    A large group is dealt by its keys into shards of about ``shard_rows``, and each shard gets a
+    copy of the context. So a task's memory does not depend on the size of any group, and a group
+    without rows is left out. The rows are read twice, so they should be stored ones.
+    """
+    counts = rows.groupBy(group).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    own_shard = F.pmod(F.xxhash64(*key), "_shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    dealt = join_lookup(rows, counts, [group]).withColumn("_shard", own_shard)
+    copied = join_lookup(context, counts, [group]).withColumn("_shard", every_shard)
+    # Both sides stem from ``counts``; fresh aliases let Spark tell their columns apart.
+    copied = copied.toDF(*copied.columns)
+    return dealt.groupBy(group, "_shard").cogroup(copied.groupBy(group, "_shard"))
+
+
 def missing_rows(delivered: DataFrame, existing: DataFrame) -> DataFrame:
     """The distinct delivered rows that equal no existing row; null equals null.
 

@@ -1,8 +1,8 @@
 """One linear regression per key, in which keys with little data borrow from their peers.
 
-A key's rows are reduced once to the sums that least squares needs. Spark adds those sums up for
+A key's days are reduced once to the sums that least squares needs. Spark adds those sums up for
 each pool of keys, and every level fits only what the levels above it left unexplained, shrunk
-towards zero. Python sees just these small matrices and one key's calendar-bounded rows.
+towards zero. Python sees just these small matrices and a few hundred keys of one store at a time.
 
 The vectorised functions are closures so that they travel with their tasks: executors do not need
 this package installed.
@@ -12,46 +12,46 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tillbook.functions.vectors import vector_sum
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import cogroup_in_shards, join_lookup
 from tillbook.schemas import schema_of
 from tillbook.workspace import checkpoint
 
 # Ridge penalties are in rows: the evidence it takes to move a unit-sized term halfway.
 _POOL_PENALTY = 5.0
 _SCREENING_PENALTY = 1.0
-# Rows further than this many median residuals from a first fit do not shape the final one.
+# Days further than this many median residuals from a first fit do not shape the final one.
 _OUTLIER_RESIDUALS = 6.0
+_KEYS_PER_SHARD = 256
 
 _VECTOR = ArrayType(DoubleType())
 _SUMS = schema_of(
-    level=DoubleType(),
-    centre=_VECTOR,
-    noise=DoubleType(),
-    gram=_VECTOR,
-    unexplained=_VECTOR,
-    coefficients=_VECTOR,
+    level=DoubleType(), noise=DoubleType(), centre=_VECTOR, gram=_VECTOR, unexplained=_VECTOR
 )
 
 
 def fit_pooled(
-    samples: DataFrame, terms: DataFrame, pools: Sequence[Sequence[str]], own_penalty: float
+    samples: DataFrame,
+    terms: DataFrame,
+    key: Sequence[str],
+    pools: Sequence[Sequence[str]],
+    own_penalty: float,
 ) -> DataFrame:
     """Regress each key's targets on the terms that its store had on the same days.
 
-    Terms are packed once per store and joined to its keys, not shuffled along with every target.
-
     Args:
-        samples: One row per key, with its ``store`` and the arrays ``days`` (as from ``unix_date``)
-            and ``targets``. A null target is not fitted.
-        terms: For each ``store`` and ``date`` of the samples, the array ``terms``, in which a null
-            takes the key's mean, and a positive ``recency`` that weighs it for the level only.
+        samples: One row per key, with the arrays ``days`` (as from ``unix_date``) and ``targets``.
+            A null target is not fitted.
+        terms: For each ``store`` and ``day`` of the samples, the array ``terms``, in which a null
+            takes the store's mean, and a positive ``recency`` that weighs it for the level only.
+        key: The columns that identify a sample, ``store`` among them.
         pools: Groupings of the samples whose members share effects, widest first; ``[]`` is all.
         own_penalty: How firmly a key's coefficients are held to those of its pools.
 
@@ -59,21 +59,16 @@ def fit_pooled(
         The samples' other columns with the ``level`` of the target at the ``centre`` of the terms,
         the ``coefficients`` and their ``standard_errors``. What a key has too few days for is null.
     """
-    kept = samples.drop("days", "targets").columns
-    table_row = F.concat(F.array(F.unix_date("date"), "recency"), "terms")
-    tables = terms.groupBy("store").agg(
-        F.flatten(F.sort_array(F.collect_list(table_row))).alias("table"),
-        F.count("*").alias("table_rows"),
-    )
-    sums = _least_squares_sums()("days", "targets", "table", "table_rows")
-    summed = join_lookup(samples, tables, ["store"]).withColumn("sums", sums)
-    model = checkpoint(summed.select(*kept, "sums.*"))
+    kept = samples.drop("days", "targets").schema
+    shards = cogroup_in_shards(samples, terms, "store", key, _KEYS_PER_SHARD)
+    sums = shards.applyInArrow(_least_squares_sums(kept.names), StructType([*kept, *_SUMS]))
+    model = checkpoint(sums.withColumn("coefficients", F.transform("centre", lambda _: F.lit(0.0))))
     for pool in pools:
         model = checkpoint(_shifted(_with_pool_step(model, pool)))
     own = _ridge(own_penalty)("gram", "unexplained")
     errors = F.transform("step.variances", lambda variance: F.sqrt(variance * F.col("noise")))
     return model.withColumn("step", own).select(
-        *kept,
+        *kept.names,
         "level",
         "centre",
         _plus("coefficients", "step.change").alias("coefficients"),
@@ -121,42 +116,62 @@ def _plus(first: Column | str, second: Column | str) -> Column:
     return F.zip_with(first, second, lambda a, b: a + b)
 
 
-def _least_squares_sums() -> Callable[..., Column]:
-    def summarise(days: np.ndarray, targets: np.ndarray, table: np.ndarray, rows: int) -> dict:
-        table, fitted = table.reshape(rows, -1), np.isfinite(targets)
-        table = table[np.searchsorted(table[:, 0], days[fitted])]
-        target, recency, terms = targets[fitted], table[:, 1], table[:, 2:]
-        zeros = np.zeros(terms.shape[1])
-        if not len(target):
-            gram = np.zeros(len(zeros) ** 2)
-            return {"centre": zeros, "gram": gram, "unexplained": zeros, "coefficients": zeros}
-        seen = np.isfinite(terms)
-        means = np.where(seen, terms, 0.0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
-        terms = np.where(seen, terms, means)
-
-        x, y = terms - means, target - target.mean()
-        slopes = np.linalg.solve(x.T @ x + _SCREENING_PENALTY * np.eye(len(means)), x.T @ y)
-        residuals = y - x @ slopes
-        misfit = np.abs(residuals - np.median(residuals))
-        keep = misfit <= _OUTLIER_RESIDUALS * np.median(misfit)
-
-        target, recency, terms = target[keep], recency[keep] / recency[keep].sum(), terms[keep]
-        x, y = terms - terms.mean(axis=0), target - target.mean()
-        freedom = len(y) - len(means) - 1
+def _least_squares_sums(kept: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``_SUMS`` of some samples of one store. Arrays run over (k)eys, (d)ays and (t)erms."""
+
+    def flat(lists: pa.ChunkedArray) -> np.ndarray:
+        return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+    def column(values: np.ndarray) -> pa.Array:
+        cells = pa.array(values.ravel(), from_pandas=True)
+        starts = np.arange(len(values) + 1) * values[0].size
+        return cells if values.ndim == 1 else pa.ListArray.from_arrays(starts, cells)
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        totals = weights.sum(axis=1, keepdims=True)
+        return weights / np.where(totals > 0, totals, 1)
+
+    def median(values: np.ndarray, used: np.ndarray) -> np.ndarray:
+        ordered = np.sort(np.where(used, values, np.nan), axis=1)
+        return np.take_along_axis(ordered, used.sum(axis=1, keepdims=True) // 2, axis=1)
+
+    def moments(x: np.ndarray, y: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        centred = (x - (shares(used) @ x)[:, None]) * used[..., None]
+        return centred.mT @ centred, np.einsum("kdt,kd->kt", centred, y)
+
+    def summarise(targets: np.ndarray, terms: np.ndarray, recency: np.ndarray) -> dict:
+        used, seen = np.isfinite(targets), np.isfinite(terms)
+        y, x = np.where(used, targets, 0), np.where(seen, terms, 0)
+        x = np.where(seen, x, np.einsum("td,dt->t", shares(seen.T), x))
+
+        gram, unexplained = moments(x, y, used)
+        penalised = gram + _SCREENING_PENALTY * np.eye(x.shape[1])
+        residuals = y - np.linalg.solve(penalised, unexplained[..., None])[..., 0] @ x.T
+        misfit = np.abs(residuals - median(residuals, used))
+        # The small margin keeps rounding noise from singling out days of a perfect fit.
+        used &= misfit <= _OUTLIER_RESIDUALS * median(misfit, used) + 1e-9
+
+        gram, unexplained = moments(x, y, used)
+        weights, freedom = shares(used * recency), used.sum(axis=1) - x.shape[1] - 1
         return {
-            "level": recency @ target,
-            "centre": np.where(seen.any(axis=0), recency @ terms, np.nan),
-            "noise": (misfit[keep] ** 2).sum() / freedom if freedom > 0 else np.nan,
-            "gram": (x.T @ x).ravel(),
-            "unexplained": x.T @ y,
-            "coefficients": zeros,
+            "level": np.where(used.any(axis=1), (weights * y).sum(axis=1), np.nan),
+            "noise": (misfit**2).sum(axis=1, where=used) / np.where(freedom > 0, freedom, np.nan),
+            "centre": np.where(used @ seen, weights @ x, np.nan),
+            "gram": gram,
+            "unexplained": unexplained,
         }
 
-    @F.pandas_udf(_SUMS)
-    def sums(
-        days: pd.Series, targets: pd.Series, tables: pd.Series, rows: pd.Series
-    ) -> pd.DataFrame:
-        return pd.DataFrame(map(summarise, days, targets, tables, rows), columns=_SUMS.names)
+    def sums(samples: pa.Table, terms: pa.Table) -> pa.Table:
+        days, places = np.unique(flat(samples["days"]), return_inverse=True)
+        owners = samples["days"].combine_chunks().value_parent_indices()
+        targets = np.full((len(samples), len(days)), np.nan)
+        targets[owners, places] = flat(samples["targets"])
+        terms = terms.filter(np.isin(terms["day"], days)).sort_by("day")
+        matrix = flat(terms["terms"]).reshape(len(days), -1)
+        result = samples.select(kept)
+        for name, values in summarise(targets, matrix, terms["recency"].to_numpy()).items():
+            result = result.append_column(name, column(values))
+        return result
 
     return sums
 

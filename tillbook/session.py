@@ -1,6 +1,7 @@
 """A Spark session for the command line and for tests. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``settings`` or ``spark-submit``."""
     builder = SparkSession.builder.appName("tillbook")
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other SQL settings for a while."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)

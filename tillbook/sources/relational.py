@@ -155,7 +155,10 @@ def scratch_database(spark: SparkSession) -> Database:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
     home = tempfile.mkdtemp(prefix="tillbook-derby-")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    properties = spark._jvm.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+    # Derby waits for the disk whenever this buffer fills, which by default it does every 32 KB.
+    properties.putIfAbsent("derby.storage.logBufferSize", str(2**20))
     return Database(spark, {"url": f"jdbc:derby:{home}/database;create=true"})
 
 

@@ -5,6 +5,7 @@ with the data lives in Parquet tables, of which a batch reads only the periods i
 state store holds only aggregates that stay small.
 """
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar, Self
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import SALES
+from tillbook.session import changed_settings
 from tillbook.sources.landing import Landing
 from tillbook.sources.parquet import WEEK, Period, PeriodTable
 
@@ -26,7 +28,10 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[Mapping[str, str]] = {}
+    settings: ClassVar[Mapping[str, str]] = {
+        # Even a small batch writes a file in each of many periods, which one task would do in turn.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
 
     def __init__(
         self, spark: SparkSession, source: Landing | str, folder: str, period: Period = WEEK
@@ -66,18 +71,15 @@ class StreamJob(ABC):
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.update)
+            .foreachBatch(self._update_with_settings)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so the session can have its own back.
-        earlier = {name: self.spark.conf.get(name) for name in self.settings}
-        try:
-            self._configure(self.settings)
+        with changed_settings(self.spark, self.settings):
             return writer.start()
-        finally:
-            self._configure(earlier)
 
-    def _configure(self, settings: Mapping[str, str]) -> None:
-        for name, value in settings.items():
-            self.spark.conf.set(name, value)
+    def _update_with_settings(self, batch: DataFrame, batch_id: int) -> None:
+        job = copy.copy(self)
+        job.spark = batch.sparkSession
+        job.update(batch, batch_id)

@@ -32,6 +32,8 @@ class QualityWindows(StreamJob):
     """
 
     output_mode = "complete"
+    # So little state does not need a state store for each of a large cluster's partitions.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(
         self, spark: SparkSession, source: Landing | str, folder: str, alert_percent: int = 5
