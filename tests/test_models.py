@@ -137,6 +137,32 @@ def test_the_return_on_markdowns_is_extra_sales_over_spending():
     assert mean_return == pytest.approx(extra / spent, rel=0.1)
 
 
+def test_control_stores_reveal_a_planted_effect():
+    (sales, features, _), _ = chain_with_offers(0.1)
+    found = uplift.lift_against_controls(sales, features, stores.similar_stores(sales)).toPandas()
+    assert len(found) == 8
+    assert found["lift"].mean() == pytest.approx(0.1, abs=0.03)
+
+
+def test_lift_against_controls_equals_a_plain_join(spark, awkward):
+    pairs = "(VALUES (1, 2), (1, 3), (2, 1), (3, 13), (4, 11)) AS pairs(store, neighbour)"
+    plain = f"""
+        WITH weeks AS (
+            SELECT store, date, CAST(weekly_sales AS DOUBLE) AS sold, total_markdown > 0 AS offer,
+                median(sold) FILTER (NOT offer) OVER (PARTITION BY store) AS usual
+            FROM {STORE_WEEKS} JOIN {STORE_WEEK_CONDITIONS} USING (store, date) QUALIFY usual > 0)
+        SELECT store, count(*), sum(sold), sum(expected), sum(sold) / sum(expected) - 1
+        FROM (
+            SELECT own.store, own.date, own.sold, avg(own.usual * b.sold / b.usual) AS expected
+            FROM {pairs} JOIN weeks own USING (store)
+            JOIN weeks b ON b.store = neighbour AND b.date = own.date
+            WHERE own.offer AND NOT b.offer GROUP BY ALL)
+        GROUP BY store"""
+    controls = spark.sql(f"SELECT * FROM {pairs}")
+    found = uplift.lift_against_controls(awkward.sales, awkward.features, controls)
+    assert_rows(found, sql_rows(plain, awkward.folder))
+
+
 def test_uplift_covers_exactly_the_sales_made_under_offers(awkward):
     under_offers = f"""
         SELECT store, dept, count(*), CAST(sum(weekly_sales) AS DOUBLE)

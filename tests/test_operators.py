@@ -1,6 +1,7 @@
 """The shared operators against plain or brute-force versions of themselves."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.compare import assert_rows
 from tests.rows import frame, friday, sale, sales_of, spark_settings
 from tillbook.operators.classification import cross_validated_classes
 from tillbook.operators.clustering import k_means
-from tillbook.operators.joins import missing_rows, replace_keys
+from tillbook.operators.joins import cogroup_in_shards, missing_rows, replace_keys
 from tillbook.operators.neighbours import nearest_neighbours
 from tillbook.operators.windows import SlicedWindow
 from tillbook.schemas import SALES_KEY, schema_of
@@ -63,6 +64,20 @@ def test_a_change_replaces_every_row_of_its_key_and_no_other():
     assert_rows(merged, [sale(*row) for row in [(1, 1, friday(0), 3), *untouched]])
 
 
+def test_a_large_group_is_cogrouped_in_shards_that_each_get_its_context(spark):
+    rows = spark.range(2000).selectExpr("if(id < 1990, 1, 2) AS team", "id")
+    context = spark.range(12).selectExpr("id % 3 + 1 AS team", "id AS note")
+
+    def sizes(key, own, notes):
+        return pd.DataFrame([(key[0], len(own), len(notes))])
+
+    shards = cogroup_in_shards(rows, context, "team", ["id"], 100)
+    found = shards.applyInPandas(sizes, "team long, rows long, notes long").toPandas()
+    assert found.groupby("team")["rows"].sum().to_dict() == {1: 1990, 2: 10}
+    assert found["rows"].max() < 150
+    assert set(found["notes"]) == {4}
+
+
 CLOUDS = {
     "scattered": np.random.default_rng(0).normal(size=(1500, 12)),
     "a third alike": np.r_[np.ones((300, 12)), np.random.default_rng(1).normal(size=(600, 12))],

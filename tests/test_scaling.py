@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import friday, sales_of, spark_settings
 from tillbook.analyses import conditions, reports
 from tillbook.cli.results import QUERIES
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
 from tillbook.schemas import SALES
 from tillbook.sources.parquet import YEAR, PeriodTable
@@ -84,6 +84,16 @@ def test_a_crowded_key_is_split_in_a_join_with_its_own_summary(crowded_sales):
         assert "skew=true" in final_plan_of(join_lookup(crowded_sales, totals, ["store"]))
 
 
+def test_a_stored_lookup_is_broadcast_only_while_it_is_small(spark):
+    with spark_settings(NOTHING_IS_SMALL):
+        small, large = (
+            plan_of(join_stored_lookup(spark.range(10), spark.range(size), ["id"]))
+            for size in (1000, 1_000_000)
+        )
+    assert "Broadcast" in small
+    assert "Broadcast" not in large
+
+
 def test_a_crowded_store_week_is_split_in_row_level_joins(crowded_sales, awkward):
     sales = checkpoint(crowded_sales)
     with spark_settings(LITTLE_IS_SKEWED):

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer, and the others run on any tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -17,11 +19,14 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables).folder
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_agrees_with_its_sql(spark, small_sample, awkward, empty, name):
+    def compare(data):
+        assert_matches_sql(QUERIES[name](spark, data.folder), STATEMENTS[name], data.folder)
+
+    # On tables this small the time goes into planning and scheduling, which threads overlap.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small_sample, awkward, empty]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

@@ -58,6 +58,15 @@ def test_each_distinct_sales_row_is_ingested_once(spark, landing, source, folder
     assert_rows(result_after_crash(SalesIngest(spark, source, folder)), expected)
 
 
+def test_a_wrong_header_stops_the_stream_until_the_file_is_repaired(spark, landing, source, folder):
+    job = SalesIngest(spark, source, folder)
+    land(landing / "a.csv", "Dept,Store,Date,Weekly_Sales,IsHoliday", f"2,1,{DAY},5,")
+    with pytest.raises(StreamingQueryException, match="a.csv"):
+        job.catch_up()
+    land(landing / "a.csv", SALES_HEADER, f"1,2,{DAY},5.00,False")
+    assert_rows(job.catch_up().result(), [sale(1, 2, friday(0), 5)])
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, landing, source, folder):
     job = SalesIngest(spark, source, folder)
     query = job.follow("100 milliseconds")

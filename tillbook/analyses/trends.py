@@ -1,5 +1,6 @@
 """How sales develop over time. A series is one department of one store."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,11 +139,13 @@ def like_for_like_index(sales: DataFrame, passes: int = 10) -> DataFrame:
     the index, a vector with one number per calendar date.
     """
     values = checkpoint(series_weeks(sales).where(F.col("weekly_sales") > 0))
-    dates = sorted(values.groupBy("date").agg(F.count("*"), exact_sum("weekly_sales")).collect())
-    calendar = sales.sparkSession.createDataFrame(
-        [(date, count, slot) for slot, (date, count, _) in enumerate(dates)],
-        "date date, series_count bigint, slot int",
+    dates = (
+        values.groupBy("date")
+        .agg(F.count("*").alias("series_count"), exact_sum("weekly_sales").alias("total"))
+        .toArrow()
     )
+    slots = pa.array(range(len(dates)), pa.int32())
+    calendar = sales.sparkSession.createDataFrame(dates.append_column("slot", slots))
     series = checkpoint(
         join_calendar(values, calendar)
         .groupBy(*SERIES)
@@ -151,7 +154,7 @@ def like_for_like_index(sales: DataFrame, passes: int = 10) -> DataFrame:
     index = [1.0] * len(dates)
     for _ in range(passes):
         levels = _levels_per_date(series, vector_literal(index))
-        index = [total / levels[slot] for slot, (_, _, total) in enumerate(dates)]
+        index = [total / levels[slot] for slot, total in enumerate(dates["total"].to_pylist())]
     scale = len(index) / (sum(index) or 1.0)
     sales_index = vector_literal(index)[F.col("slot")] * scale
     return calendar.select("date", "series_count", sales_index.alias("sales_index"))

@@ -19,7 +19,6 @@ from tillbook.cli.arguments import (
     show,
 )
 from tillbook.plans import monitoring, suite
-from tillbook.quality.tables import quality_report
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.parquet import save
 
@@ -77,9 +76,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     show(result, args)
 
 
-@command(DATA, argument("log", "the Parquet folder to append the counts to"), SHOW)
+@command(
+    DATA,
+    argument("log", "the Parquet folder to append the counts to"),
+    argument("--max-share", "fail if a fault affects more of a table", type=float, default=1.0),
+    SHOW,
+)
 def check_quality(spark: SparkSession, args: Namespace) -> None:
     """Count the faults in the three loaded tables and log the counts."""
-    data = Dataset(spark, args.data)
-    counts = quality_report(data.sales, data.features, data.stores)
-    show(monitoring.append_to_log(counts, args.log), args)
+    show(monitoring.check_quality(Dataset(spark, args.data), args.log, args.max_share), args)

@@ -67,6 +67,13 @@ def markdown_return_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.markdown_return(data.sales, data.features, data.stores)
 
 
+def offer_control_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's offer weeks against the same weeks of similar stores without offers."""
+    data = Dataset(spark, data_dir)
+    controls = stores.similar_stores(data.sales)
+    return uplift.lift_against_controls(data.sales, data.features, controls)
+
+
 def store_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each store's weekly sales change with unemployment, fuel price and markdowns."""
     data = Dataset(spark, data_dir)

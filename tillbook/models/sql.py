@@ -48,8 +48,11 @@ WITH fridays AS (
     SELECT * REPLACE (date + 3 - CAST((isodow(date) + 5) % 7 AS INTEGER) AS date)
     FROM sales_data WHERE date IS NOT NULL),
 busy AS (SELECT date FROM fridays GROUP BY date QUALIFY 2 * count(*) >= median(count(*)) OVER ()),
+origin AS (
+    SELECT coalesce(max(date) FILTER (pause <= 56), max(date))
+    FROM (SELECT date, date - lag(date) OVER (ORDER BY date) AS pause FROM busy)),
 recent AS (
-    SELECT store, dept, date, (SELECT max(date) FROM busy) - date AS age,
+    SELECT store, dept, date, (FROM origin) - date AS age,
         CAST(greatest(sum(weekly_sales), 0) AS DOUBLE) AS demand
     FROM fridays WHERE {USABLE} GROUP BY store, dept, date)
 SELECT store, dept, count(*) AS weeks, max(date) AS last_date, avg(demand) AS weekly_demand,

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+# Some tens of megabytes, for rows that hold a file's path and a few numbers.
+_BROADCAST_ROWS = 100_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may crowd on one key to a summary with one row per key.
+    """Join rows that may crowd on one key to a summary with few rows per key.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
     crowded partitions among many tasks. It can only split a join that reads a shuffle of its own
@@ -19,6 +22,16 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
+def join_stored_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``join_lookup`` for a narrow summary that is stored, and therefore cheap to count.
+
+    Adaptive execution would find a summary small only after it had begun to shuffle the rows.
+    """
+    if lookup.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key))
+    return join_lookup(rows, lookup, key)
+
+
 def join_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``date`` to a frame with at most one row per date, without shuffling the rows.
 

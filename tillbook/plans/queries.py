@@ -11,7 +11,6 @@ from tillbook.analyses.reports import total_sales
 from tillbook.operators.cleaning import finite_measures
 from tillbook.operators.stores import one_row_per_store, store_history
 from tillbook.plans import chains, loading, maintenance, monitoring, suite
-from tillbook.quality import tables
 from tillbook.schemas import STORE_WEEK
 from tillbook.sources.catalog import (
     CLEAN_STORES_TABLE,
@@ -113,9 +112,7 @@ def sales_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in the three loaded tables, log the counts and return them."""
-    data = Dataset(spark, data_dir)
-    counts = tables.quality_report(data.sales, data.features, data.stores)
-    return monitoring.append_to_log(counts, new_folder(spark, "quality_log"))
+    return monitoring.check_quality(Dataset(spark, data_dir), new_folder(spark, "quality_log"))
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

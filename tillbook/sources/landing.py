@@ -29,7 +29,8 @@ class Landing:
     """A folder in which CSV files land, at any depth.
 
     Lines come back as text, with ``file_name`` and ``arrived_at``. A file whose header does not
-    name the expected columns in order fails the read instead of being matched by position.
+    name the expected columns in order fails the read instead of being matched by position. A line
+    with too few or too many fields is padded or cut, unless the option ``mode`` says otherwise.
 
     Attributes:
         folder: The folder's path or URI.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
+from tillbook.operators.joins import join_stored_lookup
 from tillbook.sources.filesystem import Location
 from tillbook.workspace import checkpoint
 
@@ -63,7 +64,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("_file").orderBy("_block_start"))
     blocks = rows.groupBy(*_BLOCK).agg((lines_so_far - F.max("_row")).alias("_shift"))
     return (
-        rows.join(blocks, _BLOCK)
+        join_stored_lookup(rows, checkpoint(blocks), _BLOCK)
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .drop(*_BLOCK, "_row", "_shift")
     )

@@ -32,10 +32,13 @@ class FeaturesUpsert(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = checkpoint(latest_features(self.source.numbered(batch)))
-        self._features.rewrite(
-            self._features.periods_of(lines),
-            lambda stored: latest_lines(stored.unionByName(lines), STORE_WEEK),
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            rivals = stored.join(lines, STORE_WEEK, "left_semi").unionByName(lines)
+            untouched = stored.join(lines, STORE_WEEK, "left_anti")
+            return untouched.unionByName(latest_lines(rivals, STORE_WEEK))
+
+        self._features.rewrite(self._features.periods_of(lines), merged)
 
     def result(self) -> DataFrame:
         return self._features.read().select(FEATURES.names)
