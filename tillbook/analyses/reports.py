@@ -102,7 +102,11 @@ def leap_year_sales_by_store(sales: DataFrame) -> DataFrame:
 def high_unemployment_avg_sales(
     sales: DataFrame, features: DataFrame, threshold: float = HIGH_UNEMPLOYMENT
 ) -> DataFrame:
-    """Each store department's mean sales at every unemployment rate from the threshold up."""
+    """Each store department's mean sales at every unemployment rate from the threshold up.
+
+    A sales row meets each different rate of its week once. Summing sales first would hardly shrink
+    them at this grain; the join is instead left free for Spark to split a crowded store week.
+    """
     rate = F.col("unemployment")
     rates = (
         features.where((rate >= threshold) & (rate < math.inf))

@@ -42,11 +42,11 @@ def growth_bridge(sales: DataFrame) -> DataFrame:
     not over yet is compared with the same part of the one before.
     """
     sold = sales.where(known(*SALES_KEY, "weekly_sales"))
-    amount, a_year_on = F.col("weekly_sales"), F.date_add("date", TRADING_YEAR_DAYS).alias("date")
-    this_year = sold.select(*SALES_KEY, amount.alias("now"))
-    last_year = sold.select(*SERIES, a_year_on, amount.alias("prior"))
-    dates = sold.select("date").distinct()
-    both_years = this_year.unionByName(last_year, allowMissingColumns=True)
+    both_years = _in_this_year_and_next(sold.select("date").distinct()).groupBy("date").count()
+    amounts = [
+        F.sum(F.when(F.col("years_ago") == years_ago, F.col("weekly_sales"))).alias(name)
+        for years_ago, name in enumerate(["now", "prior"])
+    ]
     now, prior = F.col("now"), F.col("prior")
     steps = {
         "prior_sales": prior,
@@ -56,14 +56,20 @@ def growth_bridge(sales: DataFrame) -> DataFrame:
         "total_sales": now,
     }
     return (
-        join_calendar(both_years, dates.join(dates.select(a_year_on), "date"))
+        join_calendar(_in_this_year_and_next(sold), both_years.where(F.col("count") == 2))
         .groupBy(*SALES_KEY)
-        .agg(F.sum(now).alias("now"), F.sum(prior).alias("prior"))
+        .agg(*amounts)
         .groupBy("store", F.year("date").alias("year"))
         .agg(*[F.zeroifnull(exact_sum(step)).alias(name) for name, step in steps.items()])
     )
 
 
+def _in_this_year_and_next(rows: DataFrame) -> DataFrame:
+    """Each row on its own date and again a trading year later, with ``years_ago`` 0 and 1."""
+    shifted = F.date_add("date", F.col("years_ago") * TRADING_YEAR_DAYS)
+    return rows.withColumn("years_ago", F.explode(F.lit([0, 1]))).withColumn("date", shifted)
+
+
 def running_sales(sales: DataFrame) -> DataFrame:
     """Every series week with the week before, a four-week mean and the year to date.
 

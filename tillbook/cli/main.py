@@ -1,6 +1,7 @@
 """Parsing of the command line. A failed job raises, so the process ends with an error status."""
 
 import logging
+import time
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -23,7 +24,7 @@ COMMANDS = [
 def build_parser() -> ArgumentParser:
     """A parser whose result carries the chosen command as ``action``."""
     parser = ArgumentParser(prog="tillbook", description=tillbook.__doc__)
-    choices = parser.add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command in COMMANDS:
         purpose = command.action.__doc__
         subparser = choices.add_parser(command.name, help=purpose, description=purpose)
@@ -37,6 +38,9 @@ def main(words: Sequence[str] | None = None) -> None:
     """Run the command that the words, by default those of the process, ask for."""
     args = build_parser().parse_args(words)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(tillbook.__name__).setLevel(logging.INFO)
+    logger = logging.getLogger(tillbook.__name__)
+    logger.setLevel(logging.INFO)
+    started = time.monotonic()
     with start_session(_LASTING_CATALOG | dict(args.conf)) as spark:
         args.action(spark, args)
+    logger.info("%s finished in %.1f s", args.command, time.monotonic() - started)
