@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Dataset:
-    """A chain of some eighty stores, large enough to judge estimates and forecasts."""
+    """A chain of some eighty stores, large enough to score estimates and forecasts."""
     return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 

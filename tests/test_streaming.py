@@ -7,6 +7,7 @@ from tests.compare import assert_rows
 from tests.rows import (
     FEATURES_HEADER,
     SALES_HEADER,
+    data_files,
     feature_line,
     friday,
     hour,
@@ -115,6 +116,15 @@ def test_corrections_replace_figures_and_stale_lines_do_not(
     assert_rows(job.catch_up().result(), last)
 
 
+def test_a_long_running_stream_merges_its_small_files(spark, landing, source, folder, monkeypatch):
+    monkeypatch.setattr(StoreWeekTotals, "batches_per_compaction", 3)
+    for amount in range(4):
+        land(landing / f"{amount}.csv", SALES_HEADER, f"1,1,{DAY},{amount},", at_hour=amount)
+    totals = StoreWeekTotals(spark, source, folder).catch_up().result()
+    assert_rows(totals, [(1, friday(0), 1, 3.0, hour(3))])
+    assert len(data_files(f"{folder}/ledger")) == 2
+
+
 def test_holiday_averages_count_a_resent_row_once(spark, landing, source, folder):
     job = HolidayAverages(spark, source, stores_of((1, " a", 1), (1, "B", 1)), folder)
     land(landing / "a.csv", SALES_HEADER, f"1,1,{DAY},10,True", f"1,2,{DAY},99,False")

@@ -11,7 +11,7 @@ from tillbook.workspace import checkpoint
 
 
 def sales_file_audit(files: DataFrame) -> DataFrame:
-    """Judge each file of (path, arrived_at, content) by its name, header and lines.
+    """Check each file of (path, arrived_at, content) by its name, header and lines.
 
     ``status`` is the first that applies of ``not_csv``, ``empty``, ``bad_header`` (a required
     column is not named), ``standard`` and ``other_layout``. A line is ragged if its field count

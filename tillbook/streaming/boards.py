@@ -27,7 +27,7 @@ from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
 
 # Every line that was once the newest of its key, with the amount it replaced (null for the first).
-LEDGER = with_origin(SALES).add("replaced_sales", MONEY).add("batch", LongType())
+LEDGER = with_origin(SALES).add("replaced_sales", MONEY)
 WEEK_TOTALS = schema_of(
     store=LongType(),
     date=DateType(),
@@ -56,17 +56,17 @@ def ledger_entries(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 class CorrectedSalesJob(StreamJob):
     """A job that works from the newest figure of each store, department and week.
 
-    A correction is booked beside the figure it replaces, as in a ledger. Stored lines are thus
-    never rewritten, and totals are plain sums that shrink before they are shuffled.
+    A correction is booked beside the figure it replaces, as in a ledger. So it rewrites no stored
+    line, and totals are plain sums that shrink before they are shuffled. No line is newer than
+    itself, so a repeated batch books nothing twice.
     """
 
     def week_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Book the batch and return the current store weeks of all the periods it touches."""
-        ledger = self.table("ledger", LEDGER, "batch")
+        ledger = self.growing_table("ledger", LEDGER, batch_id)
         lines = checkpoint(latest_sales(self.source.numbered(batch)))
         periods = ledger.periods_of(lines)
-        entries = ledger_entries(lines, ledger.read(periods).where(F.col("batch") < batch_id))
-        ledger.overwrite_periods(entries.withColumn("batch", F.lit(batch_id)))
+        ledger.extend(periods, lambda booked: ledger_entries(lines, booked))
         return (
             ledger.read(periods)
             .groupBy(*STORE_WEEK)
@@ -119,7 +119,8 @@ class HolidayAverages(StreamJob):
         self.stores = stores
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        rows, subtotals = self.table("rows", SALES), self.table("subtotals", TYPE_SUBTOTALS)
+        rows = self.growing_table("rows", SALES, batch_id)
+        subtotals = self.table("subtotals", TYPE_SUBTOTALS)
         periods = append_missing(rows, checkpoint(holiday_rows(distinct_sales(batch))))
         subtotals.overwrite_periods(
             type_subtotals(rows.read(periods), self.stores, "date")

@@ -2,7 +2,7 @@
 
 Corrections arrive months late and must still count, so no job sets a watermark. State that grows
 with the data lives in Parquet tables, of which a batch reads only the periods it touches. Spark's
-state store holds only aggregates that stay small.
+state store holds only aggregates about as large as the result they give.
 """
 
 import copy
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.plans.maintenance import compact
 from tillbook.schemas import SALES
 from tillbook.session import changed_settings
 from tillbook.sources.landing import Landing
@@ -28,6 +29,7 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
+    batches_per_compaction: ClassVar[int] = 100
     settings: ClassVar[Mapping[str, str]] = {
         # Even a small batch writes a file in each of many periods, which one task would do in turn.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -67,6 +69,13 @@ class StreamJob(ABC):
         path = f"{self.folder}/{name}"
         return PeriodTable(self.spark, path, schema, self.period, subpartitions=subpartitions)
 
+    def growing_table(self, name: str, schema: StructType, batch_id: int) -> PeriodTable:
+        """A table that every batch appends to. Its small files are merged at regular intervals."""
+        table = self.table(name, schema)
+        if batch_id % self.batches_per_compaction == 0:
+            compact(table)
+        return table
+
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = (
             self.stream()
@@ -80,6 +89,7 @@ class StreamJob(ABC):
             return writer.start()
 
     def _update_with_settings(self, batch: DataFrame, batch_id: int) -> None:
+        """Only the batch's session has the query's settings, so tables are read through it."""
         job = copy.copy(self)
         job.spark = batch.sparkSession
         job.update(batch, batch_id)

@@ -15,7 +15,8 @@ class SalesIngest(StreamJob):
     """Appends each distinct cleaned sales row exactly once, however often and late it is sent."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        append_missing(self.table("sales", SALES), checkpoint(distinct_sales(batch)))
+        sales = self.growing_table("sales", SALES, batch_id)
+        append_missing(sales, checkpoint(distinct_sales(batch)))
 
     def result(self) -> DataFrame:
         return self.table("sales", SALES).read()
