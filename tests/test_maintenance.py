@@ -37,6 +37,13 @@ def test_appending_adds_only_unknown_rows_and_a_rerun_none(table):
     assert files < data_files(table.path)
 
 
+def test_what_a_killed_append_left_behind_does_not_join_the_rerun(table):
+    finished_task = f"{table.path}/_temporary/0/task_202403010000_0001_m_000000"
+    sales_of((1, 1, JANUARY, 7)).write.parquet(f"{finished_task}/year_month=202401")
+    maintenance.append_new_sales(table, lines_of("1,1,05/01/2024,7,"))
+    assert_holds(table, *STORED, (1, 1, JANUARY, 7))
+
+
 def test_an_upsert_rewrites_only_its_months_and_keeps_unusable_lines(spark, table, tmp_path):
     december = data_files(f"{table.path}/year_month=202312")
     lines = lines_of("1,1,05/01/2024,7,", "1,1,05/01/2024,8,", "1,1,02/02/2024,9,", "1,1,,1,")

@@ -1,5 +1,6 @@
 """Plain Parquet folders: whole results, and tables that are updated a period at a time."""
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ Periods = Collection[int | None]
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Names an append's working folder. Appends share one by default, so that a rerun would publish the
+# finished tasks of a killed run along with its own.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +116,7 @@ class PeriodTable:
         """Append ``additions(rows of some periods)`` in new files, and return what was appended."""
         self._finish_interrupted_rewrites()
         added = additions(self.read(periods))
-        self._write(added, "append")
+        self._write(added, "append", **{_ATTEMPT_SETTING: str(secrets.randbits(31))})
         return added
 
     def rewrite(self, periods: Periods, change: Callable[[DataFrame], DataFrame]) -> None:
