@@ -39,7 +39,6 @@ def store_week_visits(
     where the index is unusable. The type must be spelled exactly as in the store table.
     """
     in_month = F.month("date") == month
-    of_type = stores.where(F.col("type") == store_type).select("store").distinct()
     sold = (
         sales.where(in_month)
         .groupBy(*STORE_WEEK)
@@ -51,6 +50,7 @@ def store_week_visits(
     )
     prices = (
         features.where(in_month)
+        .join(stores.where(F.col("type") == store_type), "store", "left_semi")
         .groupBy(*STORE_WEEK)
         .agg(
             F.sum(1 / usable_cpi()).alias("visits_per_unit"),
@@ -60,10 +60,8 @@ def store_week_visits(
     )
     visits = F.zeroifnull(F.col("amount") * F.col("visits_per_unit"))
     estimates = F.col("amounts") * F.col("priced") + F.col("sales_rows") * F.col("unpriced")
-    return (
-        sold.join(prices, STORE_WEEK)
-        .join(of_type, "store")
-        .select(*STORE_WEEK, visits.alias("visits"), estimates.alias("estimates"))
+    return sold.join(prices, STORE_WEEK).select(
+        *STORE_WEEK, visits.alias("visits"), estimates.alias("estimates")
     )
 
 
