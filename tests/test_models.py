@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, sql_rows
 from tests.rows import features_of, friday, sales_of, stores_of
 from tillbook.models import forecasts, planning, stores, uplift
+from tillbook.models.demand import last_trading_week
 from tillbook.models.queries import HOLD_OUT_FROM
 from tillbook.operators.sql import SERIES_WEEKS, STORE_WEEK_CONDITIONS, STORE_WEEKS
 from tillbook.schemas import MONEY
@@ -82,6 +83,13 @@ def test_held_out_amounts_do_not_influence_forecasts(awkward, forecast):
     assert_rows(first, second)
 
 
+def test_stray_dates_do_not_move_the_last_trading_week():
+    trading = [(store, 1, friday(week), 1) for store in range(20) for week in range(3)]
+    mistyped = [(1, 1, friday(week), 1) for week in range(3, 15)]
+    test_posting = [(store, 1, friday(500), 1) for store in range(20)]
+    assert last_trading_week(sales_of(*trading, *mistyped, *test_posting)) == friday(2)
+
+
 def test_the_demand_plan_adds_up_at_every_level(awkward):
     plan = planning.demand_plan(awkward.sales, awkward.features, awkward.stores).collect()
     weeks = {(row.weeks_ahead, row.date) for row in plan}

@@ -6,10 +6,10 @@ conditions, that is, a linear model of their logarithm. It is fitted per series
 
 import datetime
 import math
-import statistics
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,6 @@ from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
 from tillbook.operators.weekly import holiday_calendar, known, store_week_conditions
 from tillbook.schemas import SERIES, STORE_WEEK
-from tillbook.workspace import checkpoint
 
 CONDITIONS = ["total_markdown", "unemployment", "fuel_price", "cpi", "temperature"]
 # The place of offer spending among the terms.
@@ -44,11 +43,12 @@ _LEVEL_HALF_LIFE_YEARS = 0.25
 def last_trading_week(sales: DataFrame) -> datetime.date:
     """The latest date with at least half the usual number of rows; today if there are no sales.
 
-    A date that stands far from all earlier ones counts only if all do. So neither a few mistyped
-    dates nor a whole test posting in the future moves it.
+    Usual is what the median row's date has, and a date far from all earlier ones counts only if
+    all are. So neither many mistyped dates nor a whole test posting in the future moves it.
     """
     counts = dict(sales.where(known("date")).groupBy("date").count().collect())
-    usual = statistics.median(counts.values() or [0])
+    sizes = list(counts.values()) or [1]
+    usual = np.quantile(sizes, 0.5, weights=sizes, method="inverted_cdf")
     busy = sorted(date for date, rows in counts.items() if 2 * rows >= usual)
     continuing = [date for before, date in pairwise(busy) if date - before <= _LONGEST_PAUSE]
     return max(continuing or busy, default=datetime.date.today())
@@ -71,15 +71,13 @@ def demand_histories(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     history = F.collect_list(F.struct(F.unix_date("date").alias("day"), amount))
     packed = weeks.groupBy(*key).agg(history.alias("history"))
     unsold = F.filter("history.amount", lambda amount: amount <= 0)
-    return checkpoint(
-        packed.select(
-            *key,
-            F.col("history.day").alias("days"),
-            F.col("history.amount").alias("amounts"),
-            (1 - F.size(unsold) / F.size("history")).alias("selling_share"),
-            (vector_sum(unsold) / F.size("history")).alias("returns"),
-            F.date_from_unix_date(F.array_max("history.day")).alias("last_date"),
-        )
+    return packed.select(
+        *key,
+        F.col("history.day").alias("days"),
+        F.col("history.amount").alias("amounts"),
+        (1 - F.size(unsold) / F.size("history")).alias("selling_share"),
+        (vector_sum(unsold) / F.size("history")).alias("returns"),
+        F.date_from_unix_date(F.array_max("history.day")).alias("last_date"),
     )
 
 
@@ -97,7 +95,10 @@ def fit_demand(
     pools: Sequence[Sequence[str]] = SERIES_POOLS,
     own_penalty: float = SERIES_PENALTY,
 ) -> DataFrame:
-    """Fit each of the ``demand_histories`` to the ``trading_conditions``, for use near a date."""
+    """Fit each of the ``demand_histories`` to the ``trading_conditions``, for use near a date.
+
+    The histories are read twice, so pass a checkpoint of them.
+    """
     logarithms = F.transform("amounts", lambda amount: F.log(F.when(amount > 0, amount)))
     samples = histories.withColumn("targets", logarithms).drop("amounts")
     recency = F.pow(2.0, _years_from(origin) / _LEVEL_HALF_LIFE_YEARS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import HIGH_UNEMPLOYMENT
 from tillbook.models.demand import demand_histories, expected_sales, fit_demand, trading_conditions
+from tillbook.operators.joins import join_lookup
 from tillbook.operators.weekly import series_weeks, store_weeks
 from tillbook.schemas import SALES_KEY, SERIES, STORE_WEEK
 from tillbook.workspace import checkpoint
@@ -31,12 +32,11 @@ def high_unemployment_forecast(
     """Actual and predicted sales of the known series in later weeks of high local unemployment."""
     conditions = checkpoint(trading_conditions(sales, features))
     before = F.col("date") < cutoff
-    histories = demand_histories(series_weeks(sales.where(before)), SERIES)
+    histories = checkpoint(demand_histories(series_weeks(sales.where(before)), SERIES))
     model = fit_demand(histories, conditions.where(before), cutoff)
     hard_weeks = conditions.where(~before & (F.col("unemployment") > threshold))
     return (
-        series_weeks(sales.where(~before))
-        .join(hard_weeks, STORE_WEEK)
+        join_lookup(series_weeks(sales.where(~before)), hard_weeks, STORE_WEEK)
         .join(model, SERIES)
         .select(
             *SALES_KEY,
@@ -69,7 +69,7 @@ def store_forecast_intervals(
 
 def _store_forecasts(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
     past = weeks.where(F.col("date") < cutoff)
-    histories = demand_histories(past, ["store"])
+    histories = checkpoint(demand_histories(past, ["store"]))
     model = fit_demand(histories, past, cutoff, ["store"], pools=[[]], own_penalty=_STORE_PENALTY)
     return (
         weeks.where(F.col("date") >= cutoff)

@@ -21,6 +21,7 @@ from tillbook.operators.joins import join_calendar, join_lookup
 from tillbook.operators.stores import store_attributes
 from tillbook.operators.weekly import holiday_calendar, series_weeks
 from tillbook.schemas import MONEY_TOTAL, SALES_KEY, SERIES
+from tillbook.workspace import checkpoint
 
 # Each level of the plan and the columns that name its members.
 LEVELS = {
@@ -128,7 +129,7 @@ def _series_forecasts(
     sales: DataFrame, features: DataFrame, origin: datetime.date, horizon: int
 ) -> DataFrame:
     past = sales.where(F.col("date") <= origin)
-    histories = demand_histories(series_weeks(past), SERIES)
+    histories = checkpoint(demand_histories(series_weeks(past), SERIES))
     model = fit_demand(histories, trading_conditions(past, features), origin)
     fridays = [origin + datetime.timedelta(weeks=ahead) for ahead in range(1, horizon + 1)]
     coming_weeks = (

@@ -47,7 +47,8 @@ STORE_DEPT_STOCK_LEVELS = f"""
 WITH fridays AS (
     SELECT * REPLACE (date + 3 - CAST((isodow(date) + 5) % 7 AS INTEGER) AS date)
     FROM sales_data WHERE date IS NOT NULL),
-busy AS (SELECT date FROM fridays GROUP BY date QUALIFY 2 * count(*) >= median(count(*)) OVER ()),
+sized AS (SELECT date, count(*) OVER (PARTITION BY date) AS n FROM fridays),
+busy AS (SELECT DISTINCT date FROM sized WHERE 2 * n >= (SELECT quantile_disc(n, 0.5) FROM sized)),
 origin AS (
     SELECT coalesce(max(date) FILTER (pause <= 56), max(date))
     FROM (SELECT date, date - lag(date) OVER (ORDER BY date) AS pause FROM busy)),

@@ -17,7 +17,8 @@ def join_lookup(
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
     crowded partitions among many tasks. It can only split a join that reads a shuffle of its own
     on both sides, and a summary just grouped by the key would be joined in place. Rebalancing the
-    summary, the small side, gives the join that shuffle.
+    summary, the small side, gives the join that shuffle. For the same reason, checkpoint the result
+    before joining or grouping it on this key again.
     """
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
