@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import friday, sales_of, spark_settings
+from tests.compare import assert_rows
+from tests.rows import features_of, friday, sales_of, spark_settings
 from tillbook.analyses import conditions, reports
 from tillbook.cli.results import QUERIES
 from tillbook.operators.joins import join_lookup, join_stored_lookup
@@ -105,6 +106,15 @@ def test_a_crowded_store_week_is_split_in_row_level_joins(crowded_sales, awkward
             assert "skew=true" in final_plan_of(result)
 
 
+def test_a_week_repeated_in_both_tables_is_summed_before_it_is_paired():
+    sales = sales_of(*[(1, 1, friday(0), amount) for amount in (1, 3, None) * 100])
+    rates = [8 + step / 8 for step in range(100)]
+    features = features_of(*[(1, friday(0), {"unemployment": rate}) for rate in rates])
+    report = reports.high_unemployment_avg_sales(sales, features)
+    assert re.search(r"keys=\[store\S+ dept\S+ date", plan_of(report))
+    assert_rows(report, [(rate, 1, 1, 2.0) for rate in rates])
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     checkpoint(spark.range(1))
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

@@ -19,11 +19,13 @@ from tillbook.functions.measures import (
     total_markdown,
     usable_cpi,
 )
-from tillbook.operators.weekly import sum_by, weekly_leaders
-from tillbook.schemas import STORE_WEEK
+from tillbook.operators.weekly import known, sum_by, weekly_leaders
+from tillbook.schemas import SALES_KEY, STORE_WEEK
 
 APRIL = 4
 
+_FEW_FEATURE_ROWS = 8
+
 
 def total_sales(sales: DataFrame, *groups: Column | str) -> DataFrame:
     """``total_sales`` per group; null for a group without any amount."""
@@ -102,19 +104,20 @@ def high_unemployment_avg_sales(
 ) -> DataFrame:
     """Each store department's mean sales at every unemployment rate from the threshold up.
 
-    A sales row meets each different rate of its week once. Summing sales first would hardly shrink
-    them at this grain; the join is instead left free for Spark to split a crowded store week.
+    A sales row meets each different rate of its week once. Summing sales per key first costs a
+    shuffle and hardly shrinks them, so it is done only if some week has many feature rows.
     """
-    rate = F.col("unemployment")
-    rates = (
-        features.where((rate >= threshold) & (rate < math.inf))
-        .groupBy(*STORE_WEEK, "unemployment")
-        .agg(F.count("*").alias("weight"))
-    )
-    amount, weight = F.col("weekly_sales"), F.col("weight")
-    mean = exact_sum(amount * weight) / F.sum(F.when(amount.isNotNull(), weight))
+    rate, amount, weight = F.col("unemployment"), F.col("weekly_sales"), F.col("weight")
+    high = features.where(known(*STORE_WEEK) & (rate >= threshold) & (rate < math.inf))
+    rates = high.groupBy(*STORE_WEEK, "unemployment").agg(F.count("*").alias("weight"))
+    if high.groupBy(*STORE_WEEK).count().where(F.col("count") > _FEW_FEATURE_ROWS).isEmpty():
+        sold = sales.withColumn("amounts", amount.isNotNull().cast("int"))
+    else:
+        sums = F.sum(amount).alias("weekly_sales"), F.count(amount).alias("amounts")
+        sold = sales.groupBy(*SALES_KEY).agg(*sums)
+    mean = F.try_divide(exact_sum(amount * weight), F.sum(F.col("amounts") * weight))
     return (
-        sales.join(rates, STORE_WEEK)
+        sold.join(rates, STORE_WEEK)
         .groupBy("unemployment", "store", "dept")
         .agg(mean.alias("avg_weekly_sales"))
     )
