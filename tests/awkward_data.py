@@ -22,6 +22,8 @@ STORES = [1, 2, 3, 4, 5, 6, 7, -8, 0, 10**17]
 FRIDAYS = [datetime.date(2022, 3, 4) + datetime.timedelta(weeks=week) for week in range(104)]
 STRAY_DATES = [
     None,
+    datetime.date.min,
+    datetime.date.max,
     datetime.date(1900, 1, 1),
     datetime.date(2000, 1, 1),
     datetime.date(2023, 4, 8),
@@ -37,6 +39,7 @@ TYPES = ["A", "B", "B", "C", "b", " B", "B ", "", " ", None, "\uff22", "\U0001d4
 JUNK = [None, "", " ", "NA", "n/a", '"', "a,b", "1\n", "\t1", "\u00a01", "\uff17", "\\"]
 BAD_IDS = ["007", " 2 ", "7.0", "#7", "+7", "-7", "1e1", "9" * 18, "9" * 19]
 BAD_DATES = ["31/02/2024", "2/2/2024", "2024-02-02", "02/02/24", "29/02/1900", "01/01/0000"]
+FAR_DATES = ["02/02/0024", "01/01/0001", "31/12/9999"]
 BAD_NUMBERS = ["10.505", "-10.505", "-0.004", ".5", "5.", "1,5", "1E3", "NaN", "9" * 16, " 3 "]
 FLAGS = ["True", "TRUE", " true ", "False", "False", "1", "Y", None]
 HEADERS = [
@@ -127,7 +130,8 @@ def _text(random: Random, column: str, date_format: str = "%d/%m/%Y") -> str | N
         return _mostly(random, ["1", "1", "2", "3", "4", "40"], BAD_IDS + JUNK)
     if column == "date":
         days = [*FRIDAYS[-3:], FRIDAYS[-12], datetime.date(2024, 2, 29), datetime.date(2101, 1, 1)]
-        return _mostly(random, [day.strftime(date_format) for day in days], BAD_DATES + JUNK)
+        usual = [day.strftime(date_format) for day in days]
+        return _mostly(random, usual, BAD_DATES + FAR_DATES + JUNK)
     if column == "isholiday":
         return random.choice(FLAGS)
     if column == "type":

@@ -30,7 +30,7 @@ SERIES_POOLS = [[], ["dept"], ["store"]]
 SERIES_PENALTY = 50.0
 
 _YEAR_DAYS = 365.25
-_LONGEST_PAUSE = datetime.timedelta(weeks=8)
+_LONGEST_PAUSE_DAYS = 56
 # Offer spending works in proportion up to about this amount and with falling returns beyond.
 _SPENDING_UNIT = 1000.0
 # Bounds that keep a stray date or a wild measure from dominating a fit or a forecast.
@@ -46,12 +46,14 @@ def last_trading_week(sales: DataFrame) -> datetime.date:
     Usual is what the median row's date has, and a date far from all earlier ones counts only if
     all are. So neither many mistyped dates nor a whole test posting in the future moves it.
     """
-    counts = dict(sales.where(known("date")).groupBy("date").count().collect())
-    sizes = list(counts.values()) or [1]
+    counts = dict(sales.where(known("date")).groupBy(F.unix_date("date")).count().collect())
+    if not counts:
+        return datetime.date.today()
+    sizes = list(counts.values())
     usual = np.quantile(sizes, 0.5, weights=sizes, method="inverted_cdf")
-    busy = sorted(date for date, rows in counts.items() if 2 * rows >= usual)
-    continuing = [date for before, date in pairwise(busy) if date - before <= _LONGEST_PAUSE]
-    return max(continuing or busy, default=datetime.date.today())
+    busy = sorted(day for day, rows in counts.items() if 2 * rows >= usual)
+    continuing = [day for before, day in pairwise(busy) if day - before <= _LONGEST_PAUSE_DAYS]
+    return datetime.date(1970, 1, 1) + datetime.timedelta(days=max(continuing or busy))
 
 
 def trading_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
