@@ -99,6 +99,13 @@ def test_a_table_is_not_updated_under_the_wrong_period(spark, table):
         maintenance.append_new_sales(PeriodTable(spark, table.path, SALES, WEEK), lines_of(",,,,"))
 
 
+def test_a_folder_with_other_data_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        PeriodTable(spark, str(tmp_path), SALES).overwrite(sales_of(*STORED))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_week_is_one_period_across_new_year(spark, tmp_path):
     days = [datetime.date(2020, 12, 31), datetime.date(2021, 1, 1)]
     sales = sales_of(*[(1, 1, day, 1) for day in days])

@@ -37,5 +37,5 @@ class Location:
         self._system.create(self._path).close()
 
     def remove(self) -> None:
-        """Remove the folder. Only for working folders that the caller itself has just made."""
+        """Remove the file or folder. Only for those that the caller itself has just made."""
         self._system.delete(self._path, True)

@@ -102,7 +102,8 @@ class PeriodTable:
         return reader.parquet(*paths).select(self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the table."""
+        """Make the rows the whole content of the table. A folder with other data is refused."""
+        self._folders()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_periods(self, rows: DataFrame) -> None:
@@ -133,6 +134,8 @@ class PeriodTable:
         change(self.read(periods)).to(self.schema).write.parquet(f"{self.path}/{pending}")
         self._location(pending, "_READY").touch()
         self._swap_in(pending)
+        # The mark goes first, so that a half-removed copy is never taken for a ready one.
+        self._location(pending, "_READY").remove()
         self._location(pending).remove()
 
     def _finish_interrupted_rewrites(self) -> None:
