@@ -23,14 +23,16 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
-def join_stored_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_stored_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``join_lookup`` for a narrow summary that is stored, and therefore cheap to count.
 
     Adaptive execution would find a summary small only after it had begun to shuffle the rows.
     """
     if lookup.count() <= _BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(key))
-    return join_lookup(rows, lookup, key)
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_lookup(rows, lookup, key, how)
 
 
 def join_calendar(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:

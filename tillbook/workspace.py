@@ -39,3 +39,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers can skip columns and count cheaply."""
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
