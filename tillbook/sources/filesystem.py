@@ -1,5 +1,7 @@
 """Small operations on a path in any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,11 @@ class Location:
         """Create an empty file here, and the folders above it."""
         self._system.create(self._path).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file here, and the folders above it."""
+        with closing(self._system.create(self._path)) as file:
+            file.write(content)
+
     def remove(self) -> None:
         """Remove the file or folder. Only for those that the caller itself has just made."""
         self._system.delete(self._path, True)

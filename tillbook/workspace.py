@@ -1,10 +1,15 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,3 +52,21 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this library, whether or not it is installed there."""
+    label = f"{__package__}_code"
+    if any(f"/{label}_" in path for path in spark.sparkContext.listFiles):
+        return
+    content, folders = io.BytesIO(), [(__package__, files(__package__))]
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, folder in folders:
+            for entry in folder.iterdir():
+                if entry.is_dir():
+                    folders.append((f"{name}/{entry.name}", entry))
+                elif entry.name.endswith(".py"):
+                    archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+    location = Location(spark, f"{new_folder(spark, label)}.zip")
+    location.write(content.getvalue())
+    spark.sparkContext.addPyFile(location.uri())
