@@ -1,7 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +22,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row and hand it to ``body``.
-
-    Spark evaluates an expression inside a lambda anew for every array element, and the optimizer
-    may move a named column there. A lambda variable is never expanded like that.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(numbers: Column) -> Column:
     """The sum of an array of whole numbers; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import WORD, array_sum, document_text, let, words
+from tillbook.functions.vectors import let
+from tillbook.llm.columns import WORD, array_sum, document_text, words
 
 _SYMBOL = r"[#*$%&|<>]"
 # Marks that decorate instead of punctuating: runs of symbols, exclamation or question marks.

@@ -13,7 +13,8 @@ Characters are counted with a line end after each paragraph.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import array_sum, let
+from tillbook.functions.vectors import let
+from tillbook.llm.columns import array_sum
 
 # Hexadecimal hashes below this text, an eighth of all, end a section.
 _SECTION_END_BELOW = "2"

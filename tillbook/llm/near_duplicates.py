@@ -35,7 +35,7 @@ from tillbook.llm.batches import portions
 from tillbook.llm.columns import document_id, document_text
 from tillbook.llm.components import connected_components
 from tillbook.operators.joins import join_lookup, join_stored_lookup
-from tillbook.workspace import checkpoint, stored, unique_name
+from tillbook.workspace import checkpoint, ship_library, stored, unique_name
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "other": pa.int64()})
 _LINK_COLUMNS = "doc_id long, other long"
@@ -78,6 +78,7 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     Rows that share an id are one document, linked through any of its texts. Rows without an id are
     not compared, and share one result row that has no class and is kept.
     """
+    ship_library(documents.sparkSession)
     texts = documents.select(document_id(), document_text())
     columns = "doc_id long, digest binary, signature binary"
     signed = stored(texts.dropna().mapInArrow(partial(_sign, similarity), columns), "signatures")

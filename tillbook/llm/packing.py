@@ -18,7 +18,7 @@ from tillbook.llm.batches import cut_values, offsets_of, places_within
 from tillbook.llm.columns import document_id, document_text
 from tillbook.llm.tokens import Vocabulary
 from tillbook.operators.windows import SlicedWindow
-from tillbook.workspace import stored
+from tillbook.workspace import ship_library, stored
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -149,6 +149,7 @@ def _cut(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFra
                     }
                 )
 
+    ship_library(documents.sparkSession)
     return documents.select(document_id(), document_text()).mapInArrow(cut_batches, _PIECES)
 
 

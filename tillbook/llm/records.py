@@ -34,7 +34,7 @@ from tillbook.llm.columns import document_id, document_text
 from tillbook.llm.tokens import ID_TYPE, Vocabulary
 from tillbook.operators.windows import SlicedWindow
 from tillbook.sources.filesystem import Location
-from tillbook.workspace import stored
+from tillbook.workspace import ship_library, stored
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -63,6 +63,7 @@ class RecordSet:
     """A folder of record files, in a file system that all executors reach through PyArrow."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        ship_library(spark)
         self._spark = spark
         self._folder = Location(spark, folder).uri()
 

@@ -25,6 +25,8 @@ from tillbook.llm.batches import (
 _PUNCTUATION_AS_SPACE = np.arange(256, dtype=np.uint8)
 _PUNCTUATION_AS_SPACE[list(string.punctuation.encode())] = ord(" ")
 _WIDE_PUNCTUATION = "¡¿«»‘’“”„…–—"
+_TELLING_BUCKETS = 8
+_Z = 3.0
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Network:
     batch_texts: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
-    word_dropout: float = 0.2
+    word_dropout: float = 0.15
     seed: int = 0
 
 
@@ -133,11 +135,12 @@ class TextClassifier:
         common = np.flatnonzero((texts >= network.min_texts) & (buckets > 0))
         chosen = np.sort(common[np.argsort(-texts[common], kind="stable")[: network.max_buckets]])
         self._buckets = np.append(np.uint32(0), buckets[chosen])
-        in_positives = self._rows(np.concatenate([used[at] for at in np.flatnonzero(labels)]))
-        positive = np.bincount(in_positives, minlength=len(self._buckets))[1:]
         self._embeddings = np.zeros((len(self._buckets), network.dimensions), np.float32)
         self._embeddings[1:] = random.normal(0, 0.05, (len(chosen), network.dimensions))
-        self._embeddings[1:, 0] = _evidence(positive, texts[chosen], labels.mean())
+        positives = [np.unique(self._rows(used[at])) for at in np.flatnonzero(labels)]
+        self._embeddings[1:, 0] = _evidence(
+            [rows[rows > 0] - 1 for rows in positives], texts[chosen], labels.mean()
+        )
 
         widths = np.repeat(network.widths, network.filters_per_width)[:, None]
         self._reach = np.arange(self._span * network.dimensions) < widths * network.dimensions
@@ -186,9 +189,21 @@ class TextClassifier:
         return [at_filters, at_peaks.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
 
 
-def _evidence(positive: np.ndarray, texts: np.ndarray, base_rate: float) -> np.ndarray:
-    """From 0 to 2, how far the Wilson lower bound of a share of label 1 is above the base rate."""
-    z = 3.0
-    margin = z * np.sqrt(positive * (texts - positive) / texts + z * z / 4)
-    low = (positive + z * z / 2 - margin) / (texts + z * z)
-    return 2 * np.maximum(low - base_rate, 0) / (1 - base_rate)
+def _evidence(positives: list[np.ndarray], texts: np.ndarray, base_rate: float) -> np.ndarray:
+    """From 0 to 2, how far the Wilson bound of a bucket's share of label 1 is above the base rate.
+
+    ``positives`` are the buckets of each text with label 1, and ``texts`` counts all that use each.
+    A text credits only its most telling buckets. Otherwise every rare word of a text with many near
+    copies would look like evidence.
+    """
+
+    def above_base(credited: list[np.ndarray]) -> np.ndarray:
+        hits = np.bincount(np.concatenate(credited), minlength=len(texts))
+        trials = hits + misses
+        margin = _Z * np.sqrt(hits * misses / np.maximum(trials, 1) + _Z**2 / 4)
+        return ((hits + _Z**2 / 2 - margin) / (trials + _Z**2) - base_rate) / (1 - base_rate)
+
+    misses = texts - np.bincount(np.concatenate(positives), minlength=len(texts))
+    first = above_base(positives)
+    telling = [buckets[np.argsort(-first[buckets])[:_TELLING_BUCKETS]] for buckets in positives]
+    return 2 * np.maximum(above_base(telling), 0)

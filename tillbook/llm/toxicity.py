@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import document_id, document_text
 from tillbook.llm.textcnn import Network, TextClassifier
 from tillbook.operators.joins import join_stored_lookup
-from tillbook.workspace import checkpoint, unique_name
+from tillbook.workspace import checkpoint, ship_library, unique_name
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 50
@@ -50,9 +50,10 @@ class ToxicityFilter:
     ) -> "ToxicityFilter":
         """Learn from the documents whose id has a ``toxic`` of 0 or 1 in ``labels``.
 
-        Null ids and labels are ignored, and an id with both labels is toxic. Repeated rows are one
+        Null ids and labels are ignored, and an id with both labels is toxic. Equal texts are one
         example. Without toxic examples every score is 0, so nothing is rejected.
         """
+        ship_library(documents.sparkSession)
         known = labels.select(document_id(), F.col("toxic").cast("int")).dropna()
         marks = checkpoint(
             known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -129,9 +130,13 @@ def _score(classifier: Broadcast[TextClassifier]) -> Column:
 
 def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
     """The training examples. They are chosen by their sizes, so only their own texts travel."""
-    keyed = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    keyed = texts.withColumn("draw", F.xxhash64("text"))
     sized = keyed.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
-    labelled = checkpoint(join_stored_lookup(sized, marks, ["doc_id"]).distinct())
+    labelled = checkpoint(
+        join_stored_lookup(sized, marks, ["doc_id"])
+        .groupBy("draw", "n_bytes", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
     chosen = []
     for label, most in enumerate([training.max_clean, training.max_toxic]):
         fitting = (F.col("toxic") == label) & (F.col("n_bytes") <= training.max_bytes)
@@ -141,4 +146,4 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
     schema = pa.schema(dict.fromkeys(["doc_id", "draw", "toxic"], pa.int64()))
     wanted = texts.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
     examples = keyed.join(F.broadcast(wanted), ["doc_id", "draw"]).select("draw", "text", "toxic")
-    return examples.distinct().toArrow().sort_by("draw")
+    return examples.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
