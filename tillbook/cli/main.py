@@ -21,11 +21,13 @@ COMMANDS = [
 ]
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(
+    commands: Sequence[Command] = COMMANDS, program: str = "tillbook", about: str = tillbook.__doc__
+) -> ArgumentParser:
     """A parser whose result carries the chosen command as ``action``."""
-    parser = ArgumentParser(prog="tillbook", description=tillbook.__doc__)
+    parser = ArgumentParser(prog=program, description=about)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         purpose = command.action.__doc__
         subparser = choices.add_parser(command.name, help=purpose, description=purpose)
         subparser.set_defaults(action=command.action)
@@ -34,9 +36,9 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(words: Sequence[str] | None = None) -> None:
+def main(words: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
     """Run the command that the words, by default those of the process, ask for."""
-    args = build_parser().parse_args(words)
+    args = (parser or build_parser()).parse_args(words)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger = logging.getLogger(tillbook.__name__)
     logger.setLevel(logging.INFO)
