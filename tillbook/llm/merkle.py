@@ -30,6 +30,20 @@ def fingerprint(documents: DataFrame) -> DataFrame:
     return with_tree.withColumn("fingerprint", F.col("tree.root"))
 
 
+def edits(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For two results of ``fingerprint``: each id whose text changed, with what ``compare`` says.
+
+    Ids that are null or in only one of them are left out. Of several texts with one id, that with
+    the greatest fingerprint stands for it.
+    """
+    before, after = (
+        trees.groupBy("doc_id").agg(F.max_by("tree", "fingerprint").alias(name))
+        for name, trees in {"old": old, "new": new}.items()
+    )
+    changed = before.join(after, "doc_id").where("old.root != new.root")
+    return changed.select("doc_id", F.inline(F.array(compare(F.col("old"), F.col("new")))))
+
+
 def merkle_tree(text: Column) -> Column:
     """The tree of a text."""
 
@@ -69,7 +83,7 @@ def compare(old: Column, new: Column) -> Column:
             unchanged = before["root"] == after["root"]
             return F.when(unchanged, F.array()).otherwise(F.flatten(differing["paragraphs"]))
 
-        def edits(leaves: Column) -> Column:
+        def unmatched(leaves: Column) -> Column:
             return F.array(_unmatched(leaves[0], leaves[1]), _unmatched(leaves[1], leaves[0]))
 
         def summary(edited: Column) -> Column:
@@ -80,7 +94,7 @@ def compare(old: Column, new: Column) -> Column:
                 edited[1]["number"].alias("added"),
             )
 
-        return let(let(F.array(opened(before, after), opened(after, before)), edits), summary)
+        return let(let(F.array(opened(before, after), opened(after, before)), unmatched), summary)
 
     return let(F.array(old, new), differences)
 

@@ -35,7 +35,8 @@ class Network:
 
     Words hash to 32 bits, so that rare ones seldom share a vector with a telling one. Only buckets
     that ``min_texts`` training texts use get a vector, and of these the ``max_buckets`` most used;
-    all others are zero. That bounds the model's size.
+    all others are zero. That bounds the model's size. In training, ``word_dropout`` of the words
+    are known by their stem alone, as unseen forms of a word will be later.
     """
 
     dimensions: int = 16
@@ -48,7 +49,7 @@ class Network:
     batch_texts: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
-    word_dropout: float = 0.15
+    word_dropout: float = 0.3
     seed: int = 0
 
 
@@ -162,7 +163,7 @@ class TextClassifier:
         for step in range(1, network.steps + 1):
             batch = np.concatenate([random.choice(kind, network.batch_texts // 2) for kind in kinds])
             rows = np.concatenate([examples[at] for at in batch])
-            rows[random.random(rows.shape) < network.word_dropout] = 0
+            rows[random.random(len(rows)) < network.word_dropout, 0] = 0
             offsets = offsets_of(np.array([len(examples[at]) for at in batch]))
             gradients = self._backward(*self._padded(rows, offsets), labels[batch])
             rate = network.learning_rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
