@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     if "n_chars" in docs.columns:
         recounted = F.when(F.col("text") != F.col("row.text"), F.length("text"))
         row = row.withField("n_chars", F.coalesce(recounted, "row.n_chars"))
-    return masked.select(F.inline(F.array(row)))
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
