@@ -49,7 +49,7 @@ class Network:
     batch_texts: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
-    word_dropout: float = 0.3
+    word_dropout: float = 0.1
     seed: int = 0
 
 
