@@ -14,6 +14,12 @@ from tillbook.sources.dataset import Dataset
 from tillbook.sources.relational import Database, scratch_database
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -33,13 +39,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Dataset:
     """A chain of some eighty stores, large enough to score estimates and forecasts."""
-    return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Dataset(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def small_sample(spark: SparkSession) -> Dataset:
     """A chain of a few stores."""
-    return Dataset(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    return Dataset(spark, sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.rows import (
@@ -20,6 +21,7 @@ from tillbook.plans.ingest import clean_sales_folder, publish_features
 from tillbook.plans.monitoring import quarantine_sales
 from tillbook.quality.files import sales_file_audit
 from tillbook.schemas import SALES
+from tillbook.sources.hidden import FileTree, HiddenFilesError
 from tillbook.sources.landing import Landing
 from tillbook.sources.textfiles import EmptySourceError, read_files, read_lines
 
@@ -46,7 +48,7 @@ def test_a_file_that_many_tasks_read_is_numbered_through(spark, landing):
     numbers = range(1, 3001)
     land(landing / "long.csv", *map(str, numbers))
     with spark_settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_lines(spark, str(landing))
+        lines = read_lines(spark, FileTree(spark, str(landing)))
     assert_rows(lines.select("line_no", "line"), [(number, str(number)) for number in numbers])
 
 
@@ -143,3 +145,63 @@ def test_the_audit_of_a_folder_lists_every_file(spark, backfill):
         ("note.txt", "not_csv", 1, 0, None),
     ]
     assert_rows(sales_file_audit(read_files(spark, backfill)), expected)
+
+
+@pytest.fixture
+def hidden(tmp_path):
+    """A folder with four deliveries, three of them hidden, among markers and an unfinished upload."""
+    folder = tmp_path / "week 7"
+    for store, name in enumerate(["a.csv", "_b.csv", "_retry/c.csv", "north/far/.d.csv"], 1):
+        land(folder / name, SALES_HEADER, f"{store},1,05/01/2024,5,", at_hour=store)
+    for name in ["_temporary/0/e.csv", "_retry/_temporary/e.csv", "_SUCCESS", "north/.upload"]:
+        land(folder / name, SALES_HEADER, "9,1,05/01/2024,5,")
+    return str(folder)
+
+
+def test_hidden_deliveries_count_under_their_own_names_and_times(spark, hidden, tmp_path):
+    expected = [sale(store, 1, friday(0), 5) for store in (1, 2, 3, 4)]
+    assert_rows(clean_sales_folder(spark, hidden, f"{tmp_path}/processed"), expected)
+    merged = merge_sales_by_header(spark, hidden, f"{tmp_path}/merged", f"{tmp_path}/skipped")
+    assert_rows(merged, expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/skipped"), [("north/.upload", "not_csv", None, None)])
+    origins = Landing(hidden).read(spark, SALES).where("store > 2").select("file_name", "arrived_at")
+    assert_rows(origins, [("_retry/c.csv", hour(3)), ("north/far/.d.csv", hour(4))])
+
+
+def test_a_stream_refuses_deliveries_that_it_cannot_see(spark, hidden):
+    with pytest.raises(HiddenFilesError, match="_retry/c.csv"):
+        Landing(hidden).stream(spark, SALES)
+
+
+@pytest.mark.parametrize("options", [{}, {"multiLine": "true"}])
+def test_a_ragged_line_is_quarantined_whole_and_gives_no_amount(spark, landing, tmp_path, options):
+    ragged = ["1,1,05/01/2024,1,234.50,True", "1,1,05/01/2024,12"]
+    land(landing / "a.csv", SALES_HEADER, *ragged, "1,1,05/01/2024,5,")
+    source, faulty = Landing(str(landing), options=options), f"{tmp_path}/faulty"
+    cleaned = clean_sales_folder(spark, source, f"{tmp_path}/processed", quarantine_folder=faulty)
+    assert_rows(cleaned, [sale(1, 1, friday(0), 5), sale(None, None, None, None)])
+    kept = spark.read.parquet(faulty).collect()
+    assert_rows([(row.line_no, row.store.strip()) for row in kept], enumerate(ragged, 2))
+    assert_rows(source.read(spark, SALES).select("weekly_sales").dropna(), [("5",)])
+
+
+def test_declared_columns_are_carried_through(spark, landing, database, tmp_path):
+    extra = StructType.fromDDL("remark string, till int")
+    lines = ['1,1,05/01/2024,5,," a, ""b"" ",7', '1,1,05/01/2024,5,,"",x']
+    land(landing / "sales" / "a.csv", f"{SALES_HEADER},Remark,Till", *lines)
+    cleaned = clean_sales_folder(spark, f"{landing}/sales", f"{tmp_path}/processed", extra=extra)
+    assert_rows(cleaned.select(extra.names), [(' a, "b" ', 7), (None, None)])
+
+    line = feature_line(1, "05/01/2024")
+    land(landing / "features" / "a.csv", f"{FEATURES_HEADER},Remark,Till", f"{line},NA,3")
+    published = publish_features(spark, f"{landing}/features", database, extra=extra)
+    assert_rows(published.select("store", *extra.names), [(1, "NA", 3)])
+
+
+def test_header_only_files_do_not_empty_the_features_table(spark, landing, database):
+    land(landing / "a.csv", FEATURES_HEADER, feature_line(1, "05/01/2024"))
+    table = publish_features(spark, str(landing), database)
+    land(landing / "a.csv", FEATURES_HEADER)
+    with pytest.raises(EmptySourceError):
+        publish_features(spark, str(landing), database)
+    assert table.count() == 1

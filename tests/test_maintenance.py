@@ -71,15 +71,17 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert spark.read.parquet(table.path).count() == len(STORED)
 
 
-def test_a_swap_that_was_cut_short_is_finished_once_before_the_next_change(table, monkeypatch):
-    def die_halfway(self, rows):
+def test_a_swap_that_was_cut_short_is_read_whole_and_then_finished_once(table, monkeypatch):
+    def die_halfway(self, *_, **options):
         for file in data_files(f"{self.path}/year_month=202401"):
             file.unlink()
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PeriodTable, "overwrite_periods", die_halfway)
+        patch.setattr(PeriodTable, "_write", die_halfway)
         table.rewrite([202401], lambda rows: rows.distinct())
+    assert_holds(table, *STORED[:3])
+    assert_rows(table.read([202312]), [sale(*row) for row in STORED[:2]])
     maintenance.append_new_sales(table, lines_of("1,1,05/01/2024,6,", "1,1,05/01/2024,7,"))
     table.rewrite([202312], lambda rows: rows)
     assert_holds(table, *STORED[:3], (1, 1, JANUARY, 7))
@@ -120,6 +122,16 @@ def test_compaction_merges_only_the_fragmented_periods(table):
     assert_holds(table, *STORED, (1, 1, JANUARY, 7))
 
 
+def test_compaction_keeps_to_each_periods_allowance(table):
+    appended = [(store, 1, day, 1) for store in range(4) for day in (JANUARY, None)]
+    for at in range(0, len(appended), 2):
+        maintenance.append_missing(table, sales_of(*appended[at : at + 2]))
+    before = table.usage()
+    assert set(maintenance.compact(table, before[202401].size // 2 + 1)) == {202401, None}
+    assert all(files <= 2 for files, _ in table.usage().values())
+    assert_holds(table, *STORED, *appended)
+
+
 def test_monthly_totals_follow_a_delivery_once(spark, table, tmp_path):
     totals = maintenance.dept_month_table(spark, f"{tmp_path}/totals")
     lines = lines_of("1,1,05/01/2024,7,", "1,2,02/02/2024,9,")

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions import parsing
 from tillbook.functions.measures import finite
-from tillbook.schemas import FEATURES, MEASURES, SALES, SALES_KEY, STORE_WEEK, STORES
+from tillbook.schemas import FEATURES, MEASURES, NO_COLUMNS, SALES, SALES_KEY, STORE_WEEK, STORES
 
 # A sales figure cannot be used without these.
 REQUIRED_SALES_COLUMNS = [*SALES_KEY, "weekly_sales"]
@@ -49,6 +50,13 @@ def parse_processed_sales(lines: DataFrame) -> DataFrame:
     return lines.withColumns(sales_values() | processed)
 
 
+def cast_columns(lines: DataFrame, columns: StructType) -> DataFrame:
+    """Give text columns their declared types by Spark's rules; empty or unfit text becomes null."""
+    return lines.withColumns(
+        {column.name: F.nullif(column.name, F.lit("")).try_cast(column.dataType) for column in columns}
+    )
+
+
 def without_drafts(lines: DataFrame) -> DataFrame:
     """Only the lines of files named ``*.csv``; senders leave drafts under other endings."""
     return lines.where(F.col("file_name").endswith(".csv"))
@@ -82,14 +90,15 @@ def finite_measures(features: DataFrame) -> DataFrame:
     return features.withColumns({name: finite(name) for name in MEASURES})
 
 
-def distinct_sales(lines: DataFrame) -> DataFrame:
+def distinct_sales(lines: DataFrame, extra: StructType = NO_COLUMNS) -> DataFrame:
     """Each different sales row once. Typing comes first, so ``10.5`` repeats ``10.50``."""
-    return parse_sales(lines).select(SALES.names).distinct()
+    return cast_columns(parse_sales(lines), extra).select(*SALES.names, *extra.names).distinct()
 
 
-def distinct_features(lines: DataFrame) -> DataFrame:
+def distinct_features(lines: DataFrame, extra: StructType = NO_COLUMNS) -> DataFrame:
     """Each different feature row once."""
-    return parse_features(lines).select(FEATURES.names).distinct()
+    typed = cast_columns(parse_features(lines), extra)
+    return typed.select(*FEATURES.names, *extra.names).distinct()
 
 
 def arrival_order() -> Column:

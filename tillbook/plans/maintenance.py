@@ -3,6 +3,7 @@
 Each reads and writes only the periods that the delivery touches.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tillbook.functions.measures import exact_sum
-from tillbook.operators.cleaning import distinct_sales, latest_features, latest_sales, parse_sales
+from tillbook.operators.cleaning import (
+    distinct_sales,
+    latest_features,
+    latest_lines,
+    latest_sales,
+    parse_sales,
+)
 from tillbook.operators.joins import missing_rows, replace_keys
 from tillbook.operators.weekly import known
 from tillbook.quality.deliveries import faulty_sales_lines
@@ -41,28 +48,54 @@ def append_new_sales(table: PeriodTable, lines: DataFrame) -> DataFrame:
     return table.extend(periods, lambda stored: checkpoint(missing_rows(delivered, stored)))
 
 
-def compact(table: PeriodTable, file_bytes: int = 8 * 2**20) -> Periods:
-    """Rewrite the periods that frequent appends have left in small files, and return them."""
-    periods = table.fragmented_periods(file_bytes)
-    table.rewrite(periods, lambda rows: rows)
-    return periods
+def compact(table: PeriodTable, file_bytes: int = 128 * 2**20) -> Periods:
+    """Merge the small files that frequent appends leave, and return the periods rewritten.
+
+    A period may have as many files as it takes to hold its bytes at ``file_bytes`` each. One with
+    more ends with at most that many; the files of all others are not touched.
+    """
+    table.finish_interrupted_rewrites()
+    allowances = {
+        period: allowance
+        for period, (files, size) in table.usage().items()
+        if files > (allowance := max(math.ceil(size / file_bytes), 1))
+    }
+    table.rewrite(list(allowances), lambda rows: rows, allowances)
+    return list(allowances)
 
 
 def upsert(table: PeriodTable, changes: DataFrame, key: Sequence[str]) -> Periods:
-    """Let each change replace all rows of its key or be inserted; return the periods rewritten."""
-    changes = checkpoint(changes.select(table.schema.names))
+    """Let each change replace all rows of its key or be inserted; return the periods rewritten.
+
+    Columns of the table that the changes lack are null in them.
+    """
+    changes = checkpoint(changes.to(table.schema))
     periods = table.periods_of(changes)
     table.rewrite(periods, lambda rows: replace_keys(rows, changes, key))
     return periods
 
 
-def upsert_sales(table: PeriodTable, lines: DataFrame, set_aside_folder: str) -> None:
+def keep_latest(table: PeriodTable, lines: DataFrame, key: Sequence[str]) -> None:
+    """``upsert`` for a table that keeps its rows' origin: an older line read later does not win."""
+    lines = checkpoint(lines.to(table.schema))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        rivals = stored.join(lines, list(key), "left_semi").unionByName(lines)
+        return stored.join(lines, list(key), "left_anti").unionByName(latest_lines(rivals, key))
+
+    table.rewrite(table.periods_of(lines), merged)
+
+
+def upsert_sales(table: PeriodTable, lines: DataFrame, set_aside_folder: str) -> Periods:
     """Merge new and corrected figures into the sales table; each key's latest line wins.
 
     Lines without a readable store, department, date or amount are kept in ``set_aside_folder``.
+
+    Returns:
+        The periods that were rewritten.
     """
     save(faulty_sales_lines(lines), set_aside_folder)
-    upsert(table, latest_sales(lines), SALES_KEY)
+    return upsert(table, latest_sales(lines), SALES_KEY)
 
 
 def upsert_features(table: PeriodTable, lines: DataFrame) -> None:
@@ -96,7 +129,7 @@ def repair_double_loads(sales: DataFrame, target: str) -> DataFrame:
 
 def dept_month_table(spark: SparkSession, path: str) -> PeriodTable:
     """The stored table of monthly department totals at a path."""
-    return PeriodTable(spark, path, DEPT_MONTH_TOTALS, date="make_date(year, month, 1)")
+    return PeriodTable(spark, path, DEPT_MONTH_TOTALS, by="make_date(year, month, 1)")
 
 
 def dept_month_totals(sales: DataFrame) -> DataFrame:

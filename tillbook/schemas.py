@@ -41,6 +41,15 @@ def with_origin(schema: StructType) -> StructType:
     return StructType(ORIGIN.fields + schema.fields)
 
 
+def extended(schema: StructType, extra: StructType) -> StructType:
+    """The schema followed by further columns that a caller declares."""
+    names = [name.lower() for name in [*ORIGIN.names, *schema.names, *extra.names]]
+    if len(set(names)) < len(names):
+        raise ValueError(f"the further columns {extra.names} repeat a name that is in use")
+    return StructType(schema.fields + extra.fields)
+
+
+NO_COLUMNS = schema_of()
 SALES = schema_of(
     store=LongType(), dept=LongType(), date=DateType(), weekly_sales=MONEY, isholiday=IntegerType()
 )

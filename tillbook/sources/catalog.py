@@ -1,7 +1,15 @@
 """Tables in the session's catalog."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillbook.sources.filesystem import Location
+from tillbook.sources.parquet import MONTH, PeriodTable
 from tillbook.workspace import shared_folder, unique_name
 
 SALES_TABLE = "sales_data"
@@ -9,6 +17,7 @@ FEATURES_TABLE = "features_data"
 STORES_TABLE = "store_data"
 CLEAN_STORES_TABLE = "stores_clean"
 ENRICHED_SALES_TABLE = "sales_enriched"
+HISTORY_TABLE = "sales_history"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -36,3 +45,59 @@ def publish(rows: DataFrame, database: str, table: str, replace: bool = True) ->
     mode = "overwrite" if replace else "errorifexists"
     rows.write.format("parquet").mode(mode).saveAsTable(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
+
+
+def publish_by_month(rows: DataFrame, database: str, table: str) -> None:
+    """Replace a table by dated rows, partitioned by month so that ``updating`` can change it."""
+    create_database(rows.sparkSession, database)
+    monthly = rows.withColumn(MONTH.name, MONTH.of(F.col("date"))).hint("rebalance", MONTH.name)
+    writer = monthly.write.format("parquet").mode("overwrite").partitionBy(MONTH.name)
+    writer.saveAsTable(f"{database}.{table}")
+
+
+@contextmanager
+def updating(spark: SparkSession, database: str, table: str) -> Iterator[PeriodTable]:
+    """The files of a table kept by month. Afterwards the catalog learns of new and changed months."""
+    name = f"{database}.{table}"
+    yield PeriodTable(spark, _location(spark, name), spark.table(name).drop(MONTH.name).schema)
+    _refresh(spark, name)
+
+
+def register(stored: PeriodTable, database: str, table: str) -> DataFrame:
+    """Make a catalog table show the current rows of a partitioned folder, without copying them.
+
+    A table of that name with other files is replaced.
+    """
+    spark, name = stored.spark, f"{database}.{table}"
+    uri = Location(spark, stored.path).uri()
+    create_database(spark, database)
+    stored.finish_interrupted_rewrites()
+    if not spark.catalog.tableExists(name) or Location(spark, _location(spark, name)).uri() != uri:
+        columns = StructType([*stored.schema, StructField(stored.period.name, IntegerType())])
+        layout = f"({columns.toDDL()}) USING parquet PARTITIONED BY ({stored.period.name})"
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+        spark.sql(f"CREATE TABLE IDENTIFIER(?) {layout} LOCATION ?", [name, uri])
+    _refresh(spark, name)
+    return spark.table(name)
+
+
+def add_columns(spark: SparkSession, database: str, table: str, columns: StructType) -> None:
+    """Give the table those of the columns that it lacks. No file is rewritten: old rows read null."""
+    name = f"{database}.{table}"
+    present = {column.name.lower(): column.dataType for column in spark.table(name).schema}
+    for column in columns:
+        kind = present.get(column.name.lower())
+        if kind is None:
+            spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN {StructType([column]).toDDL()}", [name])
+        elif kind != column.dataType:
+            raise ValueError(f"{name} already has {column.name} as {kind.simpleString()}")
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    [[description]] = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [name]).collect()
+    return json.loads(description)["location"]
+
+
+def _refresh(spark: SparkSession, name: str) -> None:
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)

@@ -1,7 +1,10 @@
 """Small operations on a path in any file system that Spark can write to."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +12,7 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +28,20 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._system.isDirectory(self._path)
+
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to the folder, that fit a glob pattern."""
+        depth = pattern.count("/") + 1
+        for entry in self._glob(pattern):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path fits. The listing is not copied into Python to tell."""
+        return len(self._glob(pattern)) > 0
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -43,6 +61,20 @@ class Location:
         with closing(self._system.create(self._path)) as file:
             file.write(content)
 
+    def copy_to(self, path: str) -> None:
+        """Copy the file, with its modification time, to a path that is not taken."""
+        target, settings = Location(self._spark, path), self._system.getConf()
+        self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._system, self._path, target._system, target._path, False, False, settings
+        )
+        modified = self._system.getFileStatus(self._path).getModificationTime()
+        target._system.setTimes(target._path, modified, -1)
+
     def remove(self) -> None:
         """Remove the file or folder. Only for those that the caller itself has just made."""
         self._system.delete(self._path, True)
+
+    def _glob(self, pattern: str) -> JavaArray | list:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri())
+        wanted = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+        return self._system.globStatus(wanted) if self.is_folder() else []

@@ -3,34 +3,38 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillbook.functions.parsing import ISO_DATE
-from tillbook.schemas import SALES, as_text, with_origin
+from tillbook.schemas import ORIGIN, SALES, as_text, with_origin
+from tillbook.sources.hidden import FileTree, HiddenFilesError, hidden_files, path_within
 from tillbook.sources.textfiles import (
     EmptySourceError,
     arrival_time,
     block_columns,
     has_files,
     number_lines,
-    path_within,
 )
 
 # Headed CSV in which a quote inside a quoted field is written twice.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+_RAGGED = "_ragged_line"
+
 
 @dataclass(frozen=True)
 class Landing:
     """A folder in which CSV files land, at any depth.
 
     Lines come back as text, with ``file_name`` and ``arrived_at``. A file whose header does not
-    name the expected columns in order fails the read instead of being matched by position. A line
-    with too few or too many fields is padded or cut, unless the option ``mode`` says otherwise.
+    name the expected columns in order fails the read instead of being matched by position. In a line
+    with too few or too many fields no value can be trusted. Its whole text stands in the first
+    column and the others are null, so it fails every check and is quarantined as it was sent. The
+    option ``mode=FAILFAST`` makes such a line an error instead.
 
     Attributes:
         folder: The folder's path or URI.
@@ -49,16 +53,25 @@ class Landing:
         """Accept a plain path wherever a landing folder is expected."""
         return source if isinstance(source, cls) else cls(source)
 
-    def read(self, spark: SparkSession, table: StructType, pattern: str = "*") -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: StructType, pattern: str = "*", may_be_empty: bool = False
+    ) -> DataFrame:
         """The lines of the matching files, which hold the given table's columns."""
-        lines = self._scan(spark, spark.read, table, pattern)
-        if not has_files(lines):
+        tree = FileTree(spark, self.folder)
+        lines = self._lines(self._reader(spark.read, table, pattern).csv(tree.roots), tree.path())
+        if not (may_be_empty or has_files(lines)):
             raise EmptySourceError(f"no files matching {pattern} in {self.folder}")
         return lines
 
     def stream(self, spark: SparkSession, table: StructType, pattern: str = "*") -> DataFrame:
-        """The same lines as a stream that picks up each new file once, however old it looks."""
-        return self._scan(spark, spark.readStream.option("maxFileAge", "36500d"), table, pattern)
+        """The same lines as a stream that picks up each new file once, however old it looks.
+
+        A stream cannot see hidden ``*.csv`` files, so it refuses to start while there are any.
+        """
+        if hidden := [path for path in hidden_files(spark, self.folder) if path.endswith(".csv")]:
+            raise HiddenFilesError(f"give these files in {self.folder} visible names: {hidden[:10]}")
+        reader = self._reader(spark.readStream.option("maxFileAge", "36500d"), table, pattern)
+        return self._lines(reader.csv(self.folder), path_within(spark, self.folder))
 
     def numbered(self, lines: DataFrame) -> DataFrame:
         """Give the lines just read, or a batch of the stream, their ``line_no``.
@@ -69,21 +82,27 @@ class Landing:
             return lines
         return number_lines(lines).withColumn("line_no", (F.col("line_no") + 1).cast("int"))
 
-    def _scan(
-        self,
-        spark: SparkSession,
-        reader: DataFrameReader | DataStreamReader,
-        table: StructType,
-        pattern: str,
-    ) -> DataFrame:
-        reader = reader.options(
-            **CSV_DIALECT, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=pattern
-        ).options(**self.options)
+    def _reader[Reader: (DataFrameReader, DataStreamReader)](
+        self, reader: Reader, table: StructType, pattern: str
+    ) -> Reader:
+        columns = with_origin(as_text(table)) if self.bundled else as_text(table)
+        return (
+            reader.options(**CSV_DIALECT, recursiveFileLookup=True, pathGlobFilter=pattern)
+            # The parser counts a line's fields only if it is asked for all of them.
+            .options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_RAGGED)
+            .options(**self.options)
+            .schema(columns.add(_RAGGED, StringType()))
+        )
+
+    def _lines(self, scan: DataFrame, path: Column) -> DataFrame:
+        first, *others = scan.drop(*ORIGIN.names, _RAGGED).columns
+        values = [
+            F.coalesce(_RAGGED, first).alias(first),
+            *[F.when(F.isnull(_RAGGED), F.col(name)).alias(name) for name in others],
+        ]
         if self.bundled:
-            return reader.schema(with_origin(as_text(table))).csv(self.folder)
-        scan = reader.schema(as_text(table)).csv(self.folder)
-        file_name = path_within(spark, self.folder).alias("file_name")
-        return scan.select(file_name, arrival_time(), *table.names, *block_columns())
+            return scan.select(*ORIGIN.names, *values)
+        return scan.select(path.alias("file_name"), arrival_time(), *values, *block_columns())
 
 
 def write_processed_sales(sales: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -92,10 +111,13 @@ def write_processed_sales(sales: DataFrame, folder: str, single_file: bool = Fal
     A single file is written by a single task, so ask for it only when the output is small.
     """
     rows = sales.repartition(1) if single_file else sales
-    rows.write.mode("overwrite").options(**CSV_DIALECT, dateFormat=ISO_DATE).csv(folder)
+    writer = rows.write.mode("overwrite").options(**CSV_DIALECT, dateFormat=ISO_DATE)
+    writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_processed_sales(spark: SparkSession, folder: str) -> DataFrame:
+def read_processed_sales(spark: SparkSession, folder: str, table: StructType = SALES) -> DataFrame:
     """The typed rows of a folder that ``write_processed_sales`` wrote."""
     options = {**CSV_DIALECT, "dateFormat": ISO_DATE, "mode": "FAILFAST"}
-    return spark.read.schema(SALES).options(**options).csv(folder)
+    # Only declared text columns can hold line breaks, which keep a file from being split.
+    has_text = any(column.dataType == StringType() for column in table)
+    return spark.read.schema(table).options(**options, multiLine=has_text).csv(folder)

@@ -1,8 +1,11 @@
 """Plain Parquet folders: whole results, and tables that are updated a period at a time."""
 
+import json
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +43,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Period:
-    """A partition column and how it follows from a date."""
+    """A partition column and how it follows from a date, or from another key of few ranges."""
 
     name: str
     of: Callable[[Column], Column]
@@ -53,6 +56,13 @@ WEEK = Period(
 )
 
 
+class Usage(NamedTuple):
+    """What a period takes up on disk."""
+
+    files: int
+    size: int
+
+
 @dataclass(frozen=True)
 class PeriodTable:
     """A Parquet folder partitioned by period, so that an update reads and writes few partitions.
@@ -62,16 +72,14 @@ class PeriodTable:
     Attributes:
         schema: The table's columns, without the partition column.
         period: ``YEAR``, ``MONTH`` or ``WEEK``. The shorter it is, the less a correction rewrites.
-        date: The SQL expression that dates a row. Undated rows form the null period.
-        subpartitions: Columns of the table by which each period is divided further.
+        by: The SQL expression from which a row's period follows. Nulls form a period too.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     period: Period = MONTH
-    date: str = "date"
-    subpartitions: Sequence[str] = ()
+    by: str = "date"
 
     def periods_of(self, rows: DataFrame) -> Periods:
         """The periods in which the rows fall; the calendar bounds their number."""
@@ -79,80 +87,105 @@ class PeriodTable:
 
     def periods(self) -> Periods:
         """The periods that the table holds."""
-        return list(self._folders())
+        return list({*self._folders()}.union(*self._interrupted_rewrites().values()))
 
-    def fragmented_periods(self, file_bytes: int) -> Periods:
-        """The periods that are stored in several files averaging less than this size."""
-        usage = {period: self._location(name).usage() for period, name in self._folders().items()}
-        return [
-            period for period, (files, size) in usage.items() if files > max(1, size / file_bytes)
-        ]
+    def usage(self) -> dict[int | None, Usage]:
+        """Each period's number of data files and their size in bytes."""
+        folders = self._folders().items()
+        return {period: Usage(*self._location(name).usage()) for period, name in folders}
 
     def read(self, periods: Periods | None = None) -> DataFrame:
-        """The rows of some periods, or of all. Other periods' folders are not even listed."""
-        paths = [
-            f"{self.path}/{name}"
-            for period, name in self._folders().items()
-            if periods is None or period in periods
-        ]
-        if not paths:
-            return no_rows(self.spark, self.schema)
+        """The rows of some periods, or of all. Other periods' folders are not even listed.
+
+        Periods whose swap was cut short are read from their finished copy, so none is missing.
+        """
+        wanted = set(self.periods() if periods is None else periods)
+        copies = []
+        for pending, rewritten in self._interrupted_rewrites().items():
+            served = F.lit(list(wanted & rewritten)).cast("array<int>")
+            is_served = F.exists(served, lambda period: period.eqNullSafe(self._period()))
+            copies.append(self._read_copy(pending).where(is_served))
+            wanted -= rewritten
+        paths = [f"{self.path}/{name}" for key, name in self._folders().items() if key in wanted]
         stored = StructType([*self.schema, StructField(self.period.name, IntegerType())])
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        in_place = reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return reduce(DataFrame.union, copies, in_place.select(self.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table. A folder with other data is refused."""
         self._folders()
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._gathered(rows), "overwrite", partitionOverwriteMode="static")
 
     def overwrite_periods(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall; the others' files are not touched.
 
         For rows that can be computed again. Use ``rewrite`` for rows derived from this table.
         """
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self.finish_interrupted_rewrites()
+        self._write(self._gathered(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def extend(self, periods: Periods, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append ``additions(rows of some periods)`` in new files, and return what was appended."""
-        self._finish_interrupted_rewrites()
+        self.finish_interrupted_rewrites()
         added = additions(self.read(periods))
-        self._write(added, "append", **{_ATTEMPT_SETTING: str(secrets.randbits(31))})
+        attempt = {_ATTEMPT_SETTING: str(secrets.randbits(31))}
+        self._write(self._gathered(added), "append", **attempt)
         return added
 
-    def rewrite(self, periods: Periods, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        periods: Periods,
+        change: Callable[[DataFrame], DataFrame],
+        max_files: Mapping[int | None, int] | None = None,
+    ) -> None:
         """Replace the rows of some periods by ``change(rows)``, which must not empty a period.
 
         The new rows are written aside in full before anything is replaced, so a failed change
-        leaves the table as it was. If the application dies while Spark swaps the partitions, the
-        next ``rewrite`` or ``extend`` first finishes the swap from that copy.
+        leaves the table as it was. If the application dies while Spark swaps the partitions,
+        ``read`` serves them from that copy and the next write first finishes the swap.
+        ``max_files`` limits the files of each of the periods.
         """
-        self._finish_interrupted_rewrites()
+        self.finish_interrupted_rewrites()
         if not periods:
             return
         pending = f"_pending/{unique_name('rewrite')}"
         change(self.read(periods)).to(self.schema).write.parquet(f"{self.path}/{pending}")
+        for period in periods:
+            value = _NULL_PARTITION if period is None else period
+            self._location(pending, "_periods", f"{self.period.name}={value}").touch()
         self._location(pending, "_READY").touch()
-        self._swap_in(pending)
+        self._swap_in(pending, max_files)
         # The mark goes first, so that a half-removed copy is never taken for a ready one.
         self._location(pending, "_READY").remove()
         self._location(pending).remove()
 
-    def _finish_interrupted_rewrites(self) -> None:
-        for name in self._location("_pending").names():
-            marks = self._location("_pending", name).names()
-            if "_READY" in marks and "_DONE" not in marks:
-                self._swap_in(f"_pending/{name}")
-
-    def _swap_in(self, pending: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending}")
-        self.overwrite_periods(rows)
+    def finish_interrupted_rewrites(self) -> None:
+        """Complete the swaps that were cut short, so that any Parquet reader finds all rows."""
+        for pending in self._interrupted_rewrites():
+            self._swap_in(pending)
+
+    def _interrupted_rewrites(self) -> dict[str, set[int | None]]:
+        """The copies that are complete but not yet swapped in, each with its periods."""
+        copies = [f"_pending/{name}" for name in self._location("_pending").names()]
+        return {
+            copy: set(self._folders(copy, "_periods"))
+            for copy in copies
+            if self._location(copy, "_READY").exists() and not self._location(copy, "_DONE").exists()
+        }
+
+    def _read_copy(self, pending: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pending}")
+
+    def _swap_in(self, pending: str, max_files: Mapping[int | None, int] | None = None) -> None:
+        rows = self._gathered(self._read_copy(pending), max_files)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         self._location(pending, "_DONE").touch()
 
-    def _folders(self) -> dict[int | None, str]:
+    def _folders(self, *parts: str) -> dict[int | None, str]:
         """Each stored period's folder. Data laid out in another way is an error, not no data."""
         folders = {}
-        for name in self._location().names():
+        for name in self._location(*parts).names():
             column, _, value = name.partition("=")
             if column == self.period.name:
                 folders[None if value == _NULL_PARTITION else int(value)] = name
@@ -160,20 +193,25 @@ class PeriodTable:
                 raise ValueError(f"{self.path} is not partitioned by {self.period.name}: {name}")
         return folders
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gathers a small period into one file and splits a large one among tasks.
-        (
-            rows.to(self.schema)
-            .select("*", self._period())
-            .hint("rebalance", self.period.name)
-            .write.mode(mode)
-            .options(**options)
-            .partitionBy(self.period.name, *self.subpartitions)
-            .parquet(self.path)
-        )
+    def _gathered(
+        self, rows: DataFrame, max_files: Mapping[int | None, int] | None = None
+    ) -> DataFrame:
+        """The rows with their period, dealt to the tasks that will each write a file of it."""
+        dated, period = rows.to(self.schema).select("*", self._period()), F.col(self.period.name)
+        if not max_files:
+            # Rebalancing gathers a small period into one file and splits a large one among tasks.
+            return dated.hint("rebalance", self.period.name)
+        limits = F.from_json(F.lit(json.dumps(max_files)), "map<string, int>")
+        files = limits[F.coalesce(period.cast("string"), F.lit("null"))]
+        share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), files)
+        return dated.repartition(2 * sum(max_files.values()), period, share)
+
+    def _write(self, gathered: DataFrame, mode: str, **options: str) -> None:
+        writer = gathered.write.mode(mode).options(**options)
+        writer.partitionBy(self.period.name).parquet(self.path)
 
     def _period(self) -> Column:
-        return self.period.of(F.expr(self.date)).alias(self.period.name)
+        return self.period.of(F.expr(self.by)).alias(self.period.name)
 
     def _location(self, *parts: str) -> Location:
         return Location(self.spark, "/".join([self.path, *parts]))

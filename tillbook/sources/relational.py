@@ -62,6 +62,10 @@ class Database:
         rows = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=properties)
         return rows.toDF(*columns).coalesce(self.connections)
 
+    def count(self, table: str) -> int:
+        """The number of the table's rows, counted inside the database."""
+        return self._query(f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+
     def create_table(self, table: str, schema: StructType) -> None:
         """Create the table unless it exists. An existing one keeps its types and indexes."""
         no_rows(self.spark, schema).write.jdbc(self._url, table, "ignore", dict(self.options))
@@ -107,7 +111,7 @@ class Database:
         for _ in range(_STAGING_ATTEMPTS):
             rows.write.jdbc(self._url, staging, "append", properties)
             # A repeated task can only add rows, so the right count means the right rows.
-            if self._query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0] == expected:
+            if self.count(staging) == expected:
                 return
             self.transaction(f"DELETE FROM {staging}")
         raise StagingError(f"{staging} did not hold the {expected} rows sent to it")

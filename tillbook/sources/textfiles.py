@@ -1,10 +1,4 @@
-"""Folders of text files, as numbered lines or as whole files, with paths relative to the folder.
-
-As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are hidden. That
-keeps markers and the unfinished output of other jobs out.
-"""
-
-import re
+"""Folders of text files, as numbered lines or as whole files, with paths relative to the folder."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
 from tillbook.operators.joins import join_stored_lookup
-from tillbook.sources.filesystem import Location
+from tillbook.sources.hidden import FileTree
 from tillbook.workspace import checkpoint
 
 CSV_FILES = "*.csv"
@@ -37,15 +31,6 @@ def block_columns() -> list[Column]:
     ]
 
 
-def path_within(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """A column of file URIs as paths relative to the folder, or in full if they lie elsewhere."""
-    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    # Form decoding would read a plus sign as a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, rf"\A{re.escape(root)}", "")
-
-
 def arrival_time() -> Column:
     """For a file scan: the file's modification time in UTC, whatever the session's time zone."""
     since_epoch = F.unix_micros("_metadata.file_modification_time")
@@ -70,41 +55,46 @@ def number_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, tree: FileTree, pattern: str = "*") -> DataFrame:
     """``path``, ``line_no`` and ``line`` of matching files at any depth; LF or CRLF ends a line."""
-    scan = _reader(spark, pattern).option("lineSep", "\n").text(folder)
+    scan = _reader(spark, pattern).option("lineSep", "\n").text(tree.roots)
     return number_lines(
         scan.select(
-            path_within(spark, folder).alias("path"),
+            tree.path().alias("path"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
             *block_columns(),
         )
     )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, tree: FileTree) -> DataFrame:
     """The ``path`` of every file at any depth, even those of zero length, which scans pass over.
 
-    This is the listing that Spark makes to plan any scan of the folder; no file is opened.
+    This is the listing that Spark makes to plan any scan of the folder. No file is opened, and the
+    names go from there into the frame without leaving the JVM.
     """
-    uris = _reader(spark).text(folder).inputFiles()
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listing.select(path_within(spark, folder, "uri").alias("path"))
+    uris = _reader(spark).text(tree.roots)._jdf.inputFiles()
+    listing = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    unread = spark.createDataFrame(pa.table({"path": pa.array(tree.unread, pa.string())}))
+    return DataFrame(listing.toDF(), spark).select(tree.path("value").alias("path")).union(unread)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``arrived_at`` and ``content`` of every file at any depth, up to 2 GB each."""
+    """``path``, ``arrived_at`` and ``content`` of every file at any depth, up to 2 GB each.
+
+    Hidden files that are not named ``*.csv`` are listed as empty.
+    """
+    tree = FileTree(spark, folder)
     contents = (
         _reader(spark)
         .format("binaryFile")
-        .load(folder)
-        .select(
-            path_within(spark, folder).alias("path"),
-            arrival_time(),
-            F.col("content").cast("string"),
-        )
+        .load(tree.roots)
+        .select(tree.path().alias("path"), arrival_time(), F.col("content").cast("string"))
     )
-    return list_files(spark, folder).join(contents, "path", "left").fillna({"content": ""})
+    return list_files(spark, tree).join(contents, "path", "left").fillna({"content": ""})
 
 
 def _reader(spark: SparkSession, pattern: str = "*") -> DataFrameReader:

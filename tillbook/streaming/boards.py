@@ -1,7 +1,7 @@
 """Streams that keep sales figures current for people to look at.
 
-A batch appends what is new in it, and the figures of the periods it touches are then totalled
-again from the stored rows. Nothing is added onto an earlier total, so a repeated batch is harmless.
+A batch appends what is new in it, and the figures that it touches are then totalled again from
+the stored rows. Nothing is added onto an earlier total, so a repeated batch is harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 
 from tillbook.analyses.summaries import holiday_rows, type_averages, type_subtotals
 from tillbook.operators.cleaning import arrival_order, distinct_sales, latest_lines, latest_sales
+from tillbook.operators.joins import join_stored_lookup
 from tillbook.operators.weekly import weekly_leaders
-from tillbook.plans.maintenance import append_missing
+from tillbook.plans.maintenance import append_missing, upsert
 from tillbook.schemas import (
     MONEY,
     MONEY_TOTAL,
@@ -22,7 +23,7 @@ from tillbook.schemas import (
     with_origin,
 )
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import WEEK, Period, read_saved, save
+from tillbook.sources.parquet import WEEK, Period, Periods, PeriodTable, read_saved, save
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
 
@@ -32,7 +33,7 @@ WEEK_TOTALS = schema_of(
     store=LongType(),
     date=DateType(),
     depts=LongType(),
-    total_sales=DoubleType(),
+    weekly_sales=MONEY_TOTAL,
     updated_at=TimestampNTZType(),
 )
 TOP_STORES = schema_of(
@@ -61,14 +62,22 @@ class CorrectedSalesJob(StreamJob):
     itself, so a repeated batch books nothing twice.
     """
 
-    def week_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Book the batch and return the current store weeks of all the periods it touches."""
+    @property
+    def totals(self) -> PeriodTable:
+        """The current total of every store week."""
+        return self.table("totals", WEEK_TOTALS)
+
+    def book(self, batch: DataFrame, batch_id: int) -> Periods:
+        """Book the batch, total just the store weeks that it names, and return their periods."""
         ledger = self.growing_table("ledger", LEDGER, batch_id)
         lines = checkpoint(latest_sales(self.source.numbered(batch)))
         periods = ledger.periods_of(lines)
-        ledger.extend(periods, lambda booked: ledger_entries(lines, booked))
-        return (
-            ledger.read(periods)
+        # The range of stores reaches the scan, which can then skip the files of other stores.
+        near = F.col("store").between(*lines.agg(F.min("store"), F.max("store")).first())
+        ledger.extend(periods, lambda booked: ledger_entries(lines, booked.where(near)))
+        touched = checkpoint(lines.select(*STORE_WEEK).distinct())
+        totals = (
+            join_stored_lookup(ledger.read(periods).where(near), touched, STORE_WEEK, "left_semi")
             .groupBy(*STORE_WEEK)
             .agg(
                 F.count_if(F.isnull("replaced_sales")).alias("depts"),
@@ -76,26 +85,25 @@ class CorrectedSalesJob(StreamJob):
                 F.max("arrived_at").alias("updated_at"),
             )
         )
+        return upsert(self.totals, totals, STORE_WEEK)
 
 
 class StoreWeekTotals(CorrectedSalesJob):
     """Keeps each store's weekly total, its number of departments, and when it last changed."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.week_totals(batch, batch_id)
-        self.table("totals", WEEK_TOTALS).overwrite_periods(
-            totals.withColumn("total_sales", F.col("weekly_sales").cast("double"))
-        )
+        self.book(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("totals", WEEK_TOTALS).read()
+        total = F.col("weekly_sales").cast("double").alias("total_sales")
+        return self.totals.read().select(*STORE_WEEK, "depts", total, "updated_at")
 
 
 class WeeklyTopStore(CorrectedSalesJob):
     """Keeps each week's best-selling store, which a late correction can unseat."""
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        board = weekly_leaders(self.week_totals(batch, batch_id)).withColumns(
+        board = weekly_leaders(self.totals.read(self.book(batch, batch_id))).withColumns(
             {"top_store": F.col("store"), "total_sales": F.col("weekly_sales").cast("double")}
         )
         self.table("board", TOP_STORES).overwrite_periods(board)

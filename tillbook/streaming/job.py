@@ -64,10 +64,9 @@ class StreamJob(ABC):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. Spark repeats a batch that was cut short, which must do no harm."""
 
-    def table(self, name: str, schema: StructType, *subpartitions: str) -> PeriodTable:
+    def table(self, name: str, schema: StructType) -> PeriodTable:
         """One of the job's stored tables."""
-        path = f"{self.folder}/{name}"
-        return PeriodTable(self.spark, path, schema, self.period, subpartitions=subpartitions)
+        return PeriodTable(self.spark, f"{self.folder}/{name}", schema, self.period)
 
     def growing_table(self, name: str, schema: StructType, batch_id: int) -> PeriodTable:
         """A table that every batch appends to. Its small files are merged at regular intervals."""

@@ -4,14 +4,14 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZType
 
 from tillbook.functions.parsing import identifier
 from tillbook.operators.cleaning import sales_faults
 from tillbook.operators.weekly import known
 from tillbook.schemas import schema_of
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import read_saved, save
+from tillbook.sources.parquet import Period, PeriodTable, read_saved, save
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
 
@@ -22,6 +22,8 @@ WINDOW_COUNTS = schema_of(
     alert=BooleanType(),
 )
 SILENCES = schema_of(store=LongType(), last_seen=TimestampNTZType(), resumed_at=TimestampNTZType())
+# An unbroken stretch of a store's activity, and when its next one began.
+SPELLS = StructType([*SILENCES, *schema_of(first_seen=TimestampNTZType())])
 
 
 class QualityWindows(StreamJob):
@@ -64,13 +66,17 @@ class SilentStores(StreamJob):
     """Lists the times when a store sent no sales line for longer than ``patience``.
 
     A silence that still lasts has a null ``resumed_at``. The clock is the latest arrival of any
-    line. The state is one session per unbroken spell of a store's activity, not its lines, and a
-    late line simply extends or joins spells.
+    line. The job stores one row per unbroken spell of a store's activity, in a table that is cut
+    into ``buckets`` by store; keep their number when restarting. A batch extends or joins the
+    spells of the stores that it names and rewrites only their buckets. Every spell but a store's
+    last ends in a silence, so only the open silences depend on the clock and are listed anew.
     """
 
-    output_mode = "complete"
-    # Spells are merged before the shuffle, so that a busy store does not load one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {
+        **StreamJob.settings,
+        # Spells are merged before the shuffle, so that a busy store does not load one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
 
     def __init__(
         self,
@@ -78,30 +84,49 @@ class SilentStores(StreamJob):
         source: Landing | str,
         folder: str,
         patience: datetime.timedelta = datetime.timedelta(days=10),
+        buckets: int = 16,
     ):
-        super().__init__(spark, source, folder)
+        bucket = Period(f"bucket_of_{buckets}", lambda store: F.pmod(F.hash(store), F.lit(buckets)))
+        super().__init__(spark, source, folder, bucket)
         self.patience = patience
 
-    def stream(self) -> DataFrame:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         spell = F.session_window("arrived_at", f"{self.patience.total_seconds()} seconds")
-        return (
-            super()
-            .stream()
-            .select(identifier(F.col("store")).alias("store"), "arrived_at")
+        news = checkpoint(
+            batch.select(identifier(F.col("store")).alias("store"), "arrived_at")
             .groupBy("store", spell)
             .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+            .to(SPELLS)
         )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        spells = checkpoint(batch.select("store", "first_seen", "last_seen"))
-        clock = spells.agg(F.max("last_seen")).scalar()
-        next_spell = F.lead("first_seen").over(Window.partitionBy("store").orderBy("first_seen"))
-        silences = (
-            spells.where(known("store"))
-            .withColumn("resumed_at", next_spell)
-            .where(F.coalesce("resumed_at", clock) - F.col("last_seen") > F.lit(self.patience))
-        )
-        save(silences.select(SILENCES.names), f"{self.folder}/alerts")
+        def merged(stored: DataFrame) -> DataFrame:
+            named = news.select(F.col("store").alias("named")), F.expr("store <=> named")
+            renewed = self._joined(stored.join(*named, "left_semi").unionByName(news))
+            return stored.join(*named, "left_anti").unionByName(renewed)
+
+        self._spells.rewrite(self._spells.periods_of(news), merged)
+        latest = self._spells.read().where(F.isnull("resumed_at"))
+        waited = latest.agg(F.max("last_seen")).scalar() - F.col("last_seen")
+        still_silent = latest.where(known("store") & (waited > F.lit(self.patience)))
+        save(still_silent.select(SILENCES.names), f"{self.folder}/open_alerts")
 
     def result(self) -> DataFrame:
-        return read_saved(self.spark, f"{self.folder}/alerts", SILENCES)
+        ended = self._spells.read().where(known("store", "resumed_at")).select(SILENCES.names)
+        return ended.union(read_saved(self.spark, f"{self.folder}/open_alerts", SILENCES))
+
+    @property
+    def _spells(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.folder}/spells", SPELLS, self.period, by="store")
+
+    def _joined(self, spells: DataFrame) -> DataFrame:
+        """Merge the spells that overlap or follow each other within the patience."""
+        in_order = Window.partitionBy("store").orderBy("first_seen", "last_seen")
+        seen_before = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            spells.withColumn("pause", F.col("first_seen") - seen_before)
+            .withColumn("spell", F.count_if(F.col("pause") > F.lit(self.patience)).over(in_order))
+            .groupBy("store", "spell")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .withColumn("resumed_at", F.lead("first_seen").over(in_order))
+            .drop("spell")
+        )

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructType,
     TimestampNTZType,
 )
 
@@ -17,7 +18,7 @@ from tillbook.functions.measures import total_markdown
 from tillbook.operators.cleaning import parse_features, parse_sales
 from tillbook.schemas import FEATURES, MONEY, SALES, STORE_WEEK, schema_of
 from tillbook.sources.landing import Landing
-from tillbook.sources.parquet import WEEK, Period
+from tillbook.sources.parquet import WEEK, Period, Periods
 from tillbook.sources.textfiles import CSV_FILES
 from tillbook.streaming.job import StreamJob
 from tillbook.workspace import checkpoint
@@ -39,8 +40,8 @@ class OfferSales(StreamJob):
 
     Spark's stream-stream join would have to drop late lines or keep every line in its state store,
     a whole store week in one task. Here both sides are stored tables, and a batch adds the pairs
-    in which at least one line is new. Each batch writes partitions of its own, which a repeat of
-    it overwrites.
+    in which at least one line is new. Rows carry their batch's number, by which a repeat of it
+    finds those that are already stored. The tables have a folder per period and are compacted.
     """
 
     def __init__(
@@ -64,29 +65,47 @@ class OfferSales(StreamJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        sales_table = self.table("sales_lines", SALES_LINES, "batch")
-        offers_table = self.table("offer_lines", OFFER_LINES, "batch")
         sales = parse_sales(_side(batch, batch_id, "sales", self.source))
         offers = (
             parse_features(_side(batch, batch_id, "features", self.features_source))
             .withColumn("total_markdown", total_markdown())
             .where(F.col("total_markdown") > 0)
         )
-        sales = checkpoint(sales.dropna(subset=STORE_WEEK).select(SALES_LINES.names))
-        offers = checkpoint(offers.dropna(subset=STORE_WEEK).select(OFFER_LINES.names))
-        sales_table.overwrite_periods(sales)
-        offers_table.overwrite_periods(offers)
-
-        all_offers = offers_table.read(offers_table.periods_of(sales))
-        all_sales = sales_table.read(sales_table.periods_of(offers))
-        pairs = sales.join(all_offers.drop("batch"), STORE_WEEK).unionByName(
-            all_sales.where(F.col("batch") < batch_id).drop("batch").join(offers, STORE_WEEK)
+        sales = checkpoint(sales.dropna(subset=STORE_WEEK).to(SALES_LINES))
+        offers = checkpoint(offers.dropna(subset=STORE_WEEK).to(OFFER_LINES))
+        sales_periods = self._append_once("sales_lines", SALES_LINES, sales, batch_id)
+        offer_periods = self._append_once("offer_lines", OFFER_LINES, offers, batch_id)
+
+        all_offers = self.table("offer_lines", OFFER_LINES).read(sales_periods)
+        all_sales = self.table("sales_lines", SALES_LINES).read(offer_periods)
+        pairs = pair_lines(sales, all_offers.drop("batch"), self.within).unionByName(
+            pair_lines(all_sales.where(F.col("batch") < batch_id).drop("batch"), offers, self.within)
         )
-        near = F.abs(F.col("sales_at") - F.col("features_at")) <= F.lit(self.within)
-        self.table("pairs", PAIRS, "batch").overwrite_periods(pairs.where(near))
+        self._append_once("pairs", PAIRS, checkpoint(pairs.to(PAIRS)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("pairs", PAIRS, "batch").read().drop("batch")
+        return self.table("pairs", PAIRS).read().drop("batch")
+
+    def _append_once(self, name: str, schema: StructType, rows: DataFrame, batch_id: int) -> Periods:
+        """Append what an earlier try of this batch has not, and return the rows' periods."""
+
+        def missing(stored: DataFrame) -> DataFrame:
+            tried = stored.where(F.col("batch") == batch_id)
+            return rows if tried.isEmpty() else rows.exceptAll(tried)
+
+        table = self.growing_table(name, schema, batch_id)
+        periods = table.periods_of(rows)
+        table.extend(periods, missing)
+        return periods
+
+
+def pair_lines(sales: DataFrame, offers: DataFrame, within: datetime.timedelta) -> DataFrame:
+    """Each sales line with each offer line of its store week that arrived near it.
+
+    Both sides are shuffled for this join alone, so adaptive execution splits a crowded store week.
+    """
+    near = F.abs(F.col("sales_at") - F.col("features_at")) <= F.lit(within)
+    return sales.join(offers, STORE_WEEK).where(near)
 
 
 def _side(batch: DataFrame, batch_id: int, side: str, landing: Landing) -> DataFrame:

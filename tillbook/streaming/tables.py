@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.cleaning import distinct_sales, latest_features, latest_lines
-from tillbook.plans.maintenance import append_missing
+from tillbook.operators.cleaning import distinct_sales, latest_features
+from tillbook.plans.maintenance import append_missing, keep_latest
 from tillbook.schemas import FEATURES, SALES, STORE_WEEK, with_origin
 from tillbook.sources.parquet import PeriodTable
 from tillbook.sources.textfiles import CSV_FILES
@@ -32,14 +32,7 @@ class FeaturesUpsert(StreamJob):
         return self.source.stream(self.spark, FEATURES, CSV_FILES)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(latest_features(self.source.numbered(batch)))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            rivals = stored.join(lines, STORE_WEEK, "left_semi").unionByName(lines)
-            untouched = stored.join(lines, STORE_WEEK, "left_anti")
-            return untouched.unionByName(latest_lines(rivals, STORE_WEEK))
-
-        self._features.rewrite(self._features.periods_of(lines), merged)
+        keep_latest(self._features, latest_features(self.source.numbered(batch)), STORE_WEEK)
 
     def result(self) -> DataFrame:
         return self._features.read().select(FEATURES.names)
