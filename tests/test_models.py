@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, sql_rows
 from tests.rows import features_of, friday, sales_of, stores_of
-from tillbook.models import forecasts, planning, stores, uplift
-from tillbook.models.demand import last_trading_week
+from tillbook.models import forecasts, planning, stock, stores, uplift
+from tillbook.models.demand import Guards, last_trading_week
 from tillbook.models.queries import HOLD_OUT_FROM
 from tillbook.operators.sql import SERIES_WEEKS, STORE_WEEK_CONDITIONS, STORE_WEEKS
 from tillbook.schemas import MONEY
@@ -83,11 +83,60 @@ def test_held_out_amounts_do_not_influence_forecasts(awkward, forecast):
     assert_rows(first, second)
 
 
-def test_stray_dates_do_not_move_the_last_trading_week():
-    trading = [(store, 1, friday(week), 1) for store in range(20) for week in range(3)]
-    mistyped = [(1, 1, friday(week), 1) for week in range(3, 15)]
-    test_posting = [(store, 1, friday(500), 1) for store in range(20)]
-    assert last_trading_week(sales_of(*trading, *mistyped, *test_posting)) == friday(2)
+STEADY = [(store, 1, friday(week), 10) for store in range(9) for week in range(12)]
+IRREGULAR_CHAINS = {
+    "shrunken": [row for row in STEADY if row[0] == 0 or row[2] < friday(4)],
+    "crowded date": STEADY + [(1, 1, friday(2), 10)] * 500,
+    "future posting": STEADY + [(store, 1, friday(500), 1) for store in range(50)],
+}
+
+
+@pytest.mark.parametrize("chain", IRREGULAR_CHAINS)
+def test_the_plan_starts_after_the_true_last_week(chain):
+    sales = sales_of(*IRREGULAR_CHAINS[chain])
+    assert last_trading_week(sales) == friday(11)
+    plan = planning.demand_plan(sales, features_of(), stores_of()).where("level = 'store_dept'")
+    found = plan.select("date", "forecast_sales").distinct()
+    assert_rows(found, [(friday(week), 10.0) for week in range(12, 25)])
+
+
+def test_a_plan_as_of_a_date_reports_what_its_guards_and_closures_affect(caplog):
+    growing = [(1, 1, friday(week), 100 * 1.05**week) for week in range(40)]
+    sales = sales_of(*growing, (2, 1, friday(-6000), 5))
+    guards = Guards(largest_factor=1.01)
+    plan = planning.demand_plan(sales, features_of(), stores_of(), 1, friday(30), guards=guards)
+    assert_rows(plan.where("level = 'chain'").select("date", "cut_series"), [(friday(31), 1)])
+    assert "flattened the trend in 1 store weeks" in caplog.text
+    assert "1 series were silent" in caplog.text
+
+
+def test_a_range_that_cannot_be_measured_says_so(caplog):
+    found = forecasts.store_forecast_intervals(sales_of(*STEADY), features_of(), friday(11))
+    assert_rows(found.select("lower_sales", "upper_sales"), [(8.0, 12.0)] * 9)
+    assert "assuming 20%" in caplog.text
+
+
+def test_stock_lasts_19_times_in_20_over_a_year_of_cut_offs(sample):
+    weeks = "SELECT store, dept, date, avg(weekly_sales) FROM sales_data GROUP BY ALL"
+    sold = {tuple(key): amount or 0 for *key, amount in sql_rows(weeks, sample.folder)}
+    shares = []
+    for cut in range(-45, 6, 10):
+        levels = stock.stock_levels(sample.sales, sample.features, friday(cut)).collect()
+        needed = [sum(sold.get((*row[:2], friday(cut + n)), 0) for n in (1, 2)) for row in levels]
+        shares.append(np.mean([row.order_up_to >= need for row, need in zip(levels, needed)]))
+    assert 0.93 <= np.mean(shares) <= 0.97
+
+
+def test_new_series_get_stock_and_double_loads_count_once():
+    varying = [(1, 1, friday(week), 90 + week % 3 * 10) for week in range(30)]
+    once, twice = (
+        stock.stock_levels(sales_of(*rows, (2, 1, friday(29), 50)), features_of()).collect()
+        for rows in (varying, varying + varying[-4:])
+    )
+    assert_rows(twice, once)
+    [new] = [row for row in once if row.store == 2]
+    assert new.expected_demand == pytest.approx(100, rel=0.1)
+    assert 0 < new.safety_stock < 30
 
 
 def test_the_demand_plan_adds_up_at_every_level(awkward):
@@ -110,9 +159,12 @@ def test_the_demand_plan_beats_repeating_last_year(sample):
 
 
 def chain_with_offers(effect):
-    """A chain that runs offers mostly in its busy season, and the extra sales that they cause."""
+    """A chain that runs offers mostly in its busy season, and each series' extra sales by them.
+
+    ``effect`` is a share of sales, or a function that gives it for a store and department.
+    """
     random = np.random.default_rng(3)
-    sales, features, extra = [], [], 0.0
+    sales, features, extra = [], [], defaultdict(float)
     for store in range(8):
         for week in range(-110, 0):
             season, holiday = math.cos(2 * math.pi * week / 52.18), int(week % 13 == 0)
@@ -121,19 +173,22 @@ def chain_with_offers(effect):
             features.append((store, friday(week), {"markdown2": spent}))
             for dept in range(1, 5):
                 usual = 1000 * dept * random.lognormal(0.3 * season + 0.4 * holiday, 0.03)
-                extra += usual * effect * on_offer
-                sales.append((store, dept, friday(week), usual * (1 + effect * on_offer), holiday))
+                gain = usual * on_offer * (effect(store, dept) if callable(effect) else effect)
+                extra[store, dept] += gain
+                sales.append((store, dept, friday(week), usual + gain, holiday))
     return (sales_of(*sales), features_of(*features), stores_of((0, "A", 1))), extra
 
 
-@pytest.mark.parametrize("effect", [0.0, 0.1])
+@pytest.mark.parametrize("effect", [0.0, 0.1, lambda store, dept: 0.3 * ((store + dept) % 2)])
 def test_uplift_recovers_a_planted_effect_despite_season_and_holidays(effect):
     tables, extra = chain_with_offers(effect)
     found = uplift.markdown_uplift(*tables).toPandas()
     assert len(found) == 8 * 4
-    assert abs(found["extra_sales"].sum() - extra) < 0.01 * found["offer_sales"].sum()
-    assert np.allclose(found["uplift"], effect, atol=0.025)
-    assert found["extra_sales"].between(found["extra_low"], found["extra_high"]).all()
+    truth = np.array([extra[series] for series in zip(found["store"], found["dept"])])
+    assert abs(found["extra_sales"].sum() - truth.sum()) < 0.01 * found["offer_sales"].sum()
+    assert np.allclose(found["uplift"], truth / (found["offer_sales"] - truth), atol=0.025)
+    assert np.mean((found["extra_low"] <= truth) & (truth <= found["extra_high"])) >= 0.9
+    assert (found["extra_high"] - found["extra_low"] < 0.04 * found["offer_sales"]).all()
 
 
 def test_the_return_on_markdowns_is_extra_sales_over_spending():
@@ -142,7 +197,7 @@ def test_the_return_on_markdowns_is_extra_sales_over_spending():
     spent = features.agg(F.sum("markdown2")).first()[0]
     assert found["total_spent"].sum() == pytest.approx(spent)
     mean_return = np.average(found["sales_per_spent"], weights=found["total_spent"])
-    assert mean_return == pytest.approx(extra / spent, rel=0.1)
+    assert mean_return == pytest.approx(sum(extra.values()) / spent, rel=0.1)
 
 
 def test_control_stores_reveal_a_planted_effect():
@@ -168,7 +223,11 @@ def test_lift_against_controls_equals_a_plain_join(spark, awkward):
         GROUP BY store"""
     controls = spark.sql(f"SELECT * FROM {pairs}")
     found = uplift.lift_against_controls(awkward.sales, awkward.features, controls)
-    assert_rows(found, sql_rows(plain, awkward.folder))
+    assert_rows(found.where("compared_weeks > 0"), sql_rows(plain, awkward.folder))
+    with_offers = f"""
+        SELECT DISTINCT store FROM {STORE_WEEKS} JOIN {STORE_WEEK_CONDITIONS} USING (store, date)
+        WHERE total_markdown > 0"""
+    assert_rows(found.select("store"), sql_rows(with_offers, awkward.folder))
 
 
 def test_uplift_covers_exactly_the_sales_made_under_offers(awkward):

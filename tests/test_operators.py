@@ -121,6 +121,11 @@ def test_k_means_fills_as_many_clusters_as_the_points_allow(different, clusters)
     assert k_means(points_of(vectors), 4).select("cluster").distinct().count() == clusters
 
 
+def test_k_means_does_not_return_centres_that_still_move():
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points_of([[value, 0] for value in range(9)]), 2, starts=1, max_steps=0)
+
+
 def test_no_example_is_classified_by_its_own_label():
     rows = [(n, n % 2 * 5.0, "AB"[n % 2]) for n in range(60)] + [(60, 50.0, "C"), (61, 0.0, None)]
     examples = frame(schema_of(id=LongType(), size=DoubleType(), label=StringType()), rows)

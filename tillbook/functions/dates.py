@@ -1,5 +1,8 @@
 """Calendar rules. A trading week is named by its Friday."""
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,13 @@ def is_leap_year(year: Column) -> Column:
     return F.when(year % 100 == 0, year % 400 == 0).otherwise(year % 4 == 0)
 
 
+def calendar_year(columns: Collection[str]) -> Column:
+    """A row's year. A partition column is used if there is one, so that filters skip other years."""
+    if "year" in columns:
+        return F.col("year")
+    return F.expr("year_month DIV 100") if "year_month" in columns else F.year("date")
+
+
 def is_friday(date: Column) -> Column:
     """Whether the date names a trading week."""
     return F.weekday(date) == _FRIDAY
@@ -23,3 +33,8 @@ def is_friday(date: Column) -> Column:
 def nearest_friday(date: Column) -> Column:
     """The trading week that a date up to three days off belongs to."""
     return F.next_day(F.date_sub(date, 4), "Fri")
+
+
+def friday_near(date: datetime.date) -> datetime.date:
+    """``nearest_friday`` for a single date."""
+    return date + datetime.timedelta(days=(_FRIDAY - date.weekday() + 3) % WEEK_DAYS - 3)

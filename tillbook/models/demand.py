@@ -5,24 +5,26 @@ conditions, that is, a linear model of their logarithm. It is fitted per series
 """
 
 import datetime
+import logging
 import math
 from collections.abc import Sequence
-from itertools import pairwise
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import WEEK_DAYS, friday_near, nearest_friday
 from tillbook.functions.measures import finite
 from tillbook.functions.vectors import let, vector_sum
 from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
 from tillbook.operators.weekly import holiday_calendar, known, store_week_conditions
-from tillbook.schemas import SERIES, STORE_WEEK
+from tillbook.schemas import MONEY, SALES_KEY, SERIES, STORE_WEEK
+from tillbook.workspace import checkpoint
+
+logger = logging.getLogger(__name__)
 
 CONDITIONS = ["total_markdown", "unemployment", "fuel_price", "cpi", "temperature"]
-# The place of offer spending among the terms.
-OFFER_TERM = 0
 
 # A department behaves alike in all stores and a store alike in all departments, so a series
 # needs about a year of its own evidence to depart from them.
@@ -30,30 +32,64 @@ SERIES_POOLS = [[], ["dept"], ["store"]]
 SERIES_PENALTY = 50.0
 
 _YEAR_DAYS = 365.25
-_LONGEST_PAUSE_DAYS = 56
 # Offer spending works in proportion up to about this amount and with falling returns beyond.
 _SPENDING_UNIT = 1000.0
-# Bounds that keep a stray date or a wild measure from dominating a fit or a forecast.
-_TREND_YEARS = 5.0
-_LARGEST_TERM = 100.0
-_LARGEST_LOG_SWING = 3.0
 _LEVEL_HALF_LIFE_YEARS = 0.25
 
+Origin = datetime.date | Column
+
+
+@dataclass(frozen=True)
+class Guards:
+    """Bounds that keep a stray date or a wild figure from dominating a fit or a forecast.
 
-def last_trading_week(sales: DataFrame) -> datetime.date:
-    """The latest date with at least half the usual number of rows; today if there are no sales.
+    Every fit logs how many weeks they affected. None, or infinity, switches one off.
 
-    Usual is what the median row's date has, and a date far from all earlier ones counts only if
-    all are. So neither many mistyped dates nor a whole test posting in the future moves it.
+    Attributes:
+        trend_years: The trend is flat for weeks further than this from the forecast's origin.
+        largest_term: Local conditions are cut to this many of their usual units.
+        outlier_residuals: Weeks further than so many median residuals from a first fit are left
+            out of the final one.
+        largest_factor: A forecast is at most this many times above or below its series' level.
     """
-    counts = dict(sales.where(known("date")).groupBy(F.unix_date("date")).count().collect())
-    if not counts:
-        return datetime.date.today()
-    sizes = list(counts.values())
-    usual = np.quantile(sizes, 0.5, weights=sizes, method="inverted_cdf")
-    busy = sorted(day for day, rows in counts.items() if 2 * rows >= usual)
-    continuing = [day for before, day in pairwise(busy) if day - before <= _LONGEST_PAUSE_DAYS]
-    return datetime.date(1970, 1, 1) + datetime.timedelta(days=max(continuing or busy))
+
+    trend_years: float = 5.0
+    largest_term: float = 100.0
+    outlier_residuals: float | None = 6.0
+    largest_factor: float = 20.0
+
+
+def last_trading_week(sales: DataFrame, shortest_run: int = 3) -> datetime.date:
+    """The last Friday of the latest run of weeks with sales; that of this week if there are none.
+
+    A run has at least ``shortest_run`` weeks, or as many as the longest, and skips no two in a row.
+    So a posting far in the future is passed over, with a warning, and row counts play no part.
+    """
+    friday = F.unix_date(nearest_friday(F.col("date")))
+    days = sorted(day for [day] in sales.where(known("date")).select(friday).distinct().collect())
+    if not days:
+        return friday_near(datetime.date.today())
+    lengths = [1] * len(days)
+    for at in range(1, len(days)):
+        if days[at] - days[at - 1] <= 2 * WEEK_DAYS:
+            lengths[at] += lengths[at - 1]
+    needed = min(shortest_run, max(lengths))
+    last = max(at for at, length in enumerate(lengths) if length >= needed)
+    if isolated := len(days[last + 1 :]):
+        logger.warning("%d isolated weeks lie after the last trading week", isolated)
+    return datetime.date(1970, 1, 1) + datetime.timedelta(days=days[last])
+
+
+def weekly_demand(sales: DataFrame) -> DataFrame:
+    """One sales row per series and date. A key loaded several times counts once, at its mean."""
+    return (
+        sales.where(known(*SALES_KEY, "weekly_sales"))
+        .groupBy(*SALES_KEY)
+        .agg(
+            F.avg("weekly_sales").cast(MONEY).alias("weekly_sales"),
+            (F.avg("isholiday") >= 0.5).cast("int").alias("isholiday"),
+        )
+    )
 
 
 def trading_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
@@ -96,45 +132,85 @@ def fit_demand(
     key: Sequence[str] = SERIES,
     pools: Sequence[Sequence[str]] = SERIES_POOLS,
     own_penalty: float = SERIES_PENALTY,
+    guards: Guards = Guards(),
+    offer_terms: Sequence[tuple[Column, float]] = (),
 ) -> DataFrame:
     """Fit each of the ``demand_histories`` to the ``trading_conditions``, for use near a date.
 
-    The histories are read twice, so pass a checkpoint of them.
+    The histories are read twice, so pass a checkpoint of them. ``offer_terms``, each with its own
+    penalty, replace the first term, offer spending, in a fit that is not meant for forecasts.
     """
     logarithms = F.transform("amounts", lambda amount: F.log(F.when(amount > 0, amount)))
     samples = histories.withColumn("targets", logarithms).drop("amounts")
-    recency = F.pow(2.0, _years_from(origin) / _LEVEL_HALF_LIFE_YEARS)
-    terms = conditions.select(
-        "store",
-        F.unix_date("date").alias("day"),
-        recency.alias("recency"),
-        _terms(origin).alias("terms"),
+    offer, *others = [(term, own_penalty) for term in _terms(origin, guards)]
+    columns, penalties = zip(*(offer_terms or [offer]), *others)
+    years = _years_from(origin)
+    terms = checkpoint(
+        conditions.select(
+            "store",
+            F.unix_date("date").alias("day"),
+            F.pow(2.0, _clamped(years, guards.trend_years) / _LEVEL_HALF_LIFE_YEARS).alias("recency"),
+            F.array(*columns).alias("terms"),
+            (F.abs(years) > guards.trend_years).alias("remote"),
+            (F.greatest(*map(F.abs, _local_terms())) > guards.largest_term).alias("wild"),
+        )
     )
-    return fit_pooled(samples, terms, key, pools, own_penalty)
+    model = fit_pooled(samples, terms, key, pools, penalties, guards.outlier_residuals)
+    affected = (
+        *model.agg(F.zeroifnull(F.sum("outliers"))).first(),
+        *terms.agg(F.count_if("remote"), F.count_if("wild")).first(),
+    )
+    if any(affected):
+        logger.warning(
+            "the demand fit left out %d outlying weeks, flattened the trend in %d store weeks "
+            "and cut the conditions of %d",
+            *affected,
+        )
+    return model
+
 
+def with_unknown_conditions(weeks: DataFrame) -> DataFrame:
+    """Add all ``CONDITIONS`` as nulls, for which a forecast assumes those of late."""
+    return weeks.withColumns(dict.fromkeys(CONDITIONS, F.lit(None).cast("double")))
 
-def expected_sales(origin: datetime.date) -> Column:
+
+def demand_factor(origin: Origin, guards: Guards = Guards()) -> Column:
+    """For weeks joined to their key's model: how many times its level the key should sell."""
+    limit = math.log(guards.largest_factor)
+    return F.exp(let(_log_factor(origin, guards), lambda effect: _clamped(effect, limit)))
+
+
+def factor_is_cut(origin: Origin, guards: Guards = Guards()) -> Column:
+    """For the same weeks: whether the guards held ``demand_factor`` back."""
+    return F.abs(_log_factor(origin, guards)) > math.log(guards.largest_factor)
+
+
+def expected_sales(origin: Origin, guards: Guards = Guards()) -> Column:
     """For weeks joined to their key's model: the forecast. Unknown conditions count as of late."""
-    swing = let(effect_of(_terms(origin)), lambda effect: _clamped(effect, _LARGEST_LOG_SWING))
-    return F.zeroifnull(F.exp(F.col("level") + swing)) * F.col("selling_share") + F.col("returns")
+    sold = F.zeroifnull(F.exp("level") * demand_factor(origin, guards))
+    return sold * F.col("selling_share") + F.col("returns")
+
 
+def _log_factor(origin: Origin, guards: Guards) -> Column:
+    return effect_of(F.array(*_terms(origin, guards)))
 
-def _terms(origin: datetime.date) -> Column:
+
+def _terms(origin: Origin, guards: Guards) -> list[Column]:
     """The explanatory terms, each in a unit over which it usually varies."""
     angle = F.unix_date("date") * (2 * math.pi / _YEAR_DAYS)
     seasons = [wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-    local = [
-        F.col("unemployment"),
-        F.col("fuel_price"),
-        F.log(F.when(F.col("cpi") > 0, F.col("cpi"))),
-        F.col("temperature") / 20,
-    ]
-    bounded = [_clamped(term, _LARGEST_TERM) for term in local]
-    return F.array(offer_intensity(), F.col("holiday"), _years_from(origin), *seasons, *bounded)
-
-
-def _years_from(origin: datetime.date) -> Column:
-    return _clamped(F.datediff("date", F.lit(origin)) / _YEAR_DAYS, _TREND_YEARS)
+    trend = _clamped(_years_from(origin), guards.trend_years)
+    local = [_clamped(term, guards.largest_term) for term in _local_terms()]
+    return [offer_intensity(), F.col("holiday"), trend, *seasons, *local]
+
+
+def _local_terms() -> list[Column]:
+    prices = F.log(F.when(F.col("cpi") > 0, F.col("cpi")))
+    return [F.col("unemployment"), F.col("fuel_price"), prices, F.col("temperature") / 20]
+
+
+def _years_from(origin: Origin) -> Column:
+    return F.datediff("date", F.lit(origin)) / _YEAR_DAYS
 
 
 def _clamped(value: Column, limit: float) -> Column:

@@ -5,6 +5,8 @@ weeks are taken as known.
 """
 
 import datetime
+import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,11 @@ from tillbook.operators.weekly import series_weeks, store_weeks
 from tillbook.schemas import SALES_KEY, SERIES, STORE_WEEK
 from tillbook.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _CALIBRATION = datetime.timedelta(weeks=26)
 # A store's season and trend are its own, so it is held only loosely to the chain's.
 _STORE_PENALTY = 3.0
-# Relative errors to assume when the history is too short to measure any.
-_UNCALIBRATED_ERRORS = (-0.2, 0.2)
 
 
 def high_unemployment_forecast(
@@ -48,16 +50,24 @@ def high_unemployment_forecast(
 
 
 def store_forecast_intervals(
-    sales: DataFrame, features: DataFrame, cutoff: datetime.date, coverage: float = 0.8
+    sales: DataFrame,
+    features: DataFrame,
+    cutoff: datetime.date,
+    coverage: float = 0.8,
+    assumed_error: float = 0.2,
 ) -> DataFrame:
     """Each known store's later weekly totals, with a forecast and a range of the given coverage.
 
     The range comes from the errors that the same method made on the half year before the cut-off
-    when it had not seen that half year, so it assumes nothing about their distribution.
+    when it had not seen that half year, so it assumes nothing about their distribution. If the
+    history is too short for that, the range is ``assumed_error`` either way, with a warning.
     """
     weeks = checkpoint(store_weeks(sales).join(trading_conditions(sales, features), STORE_WEEK))
     rehearsal = _store_forecasts(weeks.where(F.col("date") < cutoff), cutoff - _CALIBRATION)
-    low, high = _relative_errors(rehearsal, coverage)
+    errors = _relative_errors(rehearsal, coverage)
+    if not errors:
+        logger.warning("too little history to measure errors; assuming %s", f"{assumed_error:.0%}")
+    low, high = errors or (-assumed_error, assumed_error)
     predicted = F.col("predicted_sales")
     return _store_forecasts(weeks, cutoff).withColumns(
         {
@@ -82,11 +92,12 @@ def _store_forecasts(weeks: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
 
 
-def _relative_errors(forecasts: DataFrame, coverage: float) -> tuple[float, float]:
+def _relative_errors(forecasts: DataFrame, coverage: float) -> list[float]:
     """The relative errors between which the central ``coverage`` of the forecasts' errors lie."""
     error = (F.col("actual_sales") - F.col("predicted_sales")) / F.abs("predicted_sales")
-    # On a fixed grid the exact percentiles need only a histogram of bounded size.
-    on_grid = F.round(F.greatest(F.least(error, F.lit(10.0)), F.lit(-10.0)), 3)
+    # On a grid that widens with the error, exact percentiles need only a bounded histogram.
+    on_grid = F.round(F.asinh(error), 3)
     tail = (1 - coverage) / 2
     scored = forecasts.where(F.col("predicted_sales") != 0)
-    return scored.agg(F.percentile(on_grid, [tail, 1 - tail])).first()[0] or _UNCALIBRATED_ERRORS
+    [bounds] = scored.agg(F.percentile(on_grid, [tail, 1 - tail])).first()
+    return [math.sinh(bound) for bound in bounds or []]

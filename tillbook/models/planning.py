@@ -1,27 +1,32 @@
-"""Stock planning: a demand plan that adds up at every level of the chain, and stock levels."""
+"""A demand plan that adds up at every level of the chain."""
 
 import datetime
-import math
-from statistics import NormalDist
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS, nearest_friday
+from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS, friday_near, nearest_friday
 from tillbook.functions.measures import exact_sum, share_of
 from tillbook.models.demand import (
-    CONDITIONS,
+    Guards,
     demand_histories,
     expected_sales,
+    factor_is_cut,
     fit_demand,
     last_trading_week,
     trading_conditions,
+    weekly_demand,
+    with_unknown_conditions,
 )
 from tillbook.operators.joins import join_calendar, join_lookup
 from tillbook.operators.stores import store_attributes
-from tillbook.operators.weekly import holiday_calendar, series_weeks
+from tillbook.operators.weekly import holiday_calendar
 from tillbook.schemas import MONEY_TOTAL, SALES_KEY, SERIES
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, stored
+
+logger = logging.getLogger(__name__)
 
 # Each level of the plan and the columns that name its members.
 LEVELS = {
@@ -33,48 +38,100 @@ LEVELS = {
 }
 
 # A series that has reported nothing for this long is taken to be closed.
-_CLOSED_AFTER = datetime.timedelta(weeks=6)
+CLOSED_AFTER = datetime.timedelta(weeks=6)
+
+
+@dataclass(frozen=True)
+class DemandHistory:
+    """The sales up to a Friday, reduced once to what all planning starts from.
+
+    Attributes:
+        weeks: The stored ``weekly_demand``, with dates a few days off moved to their Friday.
+        origin: The Friday from which plans look ahead.
+    """
+
+    weeks: DataFrame
+    origin: datetime.date
+
+    @classmethod
+    def of(cls, sales: DataFrame, as_of: datetime.date | None = None) -> "DemandHistory":
+        """The history up to the week of ``as_of``, by default the ``last_trading_week``."""
+        origin = friday_near(as_of) if as_of else last_trading_week(sales)
+        past = sales.where(F.col("date") <= origin + datetime.timedelta(days=3))
+        on_fridays = past.withColumn("date", nearest_friday(F.col("date")))
+        return cls(stored(weekly_demand(on_fridays), "weeks"), origin)
+
+    def week(self, offset: int) -> datetime.date:
+        """The Friday so many weeks after the origin."""
+        return self.origin + datetime.timedelta(weeks=offset)
+
+    def fit(self, features: DataFrame, until: datetime.date, guards: Guards = Guards()) -> DataFrame:
+        """The demand model of each series, from its weeks up to a Friday."""
+        past = self.weeks.where(F.col("date") <= until)
+        conditions = trading_conditions(past, features.where(F.col("date") <= until))
+        return fit_demand(checkpoint(demand_histories(past, SERIES)), conditions, until, guards=guards)
+
+    def in_weeks(self, series: DataFrame, offsets: range) -> DataFrame:
+        """Each series in each of these weeks, a holiday if it was one a trading year earlier."""
+        fridays = F.explode(F.lit([self.week(offset) for offset in offsets]))
+        a_year_on = F.date_add("date", TRADING_YEAR_DAYS)
+        holidays = holiday_calendar(self.weeks).withColumn("date", a_year_on)
+        weeks = with_unknown_conditions(series.withColumn("date", fridays))
+        return join_calendar(weeks, holidays, "left").fillna({"holiday": 0})
 
 
 def demand_plan(
-    sales: DataFrame, features: DataFrame, stores: DataFrame, horizon: int = 13
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    horizon: int = 13,
+    as_of: datetime.date | None = None,
+    closed_after: datetime.timedelta = CLOSED_AFTER,
+    guards: Guards = Guards(),
 ) -> DataFrame:
-    """Forecast the ``horizon`` weeks after the last trading week at all ``LEVELS``.
+    """Forecast the ``horizon`` weeks after ``as_of``, or the last trading week, at all ``LEVELS``.
 
     Only open series are forecast, in whole cents, and every other figure is a sum of those, so
     the levels agree exactly. What a store or department as a whole reveals about trend and season
-    reaches its series through the pooled fit instead of through a correction afterwards. A week
-    is expected to be a holiday if it was one a trading year earlier.
+    reaches its series through the pooled fit instead of through a correction afterwards.
+    ``cut_series`` counts the forecasts that the guards held back.
     """
-    sales = _on_fridays(sales)
-    origin = last_trading_week(sales)
-    forecasts = _series_forecasts(sales, features, origin, horizon)
-    figures = [F.count("*").alias("series"), exact_sum("forecast").alias("forecast_sales")]
-    weeks_ahead = (F.datediff("date", F.lit(origin)) / WEEK_DAYS).cast("int")
+    history = DemandHistory.of(sales, as_of)
+    forecasts = _series_forecasts(history, features, range(1, horizon + 1), closed_after, guards)
+    figures = [
+        F.count("*").alias("series"),
+        F.count_if("cut").alias("cut_series"),
+        exact_sum("forecast").alias("forecast_sales"),
+    ]
+    weeks_ahead = (F.datediff("date", F.lit(history.origin)) / WEEK_DAYS).cast("int")
     return _at_all_levels(forecasts, stores, *figures).withColumn("weeks_ahead", weeks_ahead)
 
 
 def demand_plan_backtest(
-    sales: DataFrame, features: DataFrame, stores: DataFrame, horizon: int = 13
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    horizon: int = 13,
+    as_of: datetime.date | None = None,
+    closed_after: datetime.timedelta = CLOSED_AFTER,
+    guards: Guards = Guards(),
 ) -> DataFrame:
     """How far off the plan would have been, per level, had it been made ``horizon`` weeks ago.
 
     Errors are relative to actual sales and include series that opened or closed meanwhile.
     ``last_year_error`` is the error of simply repeating the same weeks of last year.
     """
-    sales = _on_fridays(sales)
-    end = last_trading_week(sales)
-    origin = end - datetime.timedelta(weeks=horizon)
-    in_horizon = (F.col("date") > origin) & (F.col("date") <= end)
-    weeks = series_weeks(sales)
+    history = DemandHistory.of(sales, as_of)
+    in_horizon = F.col("date").between(history.week(1 - horizon), history.origin)
+    weeks = history.weeks.drop("isholiday")
     actual = weeks.where(in_horizon).withColumnRenamed("weekly_sales", "actual")
     last_year = (
-        weeks.withColumn("date", F.date_add("date", TRADING_YEAR_DAYS))
-        .where(in_horizon)
+        weeks.where(F.col("date").between(history.week(-51 - horizon), history.week(-52)))
+        .withColumn("date", F.date_add("date", TRADING_YEAR_DAYS))
         .withColumnRenamed("weekly_sales", "last_year")
     )
     figures = (
-        _series_forecasts(sales, features, origin, horizon)
+        _series_forecasts(history, features, range(1 - horizon, 1), closed_after, guards)
         .unionByName(actual, allowMissingColumns=True)
         .unionByName(last_year, allowMissingColumns=True)
     )
@@ -93,56 +150,23 @@ def demand_plan_backtest(
     )
 
 
-def stock_levels(
-    sales: DataFrame, cover_weeks: int = 2, service_level: float = 0.95, recent_weeks: int = 13
-) -> DataFrame:
-    """The stock, at selling prices, that lasts each open series until its next delivery.
-
-    ``order_up_to`` is its mean recent demand over the ``cover_weeks`` plus a ``safety_stock`` that
-    normally distributed demand stays within at the service level. A week of net returns counts as
-    no demand, and a series needs two recent weeks to show how much it varies.
-    """
-    sales = _on_fridays(sales)
-    origin = last_trading_week(sales)
-    first = origin - datetime.timedelta(weeks=recent_weeks - 1)
-    demand = F.greatest(F.col("weekly_sales").cast("double"), F.lit(0.0))
-    margin = NormalDist().inv_cdf(service_level) * math.sqrt(cover_weeks)
-    return (
-        series_weeks(sales.where(F.col("date").between(first, origin)))
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("weeks"),
-            F.max("date").alias("last_date"),
-            F.avg(demand).alias("weekly_demand"),
-            (F.stddev_samp(demand) * margin).alias("safety_stock"),
-        )
-        .where((F.col("weeks") > 1) & (F.col("last_date") > origin - _CLOSED_AFTER))
-        .withColumn("order_up_to", F.col("weekly_demand") * cover_weeks + F.col("safety_stock"))
-    )
-
-
-def _on_fridays(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("date", nearest_friday(F.col("date")))
-
-
 def _series_forecasts(
-    sales: DataFrame, features: DataFrame, origin: datetime.date, horizon: int
+    history: DemandHistory,
+    features: DataFrame,
+    offsets: range,
+    closed_after: datetime.timedelta,
+    guards: Guards,
 ) -> DataFrame:
-    past = sales.where(F.col("date") <= origin)
-    histories = checkpoint(demand_histories(series_weeks(past), SERIES))
-    model = fit_demand(histories, trading_conditions(past, features), origin)
-    fridays = [origin + datetime.timedelta(weeks=ahead) for ahead in range(1, horizon + 1)]
-    coming_weeks = (
-        model.where(F.col("last_date") > origin - _CLOSED_AFTER)
-        .withColumn("date", F.explode(F.lit(fridays)))
-        .withColumns(dict.fromkeys(CONDITIONS, F.lit(None).cast("double")))
-    )
-    a_year_on = F.date_add("date", TRADING_YEAR_DAYS)
-    coming_holidays = holiday_calendar(past).withColumn("date", a_year_on)
-    return (
-        join_calendar(coming_weeks, coming_holidays, "left")
-        .fillna({"holiday": 0})
-        .select(*SALES_KEY, expected_sales(origin).cast(MONEY_TOTAL).alias("forecast"))
+    """The open series' forecasts for these weeks, from all weeks before them."""
+    origin = history.week(offsets[0] - 1)
+    model = history.fit(features, origin, guards)
+    is_open = F.col("last_date") > origin - closed_after
+    if closed := model.where(~is_open).count():
+        logger.warning("%d series were silent for %s and are not forecast", closed, closed_after)
+    return history.in_weeks(model.where(is_open), offsets).select(
+        *SALES_KEY,
+        expected_sales(origin, guards).cast(MONEY_TOTAL).alias("forecast"),
+        factor_is_cut(origin, guards).alias("cut"),
     )
 
 

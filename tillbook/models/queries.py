@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.models import baselines, forecasts, planning, stores, uplift
+from tillbook.models import baselines, forecasts, planning, stock, stores, uplift
 from tillbook.sources.dataset import Dataset
 
 # Forecasts are learned from the weeks before this day and judged on the rest.
@@ -52,7 +52,8 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_dept_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that covers two weeks of each open store department's demand 19 times in 20."""
-    return planning.stock_levels(Dataset(spark, data_dir).sales)
+    data = Dataset(spark, data_dir)
+    return stock.stock_levels(data.sales, data.features)
 
 
 def markdown_uplift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The baselines and stock levels restated in DuckDB SQL, for the tests to compare with."""
+"""The baselines restated in DuckDB SQL, for the tests to compare with."""
 
-from tillbook.operators.sql import SERIES_WEEKS, USABLE, YEAR_ON_YEAR_WEEKS
+from tillbook.operators.sql import SERIES_WEEKS, YEAR_ON_YEAR_WEEKS
 
 SEASONAL_FORECAST_BACKTEST = f"""
 SELECT dept, count(*) AS scored, avg(abs(prior_sales - weekly_sales)) AS mean_abs_error,
@@ -42,21 +42,3 @@ WITH kept_0 AS (
 SELECT store, dept, weeks, count(*) AS kept_weeks, passes AS rounds,
     avg(weekly_sales) AS baseline_sales
 FROM kept_10 GROUP BY ALL"""
-
-STORE_DEPT_STOCK_LEVELS = f"""
-WITH fridays AS (
-    SELECT * REPLACE (date + 3 - CAST((isodow(date) + 5) % 7 AS INTEGER) AS date)
-    FROM sales_data WHERE date IS NOT NULL),
-sized AS (SELECT date, count(*) OVER (PARTITION BY date) AS n FROM fridays),
-busy AS (SELECT DISTINCT date FROM sized WHERE 2 * n >= (SELECT quantile_disc(n, 0.5) FROM sized)),
-origin AS (
-    SELECT coalesce(max(date) FILTER (pause <= 56), max(date))
-    FROM (SELECT date, date - lag(date) OVER (ORDER BY date) AS pause FROM busy)),
-recent AS (
-    SELECT store, dept, date, (FROM origin) - date AS age,
-        CAST(greatest(sum(weekly_sales), 0) AS DOUBLE) AS demand
-    FROM fridays WHERE {USABLE} GROUP BY store, dept, date)
-SELECT store, dept, count(*) AS weeks, max(date) AS last_date, avg(demand) AS weekly_demand,
-    stddev_samp(demand) * sqrt(2) * 1.6448536269514722 AS safety_stock,
-    2 * weekly_demand + safety_stock AS order_up_to
-FROM recent WHERE age BETWEEN 0 AND 84 GROUP BY store, dept HAVING weeks > 1 AND min(age) < 42"""

@@ -11,43 +11,48 @@ from tillbook.workspace import checkpoint
 
 Centres = list[list[float]]
 
-_MAX_STEPS = 50
+_START_STEPS = 50
 
 
-def k_means(points: DataFrame, clusters: int, starts: int = 3) -> DataFrame:
+def k_means(points: DataFrame, clusters: int, starts: int = 3, max_steps: int = 1000) -> DataFrame:
     """Add to each point its ``cluster`` and the ``distance`` of its ``vector`` from the centre.
 
     There are fewer clusters only if there are fewer different vectors. MLlib finds the centres,
     the best of several starts. It may leave a cluster empty or stop just short of convergence, so
     further steps reseed and move the centres until no point changes sides.
+
+    Raises:
+        RuntimeError: If the centres still move after ``max_steps``.
     """
     points = checkpoint(points)
     centres = [row.vector for row in points.select("vector").distinct().take(clusters + 1)]
     if not centres:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     if len(centres) > clusters:
-        centres = _settled(points, _best_start(points, clusters, starts), clusters)
+        centres = _settled(points, _best_start(points, clusters, starts), clusters, max_steps)
     return points.select("*", F.inline(F.array(_nearest(centres))))
 
 
 def _best_start(points: DataFrame, clusters: int, starts: int) -> Centres:
     vectors = points.select(array_to_vector(F.col("vector")).alias("features"))
-    models = [KMeans(k=clusters, seed=n, maxIter=_MAX_STEPS).fit(vectors) for n in range(starts)]
+    models = [
+        KMeans(k=clusters, seed=seed, maxIter=_START_STEPS).fit(vectors) for seed in range(starts)
+    ]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _settled(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+def _settled(points: DataFrame, centres: Centres, clusters: int, max_steps: int) -> Centres:
     mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(len(centres[0]))])
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         groups = points.groupBy(_nearest(centres).cluster).agg(mean).collect()
         moved = [centre for _, centre in sorted(groups)]
         if len(moved) < clusters:
             moved.append(points.agg(F.max_by("vector", _nearest(moved).distance)).first()[0])
         elif np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
+            return centres
         centres = moved
-    return centres
+    raise RuntimeError(f"the centres had not settled after {max_steps} steps")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tillbook.functions.vectors import vector_sum
 from tillbook.operators.joins import cogroup_in_shards, join_lookup
@@ -27,13 +27,16 @@ from tillbook.workspace import checkpoint
 # Ridge penalties are in rows: the evidence it takes to move a unit-sized term halfway.
 _POOL_PENALTY = 5.0
 _SCREENING_PENALTY = 1.0
-# Days further than this many median residuals from a first fit do not shape the final one.
-_OUTLIER_RESIDUALS = 6.0
 _KEYS_PER_SHARD = 256
 
 _VECTOR = ArrayType(DoubleType())
 _SUMS = schema_of(
-    level=DoubleType(), noise=DoubleType(), centre=_VECTOR, gram=_VECTOR, unexplained=_VECTOR
+    level=DoubleType(),
+    noise=DoubleType(),
+    outliers=LongType(),
+    centre=_VECTOR,
+    gram=_VECTOR,
+    unexplained=_VECTOR,
 )
 
 
@@ -42,7 +45,8 @@ def fit_pooled(
     terms: DataFrame,
     key: Sequence[str],
     pools: Sequence[Sequence[str]],
-    own_penalty: float,
+    own_penalty: float | Sequence[float],
+    outlier_residuals: float | None = 6.0,
 ) -> DataFrame:
     """Regress each key's targets on the terms that its store had on the same days.
 
@@ -53,15 +57,20 @@ def fit_pooled(
             takes the store's mean, and a positive ``recency`` that weighs it for the level only.
         key: The columns that identify a sample, ``store`` among them.
         pools: Groupings of the samples whose members share effects, widest first; ``[]`` is all.
-        own_penalty: How firmly a key's coefficients are held to those of its pools.
+        own_penalty: How firmly a key's coefficients are held to those of its pools; one figure
+            for all terms, or one for each.
+        outlier_residuals: Days further than so many median residuals from a first fit do not shape
+            the final one. None keeps all days.
 
     Returns:
         The samples' other columns with the ``level`` of the target at the ``centre`` of the terms,
-        the ``coefficients`` and their ``standard_errors``. What a key has too few days for is null.
+        the ``coefficients`` and their ``standard_errors``, and the number of ``outliers``. What a
+        key has too few days for is null.
     """
     kept = samples.drop("days", "targets").schema
     shards = cogroup_in_shards(samples, terms, "store", key, _KEYS_PER_SHARD)
-    sums = shards.applyInArrow(_least_squares_sums(kept.names), StructType([*kept, *_SUMS]))
+    summarise = _least_squares_sums(kept.names, outlier_residuals)
+    sums = shards.applyInArrow(summarise, StructType([*kept, *_SUMS]))
     model = checkpoint(sums.withColumn("coefficients", F.transform("centre", lambda _: F.lit(0.0))))
     for pool in pools:
         model = checkpoint(_shifted(_with_pool_step(model, pool)))
@@ -70,6 +79,7 @@ def fit_pooled(
     return model.withColumn("step", own).select(
         *kept.names,
         "level",
+        "outliers",
         "centre",
         _plus("coefficients", "step.change").alias("coefficients"),
         errors.alias("standard_errors"),
@@ -116,7 +126,9 @@ def _plus(first: Column | str, second: Column | str) -> Column:
     return F.zip_with(first, second, lambda a, b: a + b)
 
 
-def _least_squares_sums(kept: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _least_squares_sums(
+    kept: Sequence[str], outlier_residuals: float | None
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The ``_SUMS`` of some samples of one store. Arrays run over (k)eys, (d)ays and (t)erms."""
 
     def flat(lists: pa.ChunkedArray) -> np.ndarray:
@@ -148,14 +160,16 @@ def _least_squares_sums(kept: Sequence[str]) -> Callable[[pa.Table, pa.Table], p
         penalised = gram + _SCREENING_PENALTY * np.eye(x.shape[1])
         residuals = y - np.linalg.solve(penalised, unexplained[..., None])[..., 0] @ x.T
         misfit = np.abs(residuals - median(residuals, used))
-        # The small margin keeps rounding noise from singling out days of a perfect fit.
-        used &= misfit <= _OUTLIER_RESIDUALS * median(misfit, used) + 1e-9
+        if outlier_residuals is not None:
+            # The small margin keeps rounding noise from singling out days of a perfect fit.
+            used &= misfit <= outlier_residuals * median(misfit, used) + 1e-9
 
         gram, unexplained = moments(x, y, used)
         weights, freedom = shares(used * recency), used.sum(axis=1) - x.shape[1] - 1
         return {
             "level": np.where(used.any(axis=1), (weights * y).sum(axis=1), np.nan),
             "noise": (misfit**2).sum(axis=1, where=used) / np.where(freedom > 0, freedom, np.nan),
+            "outliers": (np.isfinite(targets) & ~used).sum(axis=1),
             "centre": np.where(used @ seen, weights @ x, np.nan),
             "gram": gram,
             "unexplained": unexplained,
@@ -176,12 +190,12 @@ def _least_squares_sums(kept: Sequence[str]) -> Callable[[pa.Table, pa.Table], p
     return sums
 
 
-def _ridge(penalty: float) -> Callable[..., Column]:
+def _ridge(penalty: float | Sequence[float]) -> Callable[..., Column]:
     @F.pandas_udf("change array<double>, variances array<double>")
     def solve(grams: pd.Series, unexplained: pd.Series) -> pd.DataFrame:
         right = np.stack(unexplained)
         size = right.shape[1]
-        inverse = np.linalg.inv(np.stack(grams).reshape(-1, size, size) + penalty * np.eye(size))
+        inverse = np.linalg.inv(np.stack(grams).reshape(-1, size, size) + np.eye(size) * penalty)
         return pd.DataFrame(
             {
                 "change": list(np.einsum("kij,kj->ki", inverse, right)),
