@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.rows import features_of, frame, friday, sales_of, stores_of
+from tests.rows import features_of, frame, friday, hour, lines_of, sales_of, stores_of
 from tillbook.analyses import conditions, offers, rankings, reports, summaries, trends
-from tillbook.quality import tables
-from tillbook.schemas import SALES
+from tillbook.models import baselines
+from tillbook.quality import deliveries, tables
+from tillbook.schemas import SALES, STORES, as_text, with_origin
 
 APRIL = datetime.date(2024, 4, 5)
 
@@ -100,5 +101,60 @@ def test_a_week_between_two_holidays_belongs_to_the_coming_one():
 def test_a_part_loaded_week_is_incomplete_and_a_lost_one_is_a_gap():
     steady = [(1, 1, friday(week), 7) for week in (0, 1, 2, 4)]
     sales = sales_of(*steady, (1, 2, friday(0), 10), (1, 2, friday(2), 20))
-    assert_rows(tables.incomplete_store_weeks(sales), [(1, friday(1), 1, 15.0, 7.0)])
+    assert_rows(tables.incomplete_store_weeks(sales), [(1, friday(1), 1, 15.0, 7.0, 1 / 2, 1 / 7)])
     assert_rows(tables.store_reporting_gaps(sales), [(1, friday(3), friday(3), 1)])
+
+
+def one_series(*amounts):
+    return sales_of(*[(1, 1, friday(week), amount) for week, amount in enumerate(amounts)])
+
+
+def test_only_a_changed_amount_is_a_correction():
+    amounts = [(1, 10), (1, 99), (1, 7), (2, 5), (2, "5.00"), (3, 1), (3, 2), (3, "NA")]
+    lines = lines_of(*[f"1,{dept},05/01/2024,{amount}," for dept, amount in amounts])
+    assert_rows(deliveries.sales_corrections(lines), [(1, 3, 2, -2.0, 4.0, 0)])
+
+
+def test_reconciling_names_each_kind_of_difference():
+    lines = lines_of(*[f"1,{dept},05/01/2024,5," for dept in range(4)], "1,0,12/01/2024,5,")
+    loaded = sales_of(*[(1, dept, friday(0), n) for dept, n in [(1, 5), (2, 5), (2, 5), (3, 6)]])
+    expected = [
+        (1, 0, friday(0), 5.0, 0, None, "not_loaded"),
+        (1, 2, friday(0), 5.0, 2, 10.0, "loaded_repeatedly"),
+        (1, 3, friday(0), 5.0, 1, 6.0, "amount_differs"),
+    ]
+    assert_rows(deliveries.sales_reconcile(lines, loaded), expected)
+
+
+def test_joins_lose_unmatched_sales_and_multiply_repeated_keys():
+    features = features_of((1, friday(0), {"cpi": 1.0}), (1, friday(0), {"cpi": 2.0}))
+    audit = tables.join_loss_audit(one_series(10, 7), features, stores_of(*[(1, "A", 1)] * 2))
+    assert_rows(audit, [(1, 2, 1, 7.0, 3, 30.0)])
+
+
+def test_a_type_holds_from_the_day_its_line_arrived():
+    sent = [("a", 2, hour(23), "1", "a", "5"), ("b", 2, hour(8 * 24), "1", "B", "5")]
+    sales = sales_of(*[(1, 1, friday(week), week) for week in (7, 8, 9, 10)])
+    found = summaries.sales_by_type_as_of(sales, frame(with_origin(as_text(STORES)), sent))
+    assert_rows(found, [(None, 2024, 1, 1, 7.0), ("A", 2024, 1, 2, 17.0), ("B", 2024, 1, 1, 10.0)])
+
+
+def test_an_outlier_lies_more_than_five_median_deviations_away():
+    found = trends.outlier_weeks(one_series(5, 9, 9, 10, 10, 10, 11, 11, 15.01))
+    assert_rows(found, [(1, 1, friday(8), 15.01, 10.0, 1.0, "high")])
+
+
+def test_one_extreme_week_can_hide_another_until_the_next_pass():
+    found = baselines.normal_week_baseline(one_series(*[10] * 12, 20, 1000))
+    assert_rows(found, [(1, 1, 14, 12, 2, 10.0)])
+
+
+def test_smoothing_moves_the_level_by_three_tenths_and_the_trend_by_one():
+    found = baselines.smoothed_forecast(one_series(100, 200, 133))
+    assert_rows(found, [(1, 1, 3, friday(2), 133.0, 136.0)])
+
+
+def test_a_part_loaded_week_stands_out_from_the_stores_usual_share():
+    sold = [(1, dept, friday(week), 10) for dept in range(4) for week in range(5)]
+    sales = sales_of(*[row for row in sold if row[2] != friday(2) or row[1] == 0])
+    assert_rows(tables.incomplete_store_weeks(sales), [(1, friday(2), 3, 30.0, 10.0, 0.75, 0.15)])

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query survives a large cluster."""
 
+import datetime
 import re
 from types import SimpleNamespace
 
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import features_of, friday, sales_of, spark_settings
-from tillbook.analyses import conditions, reports
+from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
+from tillbook.models import planning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
 from tillbook.schemas import SALES
-from tillbook.sources.parquet import YEAR, PeriodTable
+from tillbook.sources.parquet import MONTH, YEAR, PeriodTable
+from tillbook.streaming.offers import pair_lines
 from tillbook.workspace import checkpoint, shared_folder
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,10 +64,27 @@ def test_offer_reports_join_on_the_partitioning_of_their_totals(awkward):
     assert plan.count("Exchange") == 2
 
 
-def test_the_leap_year_report_skips_the_partitions_of_other_years(spark, tmp_path):
-    PeriodTable(spark, f"{tmp_path}/sales", SALES, YEAR).overwrite(sales_of((1, 1, friday(0), 1)))
-    report = reports.leap_year_sales_by_store(spark.read.parquet(f"{tmp_path}/sales"))
-    assert re.search(r"PartitionFilters: \[[^\]]*year", plan_of(report))
+@pytest.mark.parametrize("period", [YEAR, MONTH])
+def test_leap_year_reports_skip_the_partitions_of_other_years(spark, tmp_path, period):
+    PeriodTable(spark, f"{tmp_path}/sales", SALES, period).overwrite(sales_of((1, 1, friday(0), 1)))
+    sales = spark.read.parquet(f"{tmp_path}/sales")
+    for report in (reports.leap_year_sales_by_store, rankings.worst_leap_year_store):
+        assert re.search(r"PartitionFilters: \[[^\]]*year", plan_of(report(sales)))
+
+
+def test_planning_reduces_the_sales_in_one_scan_with_a_pushed_date_bound(awkward, monkeypatch):
+    store, plans = planning.stored, []
+
+    def note_and_store(rows, label):
+        plans.append(plan_of(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(planning, "stored", note_and_store)
+    history = planning.DemandHistory.of(awkward.sales, friday(0))
+    [plan] = plans
+    assert plan.count("sales_data.parquet") == 1
+    assert "LessThanOrEqual(date,2024-01-08)" in plan
+    assert "sales_data.parquet" not in plan_of(history.weeks)
 
 
 @pytest.fixture
@@ -106,6 +126,13 @@ def test_a_crowded_store_week_is_split_in_row_level_joins(crowded_sales, awkward
             assert "skew=true" in final_plan_of(result)
 
 
+def test_a_crowded_store_week_is_split_when_a_stream_pairs_it_with_offers(crowded_sales):
+    sales = checkpoint(crowded_sales.withColumn("sales_at", F.localtimestamp()))
+    offers = checkpoint(sales.where("dept < 3").selectExpr("store", "date", "sales_at features_at"))
+    with spark_settings(LITTLE_IS_SKEWED):
+        assert "skew=true" in final_plan_of(pair_lines(sales, offers, datetime.timedelta(days=1)))
+
+
 def test_a_week_repeated_in_both_tables_is_summed_before_it_is_paired():
     sales = sales_of(*[(1, 1, friday(0), amount) for amount in (1, 3, None) * 100])
     rates = [8 + step / 8 for step in range(100)]

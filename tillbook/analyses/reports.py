@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import is_leap_year
+from tillbook.functions.dates import calendar_year, is_leap_year
 from tillbook.functions.measures import (
     HIGH_UNEMPLOYMENT,
     exact_mean,
@@ -93,10 +93,9 @@ def holiday_avg_by_store(sales: DataFrame) -> DataFrame:
 def leap_year_sales_by_store(sales: DataFrame) -> DataFrame:
     """Each store's sales over all leap years.
 
-    A table with a ``year`` partition column is filtered on it, so other years are not read.
+    Of a table that is partitioned by year or month, other years are not read.
     """
-    year = F.col("year") if "year" in sales.columns else F.year("date")
-    return total_sales(sales.where(is_leap_year(year)), "store")
+    return total_sales(sales.where(is_leap_year(calendar_year(sales.columns))), "store")
 
 
 def high_unemployment_avg_sales(

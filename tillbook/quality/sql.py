@@ -6,7 +6,6 @@ from tillbook.operators.sql import (
     PARSED_SALES,
     SALES_FILE_LINES,
     SERIES_WEEKS,
-    STORE_WEEKS,
     USABLE,
     finite,
     number,
@@ -109,13 +108,20 @@ FROM (
 WHERE date - previous > 7"""
 
 INCOMPLETE_STORE_WEEKS = f"""
-WITH sold AS (FROM {SERIES_WEEKS} WHERE dayname(date) = 'Friday')
-SELECT week.store, week.date, count(*) AS missing_depts,
-    sum(earlier.weekly_sales + later.weekly_sales) / 2 AS missing_sales,
-    CAST(week.weekly_sales AS DOUBLE) AS reported_sales
-FROM {STORE_WEEKS} week
-JOIN sold earlier ON earlier.store = week.store AND earlier.date = week.date - 7
-JOIN sold later
-    ON later.store = week.store AND later.dept = earlier.dept AND later.date = week.date + 7
-WHERE NOT EXISTS (FROM sold WHERE store = week.store AND dept = earlier.dept AND date = week.date)
-GROUP BY ALL"""
+WITH sold AS (FROM {SERIES_WEEKS} WHERE dayname(date) = 'Friday'),
+reported AS (
+    SELECT store, date, count(*) AS depts, CAST(sum(weekly_sales) AS DOUBLE) AS reported_sales
+    FROM sold GROUP BY ALL),
+missing AS (
+    SELECT store, earlier.date + 7 AS date, count(*) AS missing_depts,
+        sum(earlier.weekly_sales + later.weekly_sales) / 2 AS missing_sales
+    FROM sold earlier JOIN sold later USING (store, dept)
+    WHERE later.date = earlier.date + 14 AND NOT EXISTS (
+        FROM sold WHERE store = earlier.store AND dept = earlier.dept AND date = earlier.date + 7)
+    GROUP BY ALL)
+SELECT store, date, missing_depts, missing_sales, reported_sales,
+    missing_depts / (missing_depts + depts) AS missing_share,
+    sum(missing_depts) OVER weeks / (sum(missing_depts) OVER weeks + sum(depts) OVER weeks)
+        AS usual_missing_share
+FROM reported LEFT JOIN missing USING (store, date)
+WINDOW weeks AS (PARTITION BY store) QUALIFY missing_depts IS NOT NULL"""

@@ -6,14 +6,14 @@ it looks for cannot blow up the check itself.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import WEEK_DAYS, is_friday
 from tillbook.functions.measures import exact_sum, varies
 from tillbook.operators.cleaning import finite_measures
 from tillbook.operators.joins import join_calendar
-from tillbook.operators.weekly import by_day, holiday_calendar, known, series_weeks, store_weeks
+from tillbook.operators.weekly import by_day, holiday_calendar, known, series_weeks
 from tillbook.schemas import ECONOMY, MEASURES, SALES_KEY, SERIES, STORE_WEEK
 from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE
 
@@ -149,7 +149,9 @@ def incomplete_store_weeks(sales: DataFrame) -> DataFrame:
     """The reported Fridays of a store that lack departments which sold the week before and after.
 
     A part-loaded week is no reporting gap and passes for a weak one. ``missing_sales`` estimates
-    what it lacks as the mean of those departments' two neighbouring weeks.
+    what it lacks as the mean of those departments' two neighbouring weeks. Some stores skip a few
+    departments every week, so compare ``missing_share``, of the departments expected, with the
+    store's ``usual_missing_share`` over all its weeks.
     """
     fridays = sales.where(is_friday(F.col("date")))
     following = F.lead(F.struct("date", "weekly_sales")).over(by_day(*SERIES))
@@ -164,5 +166,19 @@ def incomplete_store_weeks(sales: DataFrame) -> DataFrame:
             (exact_sum(both_neighbours) / 2).alias("missing_sales"),
         )
     )
-    reported = F.col("weekly_sales").cast("double").alias("reported_sales")
-    return missing.join(store_weeks(fridays).select(*STORE_WEEK, reported), STORE_WEEK)
+    absent = F.zeroifnull("missing_depts")
+    expected, all_weeks = F.col("depts") + absent, Window.partitionBy("store")
+    usual = F.sum(absent).over(all_weeks) / F.sum(expected).over(all_weeks)
+    return (
+        series_weeks(fridays)
+        .groupBy(*STORE_WEEK)
+        .agg(F.count("*").alias("depts"), exact_sum("weekly_sales").alias("reported_sales"))
+        .join(missing, STORE_WEEK, "left")
+        .select(
+            *missing.columns,
+            "reported_sales",
+            (absent / expected).alias("missing_share"),
+            usual.alias("usual_missing_share"),
+        )
+        .where(known("missing_depts"))
+    )
