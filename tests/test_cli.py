@@ -95,6 +95,15 @@ def test_upkeep_of_partitioned_tables(run, database, rows_in):
     assert [rows_in(name) for name in folders] == [2, 1, 1, 2, 1, 1]
 
 
+def test_upkeep_of_the_catalog(spark, run, awkward, database):
+    run(f"start-catalog {awkward.folder} {database}")
+    run(f"append-backfill ~/sales {database} ~/skipped --extra 'remark string'")
+    assert "months_touched" in run(f"refresh-catalog ~/sales ~/features {database} ~/refreshed")
+    run(f"consolidate-history ~/stores ~/sales catalog:{database} ~/sales {database} ~/findings")
+    newest = spark.table(f"{database}.sales_history").where("source = 'sales_raw'")
+    assert_rows(newest.select("store", "dept", "weekly_sales"), [(1, 1, 100)])
+
+
 def test_copies_of_a_data_folder(run, awkward, rows_in):
     run(f"partition sales {awkward.folder} ~/yearly --period year")
     run(f"repair-sales {awkward.folder} ~/repaired")
@@ -106,6 +115,8 @@ def test_streams(run, awkward):
     assert "100.0" in run("stream weekly-top-store ~/sales ~/board --csv maxFilesPerTrigger=5")
     assert "100.0" in run(f"stream-holiday-averages ~/sales {awkward.folder} ~/averages")
     assert "100.0" in run("stream-offer-sales ~/sales ~/features ~/offers")
+    run(f"learn-model {awkward.folder} ~/model 2024-03-01")
+    assert "100.0" in run("stream-scores ~/sales ~/model 2024-03-01 ~/scores")
 
 
 def test_a_failed_job_ends_the_process_with_an_error(landing, tmp_path):

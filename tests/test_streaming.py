@@ -13,12 +13,16 @@ from tests.rows import (
     hour,
     land,
     sale,
+    sales_of,
     stores_of,
 )
+from tillbook.models.scoring import learn_sales_model
 from tillbook.sources.landing import Landing
+from tillbook.streaming import boards
 from tillbook.streaming.boards import HolidayAverages, StoreWeekTotals, WeeklyTopStore
 from tillbook.streaming.monitors import QualityWindows, SilentStores
 from tillbook.streaming.offers import OfferSales
+from tillbook.streaming.scores import SalesScores
 from tillbook.streaming.tables import FeaturesUpsert, SalesIngest
 
 DAY = "05/01/2024"
@@ -176,3 +180,54 @@ def test_late_signs_of_life_cancel_or_split_a_silence(spark, landing, folder):
     sign_of_life(1, 240)
     sign_of_life(2, 241)
     assert_rows(result_after_crash(job), [(2, hour(0), hour(241)), (2, hour(241), None)])
+
+
+def test_one_stores_file_totals_only_that_store_again(spark, landing, folder, monkeypatch):
+    job, upsert, totalled = WeeklyTopStore(spark, str(landing), folder), boards.upsert, []
+
+    def note_and_upsert(table, totals, key):
+        totalled.extend(row.store for row in totals.collect())
+        return upsert(table, totals, key)
+
+    land(landing / "a.csv", SALES_HEADER, *[f"{store},1,{DAY},{store}," for store in range(9)])
+    job.catch_up()
+    monkeypatch.setattr(boards, "upsert", note_and_upsert)
+    land(landing / "b.csv", SALES_HEADER, f"8,1,{DAY},0,", at_hour=1)
+    assert_rows(job.catch_up().result(), [(friday(0), 7, 7.0, 9)])
+    assert totalled == [8]
+
+
+def test_one_stores_sign_of_life_rewrites_only_its_bucket(spark, landing, folder):
+    job = SilentStores(spark, str(landing), folder)
+    land(landing / "a.csv", SALES_HEADER, *[f"{store},,,," for store in range(30)])
+    job.catch_up()
+    before = data_files(f"{folder}/spells")
+    land(landing / "b.csv", SALES_HEADER, "0,,,,", at_hour=300)
+    silences = [(store, hour(0), None if store else hour(300)) for store in range(30)]
+    assert_rows(job.catch_up().result(), silences)
+    assert len(before - data_files(f"{folder}/spells")) == 1 < len(before)
+
+
+def test_offer_pairs_keep_one_folder_a_week_and_few_files(spark, landing, folder, monkeypatch):
+    monkeypatch.setattr(OfferSales, "batches_per_compaction", 3)
+    land(landing / "features" / "a.csv", FEATURES_HEADER, feature_line(1, DAY, markdown1=5))
+    for dept in range(4):
+        land(landing / "sales" / f"{dept}.csv", SALES_HEADER, f"1,{dept},{DAY},5,")
+    sales = Landing(f"{landing}/sales", options={"maxFilesPerTrigger": "1"})
+    assert OfferSales(spark, sales, f"{landing}/features", folder).catch_up().result().count() == 4
+    for table in ("sales_lines", "pairs"):
+        files = data_files(f"{folder}/{table}")
+        assert (len(files), len({file.parent for file in files})) == (2, 1)
+
+
+def test_scores_follow_corrections_and_only_read_the_model(spark, landing, folder, tmp_path):
+    model, steady = f"{tmp_path}/model", [(1, 1, friday(-week), 100) for week in range(1, 30)]
+    learn_sales_model(sales_of(*steady, *steady[:5], (1, 2, friday(0), 7)), friday(0), model)
+    job, files = SalesScores(spark, str(landing), model, friday(0), folder), data_files(model)
+    land(landing / "a.csv", SALES_HEADER, f"1,1,{DAY},900,", f"1,2,{DAY},5,", "1,1,29/12/2023,1,")
+    job.catch_up()
+    land(landing / "b.csv", SALES_HEADER, f"1,1,{DAY},90,", at_hour=1)
+    land(landing / "stale.csv", SALES_HEADER, f"1,2,{DAY},6,", at_hour=-1)
+    expected = [(1, 1, friday(0), 90.0, 100.0, -10.0), (1, 2, friday(0), 5.0, None, None)]
+    assert_rows(result_after_crash(job), expected)
+    assert data_files(model) == files

@@ -1,5 +1,6 @@
 """How a command declares its arguments, and the arguments that several commands share."""
 
+import datetime
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.schemas import NO_COLUMNS
 from tillbook.sources.landing import Landing
 from tillbook.sources.parquet import MONTH, WEEK, YEAR
 from tillbook.sources.relational import Database
@@ -80,6 +82,7 @@ SOURCE = landing_folders(source="the folder of landed CSV files")
 DATA = argument("data", "a folder of <table>.parquet, or catalog:<database>")
 DATABASE = argument("database", "the catalog database")
 PERIOD = argument("--period", "how the table is partitioned", choices=PERIODS, default="month")
+EXTRA = argument("--extra", "further columns of the files, such as 'remark string, till int'")
 SHOW = argument("--show", "how many rows to print", type=int, default=20)
 
 
@@ -88,6 +91,16 @@ def landing(args: Namespace, name: str = "source") -> Landing:
     return Landing(getattr(args, name), args.bundled, dict(args.csv))
 
 
+def date_argument(name: str, purpose: str) -> Argument:
+    """An argument that is a date, written yyyy-mm-dd."""
+    return argument(name, purpose, type=datetime.date.fromisoformat)
+
+
+def extra_columns(args: Namespace) -> StructType:
+    """The columns that ``--extra`` declares."""
+    return StructType.fromDDL(args.extra) if args.extra else NO_COLUMNS
+
+
 def landed_lines(spark: SparkSession, args: Namespace, table: StructType) -> DataFrame:
     """The lines of the ``source`` folder with their whole origin."""
     source = landing(args)

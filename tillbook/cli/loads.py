@@ -5,12 +5,15 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tillbook.cli.arguments import (
+    DATA,
     DATABASE,
+    EXTRA,
     SHOW,
     SOURCE,
     argument,
     command,
     connection,
+    extra_columns,
     flag,
     landed_lines,
     landing,
@@ -18,25 +21,35 @@ from tillbook.cli.arguments import (
     relational,
     show,
 )
-from tillbook.plans import backfill, chains, ingest, loading, monitoring
+from tillbook.plans import backfill, chains, history, ingest, loading, monitoring
 from tillbook.quality.files import sales_file_audit
 from tillbook.schemas import SALES
 from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE
+from tillbook.sources.dataset import Dataset
 from tillbook.sources.parquet import save
 from tillbook.sources.textfiles import read_files
 
 _BACKFILL = argument("source", "the folder of back-filled files")
 _PROCESSED = argument("target", "the processed CSV folder to replace")
+_SKIPPED = argument("skipped", "the folder for what is left out")
 _WORK_FOLDER = argument("folder", "the folder for the run's files")
 _SALES_TABLE = argument("--sales-table", "the relational sales table", default=SALES_TABLE)
 _STORES_TABLE = argument("--stores-table", "the relational store table", default=STORES_TABLE)
 _DELIVERIES = {"sales": "the landed sales files", "features": "the landed feature files"}
 
 
-@command(*SOURCE, _PROCESSED, flag("--single-file", "write one file, through one task"))
+@command(
+    *SOURCE,
+    _PROCESSED,
+    flag("--single-file", "write one file, through one task"),
+    argument("--quarantine", "a folder for the lines with unreadable values, as they were sent"),
+    EXTRA,
+)
 def clean_sales(spark: SparkSession, args: Namespace) -> None:
     """Clean sales files into one processed CSV folder without repeated rows."""
-    ingest.clean_sales_folder(spark, landing(args), args.target, args.single_file)
+    ingest.clean_sales_folder(
+        spark, landing(args), args.target, args.single_file, extra_columns(args), args.quarantine
+    )
 
 
 @command(
@@ -56,16 +69,40 @@ def audit_files(spark: SparkSession, args: Namespace) -> None:
     show(audit.groupBy("status").count(), args)
 
 
-@command(_BACKFILL, _PROCESSED, argument("skipped", "the folder for what is left out"))
+@command(_BACKFILL, _PROCESSED, _SKIPPED, EXTRA)
 def merge_backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge sales files of differing layouts, matching their columns by name."""
-    backfill.merge_sales_by_header(spark, args.source, args.target, args.skipped)
+    extra = extra_columns(args)
+    backfill.merge_sales_by_header(spark, args.source, args.target, args.skipped, extra)
+
+
+@command(_BACKFILL, DATABASE, _SKIPPED, EXTRA)
+def append_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Append new back-filled rows to the catalog's monthly sales table, which gains --extra."""
+    backfill.append_backfill(spark, args.source, args.database, args.skipped, extra_columns(args))
+
+
+@command(
+    argument("prefix", "the folder of old processed files"),
+    argument("backfill", "the folder of back-filled files"),
+    DATA,
+    *SOURCE,
+    DATABASE,
+    argument("report", "the folder for rows set aside, refused files and skipped lines"),
+)
+def consolidate_history(spark: SparkSession, args: Namespace) -> None:
+    """Publish one figure per store, department and week from all sources, with its origin."""
+    loaded = Dataset(spark, args.data).sales
+    history.consolidate_history(
+        spark, args.prefix, args.backfill, loaded, landing(args), args.database, args.report
+    )
 
 
-@command(*SOURCE, DATABASE, argument("--table", "the catalog table", default=FEATURES_TABLE))
+@command(*SOURCE, DATABASE, argument("--table", "the catalog table", default=FEATURES_TABLE), EXTRA)
 def publish_features(spark: SparkSession, args: Namespace) -> None:
     """Clean feature files and replace the catalog's features table with them."""
-    ingest.publish_features(spark, landing(args), args.database, args.table)
+    extra = extra_columns(args)
+    ingest.publish_features(spark, landing(args), args.database, args.table, extra=extra)
 
 
 @command(

@@ -14,10 +14,12 @@ from tillbook.cli.arguments import (
     argument,
     command,
     connection,
+    date_argument,
     flag,
     relational,
     show,
 )
+from tillbook.models import planning, stock
 from tillbook.plans import monitoring, suite
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.parquet import save
@@ -85,3 +87,20 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def check_quality(spark: SparkSession, args: Namespace) -> None:
     """Count the faults in the three loaded tables and log the counts."""
     show(monitoring.check_quality(Dataset(spark, args.data), args.log, args.max_share), args)
+
+
+@command(
+    DATA,
+    argument("output", "the folder under which demand and stock are written"),
+    date_argument("--as-of", "the last week to learn from; by default the last trading week"),
+    argument("--service-level", "how often stock should suffice", type=float, default=0.95),
+)
+def plan(spark: SparkSession, args: Namespace) -> None:
+    """Write the 13-week demand plan and the stock levels as of a date."""
+    data = Dataset(spark, args.data)
+    demand = planning.demand_plan(data.sales, data.features, data.stores, as_of=args.as_of)
+    save(demand, f"{args.output}/demand")
+    levels = stock.stock_levels(
+        data.sales, data.features, args.as_of, service_level=args.service_level
+    )
+    save(levels, f"{args.output}/stock")

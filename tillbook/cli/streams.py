@@ -10,15 +10,18 @@ from tillbook.cli.arguments import (
     SOURCE,
     argument,
     command,
+    date_argument,
     landing,
     landing_folders,
     show,
 )
+from tillbook.models.scoring import learn_sales_model
 from tillbook.sources.dataset import Dataset
 from tillbook.streaming.boards import HolidayAverages, StoreWeekTotals, WeeklyTopStore
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.monitors import QualityWindows, SilentStores
 from tillbook.streaming.offers import OfferSales
+from tillbook.streaming.scores import SalesScores
 from tillbook.streaming.tables import FeaturesUpsert, SalesIngest
 
 _JOBS = {
@@ -60,3 +63,20 @@ def stream_holiday_averages(spark: SparkSession, args: Namespace) -> None:
 def stream_offer_sales(spark: SparkSession, args: Namespace) -> None:
     """Pair landing sales lines with the offers of their store and week, whichever comes first."""
     _run(OfferSales(spark, landing(args, "sales"), landing(args, "features"), args.folder), args)
+
+
+@command(DATA, argument("model", "the folder to replace"), date_argument("before", "the cut-off"))
+def learn_model(spark: SparkSession, args: Namespace) -> None:
+    """Learn what each store department should sell, from the sales before a date, and store it."""
+    learn_sales_model(Dataset(spark, args.data).sales, args.before, args.model)
+
+
+@command(
+    *SOURCE,
+    argument("model", "the folder of the stored model"),
+    date_argument("since", "the first date to score"),
+    *_RUN,
+)
+def stream_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score landing sales against a stored model, without learning again."""
+    _run(SalesScores(spark, landing(args), args.model, args.since, args.folder), args)

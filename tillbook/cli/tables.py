@@ -18,6 +18,7 @@ from tillbook.cli.arguments import (
     command,
     landed_lines,
     landing,
+    landing_folders,
     show,
 )
 from tillbook.operators import stores
@@ -103,10 +104,30 @@ def refresh_sales(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command(_TABLE, PERIOD)
+@command(DATA, DATABASE)
+def start_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Publish the loaded tables in a catalog database, with sales and features kept by month."""
+    chains.start_catalog(Dataset(spark, args.data), args.database)
+
+
+@command(
+    *landing_folders(sales="the delivered sales files", features="the delivered feature files"),
+    DATABASE,
+    argument("folder", "the folder for the reports and the lines set aside"),
+    SHOW,
+)
+def refresh_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery into the catalog's monthly tables and write the eleven reports anew."""
+    sources = landing(args, "sales"), landing(args, "features")
+    show(chains.refresh_catalog(spark, *sources, args.database, args.folder), args)
+
+
+@command(_TABLE, PERIOD, argument("--file-mib", "the size to aim for", type=int, default=128))
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that appends and streams leave in a sales table."""
-    logger.info("compacted periods: %s", maintenance.compact(_table(spark, args)))
+    """Merge the small files that appends and streams leave in a table, keeping all its columns."""
+    stored = spark.read.option("mergeSchema", True).parquet(args.table)
+    table = _table(spark, args, stored.drop(PERIODS[args.period].name).schema)
+    logger.info("compacted periods: %s", maintenance.compact(table, args.file_mib * 2**20))
 
 
 @command(DATA, _TARGET, SHOW)
