@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+LABELS = "doc_id long, toxic int"
 # Names that the operators use for their own results and working columns.
-CLASHING = (
-    "bucket copies hash ids kept key length offset row score secrets shard size start threshold tree"
-).split()
+CLASHING = [
+    *("bucket", "copies", "hash", "ids", "kept", "key", "length", "offset"),
+    *("row", "score", "secrets", "shard", "size", "start", "threshold", "tree"),
+]
 
 
 def prose(seed: int, words: int = 60, per_line: int = 15) -> str:

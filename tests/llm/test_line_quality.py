@@ -36,7 +36,7 @@ def test_measures_equal_plain_counting():
 
 
 def test_each_rule_removes_its_lines_and_prose_stays():
-    junk = ["Home | News | About us", "Read more »", "All Rights Reserved.", "BUY!! NOW!!", "no stop"]
+    junk = ["Home | News | Help", "Read more »", "All Rights Reserved.", "BUY!! NOW!!", "no stop"]
     long_remark = prose(2, 80, 80) + " It has a privacy policy."
     body = [prose(1, 90), "", "He asked: “Why?”", long_remark]
     [row] = clean_lines(numbered("\n".join([*junk[:2], *body, *junk[2:]]))).collect()

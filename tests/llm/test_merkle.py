@@ -57,9 +57,8 @@ def test_differing_branches_give_exactly_the_paragraphs_without_a_counterpart():
 def test_an_insertion_in_a_very_long_text_changes_one_section():
     lines = [f"Paragraph {number}." for number in range(20_000)]
     texts = "\n".join(lines), "\n".join([*lines[:700], "New.", *lines[700:]])
-    before, after = (
-        set(row.hash) for row in fingerprint(numbered(*texts)).select("tree.sections.hash").collect()
-    )
+    sections = fingerprint(numbered(*texts)).select("tree.sections.hash").collect()
+    before, after = (set(row.hash) for row in sections)
     assert len(before) > 1000
     assert len(before - after) == 1
     assert [row[2:] for row in edits_between(texts[:1], texts[1:])] == [([], [700])]

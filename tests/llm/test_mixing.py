@@ -25,7 +25,8 @@ def mixer(documents):
 
 
 def copies_of(mixer, targets):
-    return Counter(dict(mixer.selection(targets).where("size > 0").select("doc_id", "copies").collect()))
+    with_words = mixer.selection(targets).where("size > 0")
+    return Counter(dict(with_words.select("doc_id", "copies").collect()))
 
 
 def test_the_excess_of_full_sources_is_shared_by_weight_until_none_is_above():

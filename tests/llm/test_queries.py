@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import ODD_ROWS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import LABELS, ODD_ROWS, documents_of, prose, with_clashing_columns
 from tests.llm.test_credentials import certain_spans_by_plain_search
 from tillbook.llm import queries, sql
 from tillbook.llm.tokens import ID_TYPE
@@ -19,7 +19,8 @@ from tillbook.workspace import stored
 
 @pytest.fixture(scope="module")
 def texts(spark, sample):
-    return dict(queries.read_table(spark, sample.folder, "documents").select("doc_id", "text").collect())
+    documents = queries.read_table(spark, sample.folder, "documents")
+    return dict(documents.select("doc_id", "text").collect())
 
 
 def test_quality_measures_agree_with_sql_and_verdicts_with_the_labels(spark, sample):
@@ -32,8 +33,9 @@ def test_quality_measures_agree_with_sql_and_verdicts_with_the_labels(spark, sam
 
 def test_url_rules_agree_with_sql(spark, sample):
     ruled = F.when(F.isnotnull("rule"), F.col("verdict")).alias("verdict")
-    verdicts = queries.url_verdicts(spark, sample.folder).select("page_id", "host", "path", "rule", ruled)
-    assert_matches_sql(verdicts, sql.FITTING_URL_RULES, sample.folder)
+    verdicts = queries.url_verdicts(spark, sample.folder)
+    by_rules = verdicts.select("page_id", "host", "path", "rule", ruled)
+    assert_matches_sql(by_rules, sql.FITTING_URL_RULES, sample.folder)
 
 
 def test_the_mix_has_the_corpus_size_and_each_source_comes_near_its_target(spark, sample):
@@ -82,7 +84,7 @@ def test_every_stage_acts_on_odd_documents_and_keeps_their_columns(spark, tmp_pa
     labelled = [(100 + n, prose(100 + n) + " zug" * (n % 4 == 0)) for n in range(120)]
     planted = [(10, prose(10) + " zug"), (11, prose(5) + " more"), (12, "token=abcdefgh123")]
     labels = [(doc_id, int(text.endswith("zug"))) for doc_id, text in labelled]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     documents = with_clashing_columns(documents_of(*ODD_ROWS, *labelled, *planted))
     results = [documents.withColumn("n_chars", F.length("text").cast("long"))]
     for name, stage in corpus_pipeline.STAGES:
@@ -93,7 +95,8 @@ def test_every_stage_acts_on_odd_documents_and_keeps_their_columns(spark, tmp_pa
     ids = [Counter(row.doc_id for row in rows) for rows in (given, harmless, unique)]
     assert set(ids[0] - ids[1]) == {10, *range(100, 220, 4)}
     assert ids[1] - ids[2] == Counter([2, 3, 5, 6, 11])
-    assert [(row.text, row.n_chars) for row in set(masked) - set(unique)] == [("token=[SECRET]", 14)]
+    [changed] = set(masked) - set(unique)
+    assert (changed.text, changed.n_chars) == ("token=[SECRET]", 14)
     assert len(masked) == len(unique)
     assert set(mixed) <= set(masked) and max(Counter(mixed).values()) == 3
     assert sum(row.length for row in pieces) == sum(len(plain_ids(row.text)) for row in mixed)
@@ -101,5 +104,5 @@ def test_every_stage_acts_on_odd_documents_and_keeps_their_columns(spark, tmp_pa
 
 def test_the_pipeline_turns_no_documents_into_no_pieces(spark, tmp_path):
     documents_of().write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

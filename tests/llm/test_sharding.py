@@ -11,11 +11,11 @@ from tillbook.llm.sharding import assign_shards, write_shards
 def shards_by_recursion(rows, limit, prefix=""):
     if len(rows) <= 1 or sum(size for _, _, size in rows) <= limit:
         return {doc_id: f"b{prefix}" for doc_id, _, _ in rows}
-    halves = [
-        shards_by_recursion([row for row in rows if row[1][len(prefix)] == bit], limit, prefix + bit)
-        for bit in "01"
-    ]
-    return halves[0] | halves[1]
+    shards = {}
+    for bit in "01":
+        half = [row for row in rows if row[1][len(prefix)] == bit]
+        shards |= shards_by_recursion(half, limit, prefix + bit)
+    return shards
 
 
 def shards_of(documents, limit):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents_of, numbered, odd_documents, prose, words_of
+from tests.llm.corpus import LABELS, documents_of, numbered, odd_documents, prose, words_of
 from tillbook.llm import toxicity
 from tillbook.llm.textcnn import Network, TextClassifier
 from tillbook.llm.toxicity import ToxicityFilter, Training, calibrate
@@ -30,7 +30,7 @@ def labelled_texts(count):
 def fitted(spark):
     texts, labels = labelled_texts(300)
     marks = [*enumerate(labels), (0, 0), (1, None), (None, 1), (9999, 1)]
-    return ToxicityFilter.fit(numbered(*texts), spark.createDataFrame(marks, "doc_id long, toxic int"))
+    return ToxicityFilter.fit(numbered(*texts), spark.createDataFrame(marks, LABELS))
 
 
 def test_held_out_texts_are_judged_right(fitted):
@@ -59,7 +59,9 @@ def test_wide_filters_learn_word_order():
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     scores = {"high": (0.71, 0.95), "low": (0.05, 0.21), "plain": (0.0, 1.0)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 3
-    scored = spark.createDataFrame([*rows, ("rare", 0.1, 1)], "lang string, score double, toxic int")
+    scored = spark.createDataFrame(
+        [*rows, ("rare", 0.1, 1)], "lang string, score double, toxic int"
+    )
     assert dict(calibrate(scored, 3).collect()) == {"high": 0.72, "low": 0.2, "plain": 0.5}
 
 
@@ -69,7 +71,7 @@ def test_the_sample_stays_within_its_bounds(spark, monkeypatch):
         toxicity, "TextClassifier", lambda *sample: seen.append(sample) or TextClassifier(*sample)
     )
     texts, labels = labelled_texts(200)
-    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    marks = spark.createDataFrame(list(enumerate(labels)), LABELS)
     training = Training(max_toxic=5, max_bytes=2000, network=Network(steps=1))
     ToxicityFilter.fit(numbered(*texts), marks, training)
     [(sample, sample_labels, _)] = seen

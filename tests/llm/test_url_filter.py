@@ -1,5 +1,7 @@
 """URL rules and host reputation. All hosts and pages are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,11 +43,12 @@ def test_the_longest_rule_wins_and_odd_urls_have_a_verdict(spark, outcomes_of):
     rules = [Rule("allow", "tie.net"), Rule("block", "tie.net"), *URL_RULES]
     judged = filter_urls(pages, outcomes_of({}), rules)
     found = judged.select("url", "host", "path", "rule", "verdict", "bad").collect()
-    assert sorted(map(tuple, found), key=str) == sorted([(*row, "own") for row in expected], key=str)
+    assert Counter(found) == Counter((*row, "own") for row in expected)
 
 
 def test_hosts_are_judged_by_their_evidence_and_their_relatives(outcomes_of):
-    hosts = {f"{n}.farm.com": (9, 1) for n in range(8)} | {f"{n}.fine.com": (1, 9) for n in range(8)}
+    hosts = {f"{n}.farm.com": (9, 1) for n in range(8)}
+    hosts |= {f"{n}.fine.com": (1, 9) for n in range(8)}
     hosts |= {f"site{n}.com": (0, 5) for n in range(8)}
     hosts |= {"new.farm.com": (0, 0), "unlucky.fine.com": (2, 0), "hacked.fine.com": (3000, 0)}
     outcomes = outcomes_of(hosts | {"new.fine.com": (0, 0)})

@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.batches import hash_strings, offsets_of, places_within, split_words
+from tillbook.llm.batches import hash_strings, offsets_of, split_words
 
 # A component is stored as 16 random bits that name its point.
 COMPONENT_TYPE = np.dtype("<u2")

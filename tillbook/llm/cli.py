@@ -62,7 +62,9 @@ def drop_toxic(spark: SparkSession, args: Namespace) -> None:
     (fitted.judge if args.report else fitted.keep_harmless)(documents).write.parquet(args.target)
 
 
-@command(*_FOLDERS, argument("--threshold", "the least similarity", type=float, default=0.8), _REPORT)
+@command(
+    *_FOLDERS, argument("--threshold", "the least similarity", type=float, default=0.8), _REPORT
+)
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Keep one document of each group of exact and near copies."""
     operator = duplicate_classes if args.report else drop_near_duplicates
@@ -106,10 +108,13 @@ def shard(spark: SparkSession, args: Namespace) -> None:
     sharding.write_shards(assigned, args.target)
 
 
-@command(*_FOLDERS, *_VOCABULARY, argument("--capacity", "ids per sequence", type=int, default=1024))
+@command(
+    *_FOLDERS, *_VOCABULARY, argument("--capacity", "ids per sequence", type=int, default=1024)
+)
 def pack(spark: SparkSession, args: Namespace) -> None:
     """Tokenize the documents and write them packed into training sequences."""
-    pieces = packing.pack(_read(spark, args), Vocabulary(args.tokenizer, args.end_id), args.capacity)
+    vocabulary = Vocabulary(args.tokenizer, args.end_id)
+    pieces = packing.pack(_read(spark, args), vocabulary, args.capacity)
     packing.sequences(pieces).write.parquet(args.target)
 
 

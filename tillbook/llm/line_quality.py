@@ -69,7 +69,7 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> D
     (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in windows that
     occur more than once). Too few or too many repeated words make ``base_failed`` true.
     ``n_<rule>_lines`` count the removed lines and ``lost_share`` is their share of the characters.
-    A document is kept unless it failed or lost more than the allowed share; exactly that is allowed.
+    A document is kept unless it failed or lost more than the allowed share.
 
     Blank lines stay. A null or empty text has all counts 0 and is rejected as too short. Every row
     is judged for itself, so repeated rows and null ids do not matter.
@@ -118,7 +118,9 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
     return F.transform(
         F.split(text, "\n"),
         lambda line: F.struct(
-            line.alias("text"), F.length(line).alias("chars"), failed_rule(line, rules).alias("rule")
+            line.alias("text"),
+            F.length(line).alias("chars"),
+            failed_rule(line, rules).alias("rule"),
         ),
     )
 

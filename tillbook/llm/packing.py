@@ -52,12 +52,13 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 1024) ->
 def sequences(pieces: DataFrame) -> DataFrame:
     """Assemble placed pieces: ``sequence_id``, ``ids``, and each piece's document and length."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -78,9 +78,11 @@ class RecordSet:
         """
         if Location(self._spark, f"{self._folder}/manifest").exists():
             raise FileExistsError(f"{self._folder} already holds a record set")
-        order = ["doc_id", F.xxhash64("text")]
+        # The row number lets a range end amid the copies of a much repeated row.
+        order = ["doc_id", F.xxhash64("text"), "row"]
         written = (
             documents.select(document_id(), document_text())
+            .withColumn("row", F.monotonically_increasing_id())
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .mapInArrow(
@@ -201,8 +203,8 @@ def _write_file(folder: str, name: str, documents: Iterator[Document], file_byte
 
 def _scan_files(folder: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def scan(file: dict) -> Iterator[tuple[int, Document]]:
-        start = file["start"]
-        with system.open_input_stream(f"{path}/{file['file']}.records", None, _BUFFER_BYTES) as data:
+        start, name = file["start"], f"{path}/{file['file']}.records"
+        with system.open_input_stream(name, None, _BUFFER_BYTES) as data:
             for _ in range(file["n_records"]):
                 doc_id, ids = read_record(data)
                 yield start, (doc_id, ids)

@@ -86,7 +86,8 @@ class TextClassifier:
         # Blocks of positions keep the responses in the processor's cache, also for one huge text.
         for first in range(0, starts[-1], 4096):
             end = min(first + 4096, starts[-1])
-            responses = self._filters @ self._windows(vectors[codes[first : end + self._span - 1]]).T
+            windows = self._windows(vectors[codes[first : end + self._span - 1]])
+            responses = self._filters @ windows.T
             low, high = starts.searchsorted(first, "right") - 1, starts.searchsorted(end)
             found = np.maximum.reduceat(responses, np.maximum(starts[low:high] - first, 0), axis=1)
             np.maximum(peaks[:, low:high], found, out=peaks[:, low:high])
@@ -161,7 +162,7 @@ class TextClassifier:
         moments = [np.zeros((2, *layer.shape)) for layer in layers]
         kinds = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(1, network.steps + 1):
-            batch = np.concatenate([random.choice(kind, network.batch_texts // 2) for kind in kinds])
+            batch = np.hstack([random.choice(kind, network.batch_texts // 2) for kind in kinds])
             rows = np.concatenate([examples[at] for at in batch])
             rows[random.random(len(rows)) < network.word_dropout, 0] = 0
             offsets = offsets_of(np.array([len(examples[at]) for at in batch]))

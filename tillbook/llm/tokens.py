@@ -36,7 +36,9 @@ class Vocabulary:
         """A file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), end_id)
 
-    def encode(self, documents: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    def encode(
+        self, documents: pa.RecordBatch
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For runs of the documents: their ``doc_id``, their ids back to back, and the offsets."""
         done = 0
         for texts in portions(documents["text"], _PORTION_BYTES):

@@ -64,7 +64,8 @@ class ToxicityFilter:
             examples["text"].combine_chunks(), examples["toxic"].to_numpy(), training.network
         )
         classifier = documents.sparkSession.sparkContext.broadcast(fitted)
-        scored = join_stored_lookup(texts, marks, ["doc_id"]).withColumn("score", _score(classifier))
+        labelled = join_stored_lookup(texts, marks, ["doc_id"])
+        scored = labelled.withColumn("score", _score(classifier))
         return cls(classifier, checkpoint(calibrate(scored, training.min_calibration)))
 
     def judge(self, documents: DataFrame) -> DataFrame:

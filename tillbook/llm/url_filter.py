@@ -131,10 +131,9 @@ def host_reputation(outcomes: DataFrame, reputation: Reputation = Reputation())
     posterior = levels["crawl"].withColumn("bad_share", F.expr("(bad + 0.5D) / (labelled + 1)"))
     for parent, child in pairwise(reversed(_LEVELS)):
         priors = posterior.select(parent, F.col("bad_share").alias("prior"))
-        posterior = join_lookup(levels[child], priors, [parent]).withColumn(
-            "bad_share",
-            (F.col("bad") + strength[child] * F.col("prior")) / (F.col("labelled") + strength[child]),
-        )
+        bad = F.col("bad") + strength[child] * F.col("prior")
+        mean = bad / (F.col("labelled") + strength[child])
+        posterior = join_lookup(levels[child], priors, [parent]).withColumn("bad_share", mean)
     share = F.col("bad_share")
     spread = F.sqrt(share * (1 - share) / (F.col("labelled") + strength["host"] + 1))
     low = F.greatest(share - NormalDist().inv_cdf(reputation.confidence) * spread, F.lit(0.0))
@@ -201,7 +200,9 @@ def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
     ]
