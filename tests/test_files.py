@@ -149,7 +149,7 @@ def test_the_audit_of_a_folder_lists_every_file(spark, backfill):
 
 @pytest.fixture
 def hidden(tmp_path):
-    """A folder with four deliveries, three of them hidden, among markers and an unfinished upload."""
+    """Four deliveries, three of them hidden, among markers and an unfinished upload."""
     folder = tmp_path / "week 7"
     for store, name in enumerate(["a.csv", "_b.csv", "_retry/c.csv", "north/far/.d.csv"], 1):
         land(folder / name, SALES_HEADER, f"{store},1,05/01/2024,5,", at_hour=store)
@@ -163,8 +163,10 @@ def test_hidden_deliveries_count_under_their_own_names_and_times(spark, hidden,
     assert_rows(clean_sales_folder(spark, hidden, f"{tmp_path}/processed"), expected)
     merged = merge_sales_by_header(spark, hidden, f"{tmp_path}/merged", f"{tmp_path}/skipped")
     assert_rows(merged, expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/skipped"), [("north/.upload", "not_csv", None, None)])
-    origins = Landing(hidden).read(spark, SALES).where("store > 2").select("file_name", "arrived_at")
+    skipped = spark.read.parquet(f"{tmp_path}/skipped")
+    assert_rows(skipped, [("north/.upload", "not_csv", None, None)])
+    lines = Landing(hidden).read(spark, SALES)
+    origins = lines.where("store > 2").select("file_name", "arrived_at")
     assert_rows(origins, [("_retry/c.csv", hour(3)), ("north/far/.d.csv", hour(4))])
 
 

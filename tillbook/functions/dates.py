@@ -19,7 +19,7 @@ def is_leap_year(year: Column) -> Column:
 
 
 def calendar_year(columns: Collection[str]) -> Column:
-    """A row's year. A partition column is used if there is one, so that filters skip other years."""
+    """A row's year. It comes from a partition column, if any, so that filters skip years."""
     if "year" in columns:
         return F.col("year")
     return F.expr("year_month DIV 100") if "year_month" in columns else F.year("date")

@@ -145,11 +145,12 @@ def fit_demand(
     offer, *others = [(term, own_penalty) for term in _terms(origin, guards)]
     columns, penalties = zip(*(offer_terms or [offer]), *others)
     years = _years_from(origin)
+    recency = F.pow(2.0, _clamped(years, guards.trend_years) / _LEVEL_HALF_LIFE_YEARS)
     terms = checkpoint(
         conditions.select(
             "store",
             F.unix_date("date").alias("day"),
-            F.pow(2.0, _clamped(years, guards.trend_years) / _LEVEL_HALF_LIFE_YEARS).alias("recency"),
+            recency.alias("recency"),
             F.array(*columns).alias("terms"),
             (F.abs(years) > guards.trend_years).alias("remote"),
             (F.greatest(*map(F.abs, _local_terms())) > guards.largest_term).alias("wild"),

@@ -65,11 +65,14 @@ class DemandHistory:
         """The Friday so many weeks after the origin."""
         return self.origin + datetime.timedelta(weeks=offset)
 
-    def fit(self, features: DataFrame, until: datetime.date, guards: Guards = Guards()) -> DataFrame:
+    def fit(
+        self, features: DataFrame, until: datetime.date, guards: Guards = Guards()
+    ) -> DataFrame:
         """The demand model of each series, from its weeks up to a Friday."""
         past = self.weeks.where(F.col("date") <= until)
         conditions = trading_conditions(past, features.where(F.col("date") <= until))
-        return fit_demand(checkpoint(demand_histories(past, SERIES)), conditions, until, guards=guards)
+        histories = checkpoint(demand_histories(past, SERIES))
+        return fit_demand(histories, conditions, until, guards=guards)
 
     def in_weeks(self, series: DataFrame, offsets: range) -> DataFrame:
         """Each series in each of these weeks, a holiday if it was one a trading year earlier."""

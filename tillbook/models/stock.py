@@ -75,7 +75,8 @@ def _seasonal_weeks(
     offsets = range(1 - held_out - level_weeks, cover_weeks + 1)
     recent = history.weeks.where(F.col("date") >= history.week(offsets[0]))
     fitted_at = history.week(-held_out)
-    series = recent.select(*SERIES).distinct().join(history.fit(features, fitted_at), SERIES, "left")
+    model = history.fit(features, fitted_at)
+    series = recent.select(*SERIES).distinct().join(model, SERIES, "left")
     demand = F.greatest(F.col("weekly_sales").cast("double"), F.lit(0.0)).alias("demand")
     own = checkpoint(
         history.in_weeks(series, offsets).select(*SALES_KEY, demand_factor(fitted_at).alias("own"))

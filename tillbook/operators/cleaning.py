@@ -53,7 +53,7 @@ def parse_processed_sales(lines: DataFrame) -> DataFrame:
 def cast_columns(lines: DataFrame, columns: StructType) -> DataFrame:
     """Give text columns their declared types by Spark's rules; empty or unfit text becomes null."""
     return lines.withColumns(
-        {column.name: F.nullif(column.name, F.lit("")).try_cast(column.dataType) for column in columns}
+        {name: F.nullif(name, F.lit("")).try_cast(columns[name].dataType) for name in columns.names}
     )
 
 

@@ -45,7 +45,9 @@ def shrink(estimates: DataFrame, pools: Sequence[str]) -> DataFrame:
         )
         rows = checkpoint(
             join_lookup(rows, steps, [pool])
-            .withColumns({"prior": F.expr("prior + step"), "pool_error": F.expr("pool_error + doubt")})
+            .withColumns(
+                {"prior": F.expr("prior + step"), "pool_error": F.expr("pool_error + doubt")}
+            )
             .drop("step", "doubt")
         )
 

@@ -57,7 +57,7 @@ def publish_by_month(rows: DataFrame, database: str, table: str) -> None:
 
 @contextmanager
 def updating(spark: SparkSession, database: str, table: str) -> Iterator[PeriodTable]:
-    """The files of a table kept by month. Afterwards the catalog learns of new and changed months."""
+    """The files of a table kept by month. Afterwards the catalog learns what has changed."""
     name = f"{database}.{table}"
     yield PeriodTable(spark, _location(spark, name), spark.table(name).drop(MONTH.name).schema)
     _refresh(spark, name)
@@ -82,13 +82,14 @@ def register(stored: PeriodTable, database: str, table: str) -> DataFrame:
 
 
 def add_columns(spark: SparkSession, database: str, table: str, columns: StructType) -> None:
-    """Give the table those of the columns that it lacks. No file is rewritten: old rows read null."""
+    """Give the table those of the columns that it lacks. Earlier rows read null in them."""
     name = f"{database}.{table}"
     present = {column.name.lower(): column.dataType for column in spark.table(name).schema}
     for column in columns:
         kind = present.get(column.name.lower())
         if kind is None:
-            spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN {StructType([column]).toDDL()}", [name])
+            declaration = StructType([column]).toDDL()
+            spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMN {declaration}", [name])
         elif kind != column.dataType:
             raise ValueError(f"{name} already has {column.name} as {kind.simpleString()}")
 

@@ -31,10 +31,11 @@ class Landing:
     """A folder in which CSV files land, at any depth.
 
     Lines come back as text, with ``file_name`` and ``arrived_at``. A file whose header does not
-    name the expected columns in order fails the read instead of being matched by position. In a line
-    with too few or too many fields no value can be trusted. Its whole text stands in the first
-    column and the others are null, so it fails every check and is quarantined as it was sent. The
-    option ``mode=FAILFAST`` makes such a line an error instead.
+    name the expected columns in order fails the read instead of being matched by position.
+
+    In a line with too few or too many fields no value can be trusted. Its whole text stands in the
+    first column and the others are null, so it fails every check and is quarantined as it was sent.
+    The option ``mode=FAILFAST`` makes such a line an error instead.
 
     Attributes:
         folder: The folder's path or URI.
@@ -69,7 +70,7 @@ class Landing:
         A stream cannot see hidden ``*.csv`` files, so it refuses to start while there are any.
         """
         if hidden := [path for path in hidden_files(spark, self.folder) if path.endswith(".csv")]:
-            raise HiddenFilesError(f"give these files in {self.folder} visible names: {hidden[:10]}")
+            raise HiddenFilesError(f"rename these files in {self.folder}: {hidden[:10]}")
         reader = self._reader(spark.readStream.option("maxFileAge", "36500d"), table, pattern)
         return self._lines(reader.csv(self.folder), path_within(spark, self.folder))
 

@@ -171,7 +171,8 @@ class PeriodTable:
         return {
             copy: set(self._folders(copy, "_periods"))
             for copy in copies
-            if self._location(copy, "_READY").exists() and not self._location(copy, "_DONE").exists()
+            if self._location(copy, "_READY").exists()
+            and not self._location(copy, "_DONE").exists()
         }
 
     def _read_copy(self, pending: str) -> DataFrame:

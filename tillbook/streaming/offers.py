@@ -78,15 +78,18 @@ class OfferSales(StreamJob):
 
         all_offers = self.table("offer_lines", OFFER_LINES).read(sales_periods)
         all_sales = self.table("sales_lines", SALES_LINES).read(offer_periods)
+        earlier_sales = all_sales.where(F.col("batch") < batch_id).drop("batch")
         pairs = pair_lines(sales, all_offers.drop("batch"), self.within).unionByName(
-            pair_lines(all_sales.where(F.col("batch") < batch_id).drop("batch"), offers, self.within)
+            pair_lines(earlier_sales, offers, self.within)
         )
         self._append_once("pairs", PAIRS, checkpoint(pairs.to(PAIRS)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("pairs", PAIRS).read().drop("batch")
 
-    def _append_once(self, name: str, schema: StructType, rows: DataFrame, batch_id: int) -> Periods:
+    def _append_once(
+        self, name: str, schema: StructType, rows: DataFrame, batch_id: int
+    ) -> Periods:
         """Append what an earlier try of this batch has not, and return the rows' periods."""
 
         def missing(stored: DataFrame) -> DataFrame:
