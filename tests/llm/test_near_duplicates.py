@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents_of, numbered, odd_documents, prose, words_of
-from tillbook.llm import bagminhash
+from tillbook.llm import bagminhash, near_duplicates
 from tillbook.llm.components import connected_components
 from tillbook.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 
@@ -68,6 +68,24 @@ def test_classes_equal_those_of_all_pairs_whatever_the_tiles(block_bytes):
     assert classes_of(texts, Similarity(block_bytes=block_bytes)) == expected
 
 
+def test_neither_a_shared_passage_nor_a_huge_group_reaches_the_tiles(monkeypatch):
+    tile_links, open_ids = near_duplicates._tile_links, set()
+
+    def note_and_link(members, *others):
+        crowded = members.where("NOT settled").groupBy("bucket").count().where("count > 20")
+        open_ids.update(row.doc_id for row in members.join(crowded, "bucket").collect())
+        return tile_links(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", note_and_link)
+    chance = random.Random(2)
+    sharing = [f"{prose(0)} {prose(seed, 70)}" for seed in range(2, 1002)]
+    copies = [prose(1, 100), *[edited(prose(1, 100), chance, 2) for _ in range(1000)]]
+    found = classes_of(sharing + copies, Similarity(block_bytes=50_000))
+    assert found == [*range(1000), *[1000] * 1001]
+    # At this share of common text, chance leaves about three in a hundred with a close signature.
+    assert len(open_ids) < 0.05 * len(sharing)
+
+
 def test_repeats_count_and_the_threshold_itself_links():
     words = words_of(prose(1, 104))
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]

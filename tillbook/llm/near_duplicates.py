@@ -2,11 +2,12 @@
 
 1. Every text gets a BagMinHash signature. Equal bags are linked at once and go on as one.
 2. Signatures are cut into bands, and documents that agree in a band share a bucket.
-3. Each member of a bucket is compared with its most central member. This settles even a huge group
-   of near copies with one comparison per document.
-4. Members that did not match are compared with the rest of their bucket, in tiles of bounded size.
-   A tile returns only links that connect something new, never all similar pairs.
-5. The links' connected components are the classes.
+3. Each member of a bucket is compared with its most central member, and the links' connected
+   components are the first classes. This settles even a huge group of near copies with about one
+   comparison per document.
+4. Members outside their centre's class are compared with the rest of their bucket, in tiles of
+   bounded size. A tile returns only links that join two classes, never all similar pairs. A bucket
+   that is crowded only because its members share a passage is thinned out first.
 
 Every link is verified on the whole bags, and no bucket is capped. So the classes are those that
 comparing all pairs gives, except for the chance that signatures miss a pair (see ``Similarity``).
@@ -82,23 +83,21 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     texts = documents.select(document_id(), document_text())
     columns = "doc_id long, digest binary, signature binary"
     signed = stored(texts.dropna().mapInArrow(partial(_sign, similarity), columns), "signatures")
-    bags = stored(signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id")), "bags")
+    least_id = F.min("doc_id").alias("doc_id")
+    bags = stored(signed.groupBy("digest", "signature").agg(least_id), "bags")
     copies = signed.join(bags.select("digest", F.col("doc_id").alias("other")), "digest")
 
     members = _bucket_members(bags, similarity)
     candidates = _candidate_texts(texts, bags, members)
-    star_links = checkpoint(_star_links(members, candidates, similarity))
-    tile_links = _tile_links(members, star_links, candidates, similarity)
-    links = copies.select("doc_id", "other").union(star_links).union(tile_links)
+    star_links = _star_links(members, candidates, similarity)
+    first = connected_components(copies.select("doc_id", "other").union(star_links))
+    placed = _relabelled(candidates.withColumn("class_id", F.col("doc_id")), first)
+    unsettled = _unsettled(members, placed, similarity)
+    second = connected_components(_tile_links(unsettled, candidates, similarity))
 
-    components = connected_components(links).toDF("doc_id", "component")
     ids = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    return ids.join(components, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("component", "doc_id").alias("class_id"),
-        F.col("component").isNull().alias("kept"),
-        "n_rows",
-    )
+    classes = _relabelled(_relabelled(ids.withColumn("class_id", F.col("doc_id")), first), second)
+    return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept", "n_rows")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -119,6 +118,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return result.union(chosen.select("row.*"))
 
 
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each ``class_id`` that is linked to a lower one by its component."""
+    joined = rows.join(components.toDF("class_id", "component"), "class_id", "left")
+    return joined.withColumn("class_id", F.coalesce("component", "class_id")).drop("component")
+
+
 def _bucket_members(bags: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``band``, ``doc_id`` and the bucket's ``centre``, for buckets of two or more.
 
@@ -166,38 +171,76 @@ def _star_links(members: DataFrame, candidates: DataFrame, similarity: Similarit
     )
 
 
-def _tile_links(
-    members: DataFrame, star_links: DataFrame, candidates: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links of the members that did not match their centre to other members of their bucket.
-
-    A bucket's open members fill its first blocks and the settled ones the rest. Every open block
-    forms a tile with itself and each later block; settled members are already connected.
-    """
-    matched = star_links.selectExpr("doc_id", "other AS centre", "true AS settled")
+def _unsettled(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that tiles must see, and whether each is ``settled`` in its centre's class."""
+    classes = checkpoint(candidates.select("doc_id", "class_id", "n_bytes"))
     others = checkpoint(
         members.where("doc_id != centre")
-        .join(matched, ["doc_id", "centre"], "left")
-        .fillna({"settled": False})
-        .join(candidates.select("doc_id", "n_bytes"), "doc_id")
+        .join(classes.selectExpr("doc_id AS centre", "class_id AS centre_class"), "centre")
+        .join(classes, "doc_id")
+        .withColumn("settled", F.col("class_id") == F.col("centre_class"))
+        .drop("centre", "centre_class")
+    )
+    too_many = F.col("count") * _ROW_BYTES > similarity.block_bytes
+    crowded = checkpoint(others.where("NOT settled").groupBy("bucket").count().where(too_many))
+    if crowded.isEmpty():
+        return others
+    in_crowds = join_stored_lookup(others, crowded, ["bucket"], "left_semi")
+    signed = candidates.join(in_crowds.select("doc_id").distinct(), "doc_id")
+    thinned = in_crowds.join(_without_partner(signed, similarity), "doc_id", "left_anti")
+    elsewhere = join_stored_lookup(others, crowded, ["bucket"], "left_anti")
+    return checkpoint(elsewhere.unionByName(thinned))
+
+
+def _without_partner(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids whose signature cannot come close to another of these, found by counting alone.
+
+    Cut into couples of components, two close signatures differ in no more couples than components.
+    So a signature with more couples than that which nobody else has cannot have a partner.
+    """
+    width, n_couples = 2 * COMPONENT_TYPE.itemsize, similarity.components // 2
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(n_couples - 1)),
+        lambda at: F.xxhash64(at, F.substring("signature", at * width + 1, width)),
+    )
+    return (
+        signed.select("doc_id", F.explode(keys).alias("couple"))
+        .groupBy("couple")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("doc_id")
+        .count()
+        .where(F.col("count") > similarity.components - similarity.least_agreement)
     )
-    blocks = (
-        others.groupBy("bucket")
+
+
+def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For buckets with something to compare, the blocks that open and settled members fill."""
+    return (
+        members.groupBy("bucket")
         .agg(
-            F.count("*").alias("members"),
+            (F.min("class_id") < F.max("class_id")).alias("mixed"),
             F.expr(f"ceil(sum(if(settled, 0, n_bytes)) / {similarity.block_bytes}) AS n_open"),
             F.expr(f"ceil(sum(if(settled, n_bytes, 0)) / {similarity.block_bytes}) AS n_settled"),
         )
-        .where("members > 1 AND n_open > 0")
+        .where("mixed")
     )
+
+
+def _tile_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the classes that meet in a bucket.
+
+    A bucket's open members fill its first blocks and the settled ones the rest. Every open block
+    forms a tile with itself and each later block; settled members are already connected.
+    """
     block = "if(settled, n_open, 0) + pmod(xxhash64(doc_id), if(settled, n_settled, n_open))"
     partners = "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1))"
     tile = ["bucket", "band", "first_block", "second_block"]
     return (
-        join_lookup(others, blocks, ["bucket"])
+        join_lookup(members, _block_counts(members, similarity), ["bucket"])
         .selectExpr("*", f"{block} AS block", f"{partners} AS partner")
         .select(
-            *("bucket", "band", "doc_id", "settled", "block"),
+            *("bucket", "band", "doc_id", "class_id", "block"),
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
         )
@@ -248,28 +291,27 @@ def _link_tiles(
 
 
 def _spanning_links(tile: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Verified links that connect the tile's rows as all its similar pairs would."""
-    plausible = dict(_plausible_partners(tile, similarity))
+    """Verified links that join the tile's classes as all its similar pairs would."""
+    group = np.array([row["class_id"] for row in tile])
+    plausible = dict(_plausible_partners(tile, group, similarity))
     if not plausible:
         return
     needed = np.unique(np.concatenate([list(plausible), *plausible.values()])).tolist()
     sets = dict(zip(needed, _sets(pa.array([tile[at]["text"] for at in needed]), similarity)))
-    group = np.array([-1 if row["settled"] else at for at, row in enumerate(tile)])
     for at, partners in plausible.items():
         partners = partners[group[partners] != group[at]]
         if not len(partners):
             continue
         overlap = weighted_jaccard(sets[at], [sets[partner] for partner in partners.tolist()])
-        similar = partners[overlap >= similarity.threshold]
-        joined, firsts = np.unique(group[similar], return_index=True)
+        joined = np.unique(group[partners[overlap >= similarity.threshold]])
         group[np.isin(group, joined)] = group[at]
-        yield from ((tile[at]["doc_id"], tile[partner]["doc_id"]) for partner in similar[firsts])
+        yield from ((group[at].item(), other) for other in joined.tolist())
 
 
 def _plausible_partners(
-    tile: list[dict], similarity: Similarity
+    tile: list[dict], classes: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Per row of the first block, the later rows of the second whose signature comes close.
+    """Per row of the first block, the later rows of the second that are close but in another class.
 
     A pair that also agrees in an earlier band is left to that band's bucket.
     """
@@ -279,9 +321,10 @@ def _plausible_partners(
     second_starts = sum(row["block"] < row["second_block"] for row in tile)
     for at in range(sum(row["block"] == row["first_block"] for row in tile)):
         start = max(at + 1, second_starts)
-        equal = signed[start:] == signed[at]
+        others = start + np.flatnonzero(classes[start:] != classes[at])
+        equal = signed[others] == signed[at]
         close = np.flatnonzero(equal.sum(axis=1) >= similarity.least_agreement)
         if len(close):
             by_band = equal[close, : earlier[0] * earlier[1]].reshape(len(close), *earlier)
             if len(new := close[~by_band.all(axis=2).any(axis=1)]):
-                yield at, start + new
+                yield at, others[new]
