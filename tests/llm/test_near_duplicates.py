@@ -86,6 +86,12 @@ def test_neither_a_shared_passage_nor_a_huge_group_reaches_the_tiles(monkeypatch
     assert len(open_ids) < 0.05 * len(sharing)
 
 
+def test_bands_follow_the_threshold():
+    assert [Similarity(threshold).band_size for threshold in (0.5, 0.8, 0.9)] == [2, 5, 7]
+    with pytest.raises(ValueError, match="more components"):
+        duplicate_classes(numbered("a"), Similarity(0.01))
+
+
 def test_repeats_count_and_the_threshold_itself_links():
     words = words_of(prose(1, 104))
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]

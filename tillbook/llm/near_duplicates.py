@@ -15,7 +15,7 @@ comparing all pairs gives, except for the chance that signatures miss a pair (se
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -48,21 +48,29 @@ _ROW_BYTES = 4096
 class Similarity:
     """Documents are linked if their shingles' weighted Jaccard similarity reaches ``threshold``.
 
-    With the default bands, a pair exactly at the threshold is missed 5 times in a million, and a
-    pair at 0.85 less than once in 100 million. ``block_bytes`` bounds each side of a tile and does
-    not change the result.
+    Signatures have so many ``components``. Their bands are as long as they can be while a pair
+    exactly at the threshold shares none with probability ``max_miss`` at most; closer pairs are
+    missed far more rarely. ``block_bytes`` bounds each side of a tile and changes no result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_size: int = 5
+    components: int = 160
+    max_miss: float = 5e-6
     block_bytes: int = 2 << 20
 
+    @cached_property
+    def band_size(self) -> int:
+        """The components in a band."""
+        for size in range(self.components, 0, -1):
+            if (1 - self.threshold**size) ** (self.components // size) <= self.max_miss:
+                return size
+        raise ValueError(f"a threshold of {self.threshold} needs more components")
+
     @property
-    def components(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_size
+    def bands(self) -> int:
+        """The bands in a signature."""
+        return self.components // self.band_size
 
     @property
     def least_agreement(self) -> float:

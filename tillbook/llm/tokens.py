@@ -26,7 +26,10 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file that every executor can open, and the id that ends each document."""
+    """A tokenizer file that every executor can open, and the id that ends each document.
+
+    No special token is added, but the text of one within a document becomes its id.
+    """
 
     path: str
     end_id: int

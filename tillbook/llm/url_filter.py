@@ -29,7 +29,7 @@ SPAM_WORDS = ("bets", "casino", "jackpot", "pills", "porn", "viagra", "xxx")
 
 
 class Rule(NamedTuple):
-    """A verdict for a host and all its subdomains, for the paths that start with ``path``."""
+    """A verdict for a lower-case host and its subdomains, for paths that start with ``path``."""
 
     verdict: Literal["allow", "block"]
     host: str
