@@ -26,7 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         # The tests run many short jobs, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
+        ),
+        # By default every sort and aggregation, however small, would clear a 32 MB page.
+        "spark.buffer.pageSize": "256k",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
