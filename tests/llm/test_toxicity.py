@@ -7,9 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LABELS, documents_of, numbered, odd_documents, prose, words_of
-from tillbook.llm import toxicity
 from tillbook.llm.textcnn import Network, TextClassifier
-from tillbook.llm.toxicity import ToxicityFilter, Training, calibrate
+from tillbook.llm.toxicity import ToxicityFilter, Training, calibrate, training_sample
 
 INSULTS = ["Zug", "grukk,", "vexwyp!"]
 
@@ -65,18 +64,12 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     assert dict(calibrate(scored, 3).collect()) == {"high": 0.72, "low": 0.2, "plain": 0.5}
 
 
-def test_the_sample_stays_within_its_bounds(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(
-        toxicity, "TextClassifier", lambda *sample: seen.append(sample) or TextClassifier(*sample)
-    )
+def test_the_sample_stays_within_its_bounds(spark):
     texts, labels = labelled_texts(200)
     marks = spark.createDataFrame(list(enumerate(labels)), LABELS)
-    training = Training(max_toxic=5, max_bytes=2000, network=Network(steps=1))
-    ToxicityFilter.fit(numbered(*texts), marks, training)
-    [(sample, sample_labels, _)] = seen
-    assert sample_labels.sum() == 5
-    assert 1800 < sum(map(len, sample.filter(sample_labels == 0).to_pylist())) <= 2000
+    rows = training_sample(numbered(*texts), marks, Training(max_toxic=5, max_bytes=2000)).collect()
+    assert sum(row.toxic for row in rows) == 5
+    assert 1800 < sum(len(row.text) for row in rows if not row.toxic) <= 2000
 
 
 def test_odd_documents_are_scored_and_keep_their_columns(fitted):

@@ -4,9 +4,12 @@ The classifier is fitted on a bounded sample and sees nothing but text. Its scor
 same in every language, so each language gets its own threshold from all its labelled documents.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +26,7 @@ _THRESHOLD_STEPS = 50
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of the sample on which the classifier is fitted, in one process.
+    """Bounds of the sample on which the classifier is fitted, in one task.
 
     Per label it takes whole documents in a pseudo-random order, until it has ``max_toxic`` or
     ``max_clean`` of them, or ``max_bytes`` of text. A language needs ``min_calibration`` documents
@@ -59,10 +62,7 @@ class ToxicityFilter:
             known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         )
         texts = documents.select(document_id(), document_text(), _language().alias("lang"))
-        examples = _sample(texts, marks, training)
-        fitted = TextClassifier(
-            examples["text"].combine_chunks(), examples["toxic"].to_numpy(), training.network
-        )
+        fitted = _fit(training_sample(texts, marks, training), training.network)
         classifier = documents.sparkSession.sparkContext.broadcast(fitted)
         labelled = join_stored_lookup(texts, marks, ["doc_id"])
         scored = labelled.withColumn("score", _score(classifier))
@@ -91,6 +91,26 @@ class ToxicityFilter:
         return judged.where("NOT rejected").select("row.*")
 
 
+def training_sample(texts: DataFrame, marks: DataFrame, training: Training) -> DataFrame:
+    """``text`` and ``toxic`` of the examples. They are chosen by size, so no other text travels."""
+    keyed = texts.withColumn("draw", F.xxhash64("text"))
+    sized = keyed.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
+    labelled = checkpoint(
+        join_stored_lookup(sized, marks, ["doc_id"])
+        .groupBy("draw", "n_bytes", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    chosen = []
+    for label, most in enumerate([training.max_clean, training.max_toxic]):
+        fitting = (F.col("toxic") == label) & (F.col("n_bytes") <= training.max_bytes)
+        drawn = labelled.where(fitting).orderBy("draw", "doc_id").take(most)
+        totals = accumulate(row.n_bytes for row in drawn)
+        chosen += [row.asDict() for row, total in zip(drawn, totals) if total <= training.max_bytes]
+    schema = pa.schema(dict.fromkeys(["doc_id", "draw", "toxic"], pa.int64()))
+    wanted = texts.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
+    return keyed.join(F.broadcast(wanted), ["doc_id", "draw"]).select("text", "toxic").distinct()
+
+
 def calibrate(scored: DataFrame, min_examples: int) -> DataFrame:
     """Per ``lang`` the threshold on ``score`` that gets the fewest ``toxic`` labels wrong.
 
@@ -129,22 +149,16 @@ def _score(classifier: Broadcast[TextClassifier]) -> Column:
     return score.asNondeterministic()(document_text())
 
 
-def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
-    """The training examples. They are chosen by their sizes, so only their own texts travel."""
-    keyed = texts.withColumn("draw", F.xxhash64("text"))
-    sized = keyed.select("doc_id", "draw", F.octet_length("text").alias("n_bytes"))
-    labelled = checkpoint(
-        join_stored_lookup(sized, marks, ["doc_id"])
-        .groupBy("draw", "n_bytes", "toxic")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    chosen = []
-    for label, most in enumerate([training.max_clean, training.max_toxic]):
-        fitting = (F.col("toxic") == label) & (F.col("n_bytes") <= training.max_bytes)
-        drawn = labelled.where(fitting).orderBy("draw", "doc_id").take(most)
-        totals = accumulate(row.n_bytes for row in drawn)
-        chosen += [row.asDict() for row, total in zip(drawn, totals) if total <= training.max_bytes]
-    schema = pa.schema(dict.fromkeys(["doc_id", "draw", "toxic"], pa.int64()))
-    wanted = texts.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
-    examples = keyed.join(F.broadcast(wanted), ["doc_id", "draw"]).select("draw", "text", "toxic")
-    return examples.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+def _fit(examples: DataFrame, network: Network) -> TextClassifier:
+    """Train on an executor, so that only the model comes back."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"text": pa.string(), "toxic": pa.int64()})
+        table = pa.Table.from_batches([batch.cast(schema) for batch in batches], schema)
+        fitted = TextClassifier(table["text"].combine_chunks(), table["toxic"].to_numpy(), network)
+        yield pa.record_batch({"model": [pickle.dumps(fitted)]})
+
+    in_order = examples.repartition(1).sortWithinPartitions("text", "toxic")
+    for [model] in in_order.mapInArrow(train, "model binary").collect():
+        return pickle.loads(model)
+    return TextClassifier(pa.array([], pa.string()), np.zeros(0), network)
