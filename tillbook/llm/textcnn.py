@@ -36,7 +36,8 @@ class Network:
     Words hash to 32 bits, so that rare ones seldom share a vector with a telling one. Only buckets
     that ``min_texts`` training texts use get a vector, and of these the ``max_buckets`` most used;
     all others are zero. That bounds the model's size. In training, ``word_dropout`` of the words
-    are known by their stem alone, as unseen forms of a word will be later.
+    are known by their stem alone, as unseen forms of a word will be later. The loss expects a
+    positive share ``label_noise`` of wrong labels, so that these are not learnt by heart.
     """
 
     dimensions: int = 16
@@ -50,6 +51,7 @@ class Network:
     learning_rate: float = 0.01
     embedding_rate: float = 0.1
     word_dropout: float = 0.1
+    label_noise: float = 0.02
     seed: int = 0
 
 
@@ -181,7 +183,9 @@ class TextClassifier:
         responses = self._filters @ windows.T
         best = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(starts, starts[1:])])
         hidden, scores = self._head(responses[np.arange(len(responses)), best])
-        errors = ((scores - labels) / len(labels)).astype(np.float32)
+        if_one = np.where(labels, 1 - self._network.label_noise, self._network.label_noise)
+        believed = scores * if_one / (scores * if_one + (1 - scores) * (1 - if_one))
+        errors = ((scores - believed) / len(labels)).astype(np.float32)
         at_peaks = errors[:, None] * self._output * (hidden > 0)
         at_words = (at_peaks[:, :, None] * self._filters).reshape(*best.shape, self._span, 1, -1)
         seen = rows[best[:, :, None] + np.arange(self._span)]
