@@ -51,6 +51,8 @@ class Vocabulary:
             doc_ids = documents["doc_id"][done : done + len(texts)]
             yield doc_ids, ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
             done += len(texts)
+        # The worker outlives this job, and Arrow's pool would keep the space of its working arrays.
+        pa.default_memory_pool().release_unused()
 
 
 class _TextEncoder:
