@@ -86,6 +86,25 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, landing, source, fo
     assert_rows(job.result(), [sale(1, 1, friday(0), 5)])
 
 
+def test_a_running_stream_names_a_hidden_file_until_it_is_renamed(spark, landing, folder, caplog):
+    def arrive(name, new_name):
+        (landing / name).rename(landing / new_name)
+        for _ in range(2):
+            query.processAllAvailable()
+
+    job = SalesIngest(spark, str(landing), folder)
+    query = job.follow("100 milliseconds")
+    try:
+        land(landing / "_late.csv", SALES_HEADER, f"2,1,{DAY},7,")
+        land(landing / ".uploading", SALES_HEADER, f"1,1,{DAY},5,")
+        arrive(".uploading", "a.csv")
+        arrive("_late.csv", "late.csv")
+    finally:
+        query.stop()
+    assert caplog.text.count("_late.csv") == 1
+    assert_rows(job.result(), [sale(1, 1, friday(0), 5), sale(2, 1, friday(0), 7)])
+
+
 def test_an_older_feature_line_read_later_does_not_win(spark, landing, source, folder):
     job = FeaturesUpsert(spark, source, folder)
     land(landing / "b.csv", FEATURES_HEADER, *[feature_line(n, DAY, cpi=2) for n in (1, 2)])

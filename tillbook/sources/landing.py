@@ -69,11 +69,15 @@ class Landing:
 
         A stream cannot see hidden ``*.csv`` files, so it refuses to start while there are any.
         """
-        if hidden := [path for path in hidden_files(spark, self.folder) if path.endswith(".csv")]:
+        if hidden := self.hidden_deliveries(spark):
             raise HiddenFilesError(f"rename these files in {self.folder}: {hidden[:10]}")
         reader = self._reader(spark.readStream.option("maxFileAge", "36500d"), table, pattern)
         return self._lines(reader.csv(self.folder), path_within(spark, self.folder))
 
+    def hidden_deliveries(self, spark: SparkSession) -> list[str]:
+        """The ``*.csv`` files that a stream cannot see, by their path inside the folder."""
+        return [path for path in hidden_files(spark, self.folder) if path.endswith(".csv")]
+
     def numbered(self, lines: DataFrame) -> DataFrame:
         """Give the lines just read, or a batch of the stream, their ``line_no``.
 

@@ -6,8 +6,9 @@ state store holds only aggregates about as large as the result they give.
 """
 
 import copy
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tillbook.session import changed_settings
 from tillbook.sources.landing import Landing
 from tillbook.sources.parquet import WEEK, Period, PeriodTable
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """Keeps a stored result current with the CSV files that land in a folder.
@@ -45,12 +48,16 @@ class StreamJob(ABC):
 
     def catch_up(self) -> Self:
         """Process what has landed so far and stop, as a scheduled run does."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(self._update_with_settings, availableNow=True).awaitTermination()
         return self
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
-        """Keep processing new files in the background until the returned query is stopped."""
-        return self._start(processingTime=every)
+        """Keep processing new files in the background until the returned query is stopped.
+
+        Files that land under hidden names meanwhile are not read. Every batch warns of them until
+        they are renamed. They do not stop the query, since they may be uploads in progress.
+        """
+        return self._start(self._update_and_warn, processingTime=every)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -75,11 +82,11 @@ class StreamJob(ABC):
             compact(table)
         return table
 
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
+    def _start(self, store: Callable[[DataFrame, int], None], **trigger: bool | str) -> StreamingQuery:
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._update_with_settings)
+            .foreachBatch(store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -87,6 +94,12 @@ class StreamJob(ABC):
         with changed_settings(self.spark, self.settings):
             return writer.start()
 
+    def _update_and_warn(self, batch: DataFrame, batch_id: int) -> None:
+        self._update_with_settings(batch, batch_id)
+        if hidden := self.source.hidden_deliveries(self.spark):
+            message = "%d files in %s are not read until they are renamed: %s"
+            logger.warning(message, len(hidden), self.source.folder, hidden[:10])
+
     def _update_with_settings(self, batch: DataFrame, batch_id: int) -> None:
         """Only the batch's session has the query's settings, so tables are read through it."""
         job = copy.copy(self)
