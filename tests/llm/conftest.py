@@ -1,13 +1,20 @@
-"""The tokenizer that the corpus tests share."""
+"""The tokenizer and the settings that the corpus tests share."""
 
 from collections.abc import Callable
 
 import pytest
 from tokenizers import Tokenizer
 
+from tillbook.llm import id_sets
 from tillbook.llm.tokens import Vocabulary
 
 
+@pytest.fixture
+def without_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every set of ids as that of a large corpus."""
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_IDS", 0)
+
+
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
     return Vocabulary.named("byte_bpe_50k.json", end_id=2)

@@ -100,6 +100,13 @@ def test_repeats_count_and_the_threshold_itself_links():
     assert classes_of([*at_and_below, *same_set, *short]) == [0, 0, 2, 3, 4, 5, 5, 7, 8]
 
 
+def test_the_same_documents_stay_when_ids_are_too_many_to_broadcast(without_broadcast):
+    chance = random.Random(3)
+    texts = [edited(prose(seed % 20, 150), chance, seed % 3) for seed in range(80)]
+    kept = drop_near_duplicates(numbered(*texts).union(numbered(texts[0])))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(classes_by_all_pairs(texts)))
+
+
 def test_one_row_of_each_class_of_odd_documents_stays_with_its_columns():
     kept = drop_near_duplicates(odd_documents())
     assert kept.columns == odd_documents().columns

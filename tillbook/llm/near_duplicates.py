@@ -35,8 +35,9 @@ from tillbook.llm.bagminhash import (
 from tillbook.llm.batches import portions
 from tillbook.llm.columns import document_id, document_text
 from tillbook.llm.components import connected_components
+from tillbook.llm.id_sets import IdSet
 from tillbook.operators.joins import join_lookup, join_stored_lookup
-from tillbook.workspace import checkpoint, ship_library, stored, unique_name
+from tillbook.workspace import checkpoint, ship_library, stored
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "other": pa.int64()})
 _LINK_COLUMNS = "doc_id long, other long"
@@ -113,15 +114,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of several rows with that id, one with the least text stays. Rows without an id all stay.
     """
-    key = unique_name("id")
-    classes = duplicate_classes(documents, similarity).withColumnRenamed("doc_id", key)
-    affected = checkpoint(classes.where("NOT kept OR n_rows > 1").select(key, "kept").dropna())
-    keyed = documents.withColumn(key, document_id())
-    result = join_stored_lookup(keyed, affected.select(key), [key], "left_anti").drop(key)
-    repeated = affected.where("kept").select(key)
-    if repeated.isEmpty():
+    classes = duplicate_classes(documents, similarity)
+    affected = checkpoint(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    result = IdSet(affected).others(documents)
+    repeated = IdSet(affected.where("kept"))
+    if not repeated:
         return result
-    versions = join_stored_lookup(keyed, repeated, [key], "left_semi").drop(key)
+    versions = repeated.members(documents)
     chosen = versions.groupBy("doc_id").agg(F.min_by(F.struct("*"), document_text()).alias("row"))
     return result.union(chosen.select("row.*"))
 
@@ -158,9 +157,9 @@ def _bucket_members(bags: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _candidate_texts(texts: DataFrame, bags: DataFrame, members: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``signature`` and ``n_bytes`` of the documents that share a bucket."""
-    wanted = checkpoint(members.select("doc_id").distinct())
+    wanted = IdSet(checkpoint(members.select("doc_id").distinct()))
     candidates = (
-        join_stored_lookup(texts, wanted, ["doc_id"], "left_semi")
+        wanted.members(texts)
         .distinct()
         .join(bags.drop("digest"), "doc_id")
         .withColumn("n_bytes", F.octet_length("text").cast("long") + _ROW_BYTES)
