@@ -38,6 +38,13 @@ def test_held_out_texts_are_judged_right(fitted):
     assert [row.rejected for row in rows] == labels[300:]
 
 
+def test_thresholds_stay_when_labels_are_too_many_to_broadcast(spark, fitted, without_broadcast):
+    texts, labels = labelled_texts(600)
+    marks = spark.createDataFrame(list(enumerate(labels[:300])), LABELS)
+    thresholds = ToxicityFilter.fit(numbered(*texts), marks).thresholds.collect()
+    assert thresholds == fitted.thresholds.collect() != []
+
+
 def test_one_word_at_the_end_of_a_very_long_text_counts_and_neighbours_do_not(fitted):
     long = prose(1, 200_000)
     texts = [long, f"{long} ZUG", "", "zug", prose(2)]

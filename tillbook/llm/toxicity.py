@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import document_id, document_text
+from tillbook.llm.id_sets import IdSet
 from tillbook.llm.textcnn import Network, TextClassifier
-from tillbook.operators.joins import join_stored_lookup
+from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.workspace import checkpoint, ship_library, unique_name
 
 DEFAULT_THRESHOLD = 0.5
@@ -64,8 +65,10 @@ class ToxicityFilter:
         texts = documents.select(document_id(), document_text(), _language().alias("lang"))
         fitted = _fit(training_sample(texts, marks, training), training.network)
         classifier = documents.sparkSession.sparkContext.broadcast(fitted)
-        labelled = join_stored_lookup(texts, marks, ["doc_id"])
-        scored = labelled.withColumn("score", _score(classifier))
+        # Texts are scored where they are read, so that only scores travel to meet the labels.
+        likely = IdSet(marks).likely_members(texts)
+        scores = likely.select("doc_id", "lang", _score(classifier).alias("score"))
+        scored = join_lookup(scores, marks, ["doc_id"])
         return cls(classifier, checkpoint(calibrate(scored, training.min_calibration)))
 
     def judge(self, documents: DataFrame) -> DataFrame:
