@@ -73,7 +73,7 @@ def test_neither_a_shared_passage_nor_a_huge_group_reaches_the_tiles(monkeypatch
 
     def note_and_link(members, *others):
         crowded = members.where("NOT settled").groupBy("bucket").count().where("count > 20")
-        open_ids.update(row.doc_id for row in members.join(crowded, "bucket").collect())
+        open_ids.update(row.bag for row in members.join(crowded, "bucket").collect())
         return tile_links(members, *others)
 
     monkeypatch.setattr(near_duplicates, "_tile_links", note_and_link)
@@ -107,6 +107,27 @@ def test_the_same_documents_stay_when_ids_are_too_many_to_broadcast(without_broa
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(classes_by_all_pairs(texts)))
 
 
+def test_an_id_with_a_third_of_all_texts_costs_one_candidate_per_text(monkeypatch):
+    star_links, counts = near_duplicates._star_links, []
+
+    def count_and_link(members, candidates, similarity):
+        counts.append(candidates.count())
+        return star_links(members, candidates, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_star_links", count_and_link)
+    crowded = [(500, prose(seed)) for seed in range(100)]
+    copies = [(seed, f"{prose(seed)} more") for seed in range(100)]
+    unrelated = [(seed, prose(seed)) for seed in range(100, 200)]
+    rows = duplicate_classes(documents_of(*crowded, *copies, *unrelated, *[(None, "a")] * 2))
+    assert set(rows.collect()) == {
+        (500, 0, False, 100),
+        *[(seed, 0, seed == 0, 1) for seed in range(100)],
+        *[(seed, seed, True, 1) for seed in range(100, 200)],
+        (None, None, True, 2),
+    }
+    assert counts == [200]
+
+
 def test_one_row_of_each_class_of_odd_documents_stays_with_its_columns():
     kept = drop_near_duplicates(odd_documents())
     assert kept.columns == odd_documents().columns

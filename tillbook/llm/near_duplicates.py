@@ -1,7 +1,7 @@
 """Group documents whose bags of word shingles are nearly the same.
 
-1. Every text gets a BagMinHash signature. Equal bags are linked at once and go on as one.
-2. Signatures are cut into bands, and documents that agree in a band share a bucket.
+1. Every text gets a BagMinHash signature. Equal bags go on as one, under a number of their own.
+2. Signatures are cut into bands, and bags that agree in a band share a bucket.
 3. Each member of a bucket is compared with its most central member, and the links' connected
    components are the first classes. This settles even a huge group of near copies with about one
    comparison per document.
@@ -39,8 +39,10 @@ from tillbook.llm.id_sets import IdSet
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.workspace import checkpoint, ship_library, stored
 
-_LINKS = pa.schema({"doc_id": pa.int64(), "other": pa.int64()})
-_LINK_COLUMNS = "doc_id long, other long"
+_LINKS = pa.schema({"bag": pa.int64(), "other": pa.int64()})
+_LINK_COLUMNS = "bag long, other long"
+# A version is the hash of a text, which tells the rows of one id apart.
+_ROW_KEY = ["doc_id", "version"]
 # What a row counts for in a block besides its text, which bounds the pairs of a tile.
 _ROW_BYTES = 4096
 
@@ -89,23 +91,29 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     not compared, and share one result row that has no class and is kept.
     """
     ship_library(documents.sparkSession)
-    texts = documents.select(document_id(), document_text())
-    columns = "doc_id long, digest binary, signature binary"
+    version = F.xxhash64(document_text()).alias("version")
+    texts = documents.select(document_id(), version, document_text())
+    columns = "doc_id long, version long, digest binary, signature binary"
     signed = stored(texts.dropna().mapInArrow(partial(_sign, similarity), columns), "signatures")
-    least_id = F.min("doc_id").alias("doc_id")
-    bags = stored(signed.groupBy("digest", "signature").agg(least_id), "bags")
-    copies = signed.join(bags.select("digest", F.col("doc_id").alias("other")), "digest")
+    bags = _distinct_bags(signed)
+    holders = checkpoint(
+        signed.join(bags.select("digest", "bag"), "digest")
+        .select("doc_id", "bag")
+        .unionByName(texts.select("doc_id").where("doc_id IS NULL"), allowMissingColumns=True)
+    )
+    ids = holders.groupBy("doc_id").agg(
+        F.min("bag").alias("class_id"), F.count("*").alias("n_rows")
+    )
+    id_links = join_lookup(holders, ids.where("n_rows > 1"), ["doc_id"]).select("bag", "class_id")
 
     members = _bucket_members(bags, similarity)
     candidates = _candidate_texts(texts, bags, members)
-    star_links = _star_links(members, candidates, similarity)
-    first = connected_components(copies.select("doc_id", "other").union(star_links))
-    placed = _relabelled(candidates.withColumn("class_id", F.col("doc_id")), first)
+    first = connected_components(id_links.union(_star_links(members, candidates, similarity)))
+    placed = _relabelled(candidates.withColumn("class_id", F.col("bag")), first)
     unsettled = _unsettled(members, placed, similarity)
     second = connected_components(_tile_links(unsettled, candidates, similarity))
 
-    ids = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    classes = _relabelled(_relabelled(ids.withColumn("class_id", F.col("doc_id")), first), second)
+    classes = _named_by_least_id(checkpoint(_relabelled(_relabelled(ids, first), second)))
     return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept", "n_rows")
 
 
@@ -125,6 +133,25 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return result.union(chosen.select("row.*"))
 
 
+def _distinct_bags(signed: DataFrame) -> DataFrame:
+    """Each different bag with its number, ``bag``, and the key of one row that holds it."""
+    bags = signed.groupBy("digest", "signature").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")
+    )
+    return stored(bags.withColumn("bag", F.monotonically_increasing_id()), "bags")
+
+
+def _named_by_least_id(classes: DataFrame) -> DataFrame:
+    """Replace each ``class_id``, so far the number of a bag, by the least id of its class."""
+    shared = (
+        classes.groupBy("class_id")
+        .agg(F.min("doc_id").alias("least"), F.count("*").alias("n_ids"))
+        .where("n_ids > 1")
+    )
+    joined = join_lookup(classes, shared.drop("n_ids"), ["class_id"], "left")
+    return joined.withColumn("class_id", F.coalesce("least", "doc_id")).drop("least")
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``class_id`` that is linked to a lower one by its component."""
     joined = rows.join(components.toDF("class_id", "component"), "class_id", "left")
@@ -132,9 +159,9 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _bucket_members(bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``band``, ``doc_id`` and the bucket's ``centre``, for buckets of two or more.
+    """``bucket``, ``band``, ``bag`` and the bucket's ``centre``, for buckets of two or more.
 
-    The centre is the member that meets the most documents in all its buckets. Among edited copies
+    The centre is the member that meets the most others in all its buckets. Among edited copies
     that is the one closest to the original, which most of the others match.
     """
     width = similarity.band_size * COMPONENT_TYPE.itemsize
@@ -142,37 +169,35 @@ def _bucket_members(bags: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    banded = bags.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    banded = bags.select("bag", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg((F.count("*") - 1).alias("met")).where("met > 0")
     members = checkpoint(
         join_lookup(banded, shared, ["bucket"]).withColumn(
-            "met", F.sum("met").over(Window.partitionBy("doc_id"))
+            "met", F.sum("met").over(Window.partitionBy("bag"))
         )
     )
     centres = members.groupBy("bucket").agg(
-        F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre")
+        F.max(F.struct("met", "bag"))["bag"].alias("centre")
     )
     return checkpoint(join_lookup(members.drop("met"), centres, ["bucket"]))
 
 
 def _candidate_texts(texts: DataFrame, bags: DataFrame, members: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``signature`` and ``n_bytes`` of the documents that share a bucket."""
-    wanted = IdSet(checkpoint(members.select("doc_id").distinct()))
-    candidates = (
-        wanted.members(texts)
-        .distinct()
-        .join(bags.drop("digest"), "doc_id")
-        .withColumn("n_bytes", F.octet_length("text").cast("long") + _ROW_BYTES)
+    """``bag``, one ``text``, ``signature`` and ``n_bytes`` of the bags that share a bucket."""
+    wanted = checkpoint(bags.drop("digest").join(members.select("bag").distinct(), "bag"))
+    n_bytes = F.octet_length("text").cast("long") + _ROW_BYTES
+    candidates = IdSet(wanted).members(texts).dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY)
+    return stored(
+        candidates.select("bag", "text", "signature", n_bytes.alias("n_bytes")), "candidates"
     )
-    return stored(candidates, "candidates")
 
 
 def _star_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members, as ``doc_id``, that match a centre of theirs, as ``other``."""
-    pairs = members.where("doc_id != centre").selectExpr("doc_id", "centre AS other").distinct()
-    texts = candidates.select("doc_id", "text")
+    """The members, as ``bag``, that match a centre of theirs, as ``other``."""
+    pairs = members.where("bag != centre").selectExpr("bag", "centre AS other").distinct()
+    texts = candidates.select("bag", "text")
     return (
-        pairs.join(texts, "doc_id")
+        pairs.join(texts, "bag")
         .join(texts.toDF("other", "other_text"), "other")
         .mapInArrow(partial(_verify_pairs, similarity), _LINK_COLUMNS)
     )
@@ -180,11 +205,11 @@ def _star_links(members: DataFrame, candidates: DataFrame, similarity: Similarit
 
 def _unsettled(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that tiles must see, and whether each is ``settled`` in its centre's class."""
-    classes = checkpoint(candidates.select("doc_id", "class_id", "n_bytes"))
+    classes = checkpoint(candidates.select("bag", "class_id", "n_bytes"))
     others = checkpoint(
-        members.where("doc_id != centre")
-        .join(classes.selectExpr("doc_id AS centre", "class_id AS centre_class"), "centre")
-        .join(classes, "doc_id")
+        members.where("bag != centre")
+        .join(classes.selectExpr("bag AS centre", "class_id AS centre_class"), "centre")
+        .join(classes, "bag")
         .withColumn("settled", F.col("class_id") == F.col("centre_class"))
         .drop("centre", "centre_class")
     )
@@ -193,8 +218,8 @@ def _unsettled(members: DataFrame, candidates: DataFrame, similarity: Similarity
     if crowded.isEmpty():
         return others
     in_crowds = join_stored_lookup(others, crowded, ["bucket"], "left_semi")
-    signed = candidates.join(in_crowds.select("doc_id").distinct(), "doc_id")
-    thinned = in_crowds.join(_without_partner(signed, similarity), "doc_id", "left_anti")
+    signed = candidates.join(in_crowds.select("bag").distinct(), "bag")
+    thinned = in_crowds.join(_without_partner(signed, similarity), "bag", "left_anti")
     elsewhere = join_stored_lookup(others, crowded, ["bucket"], "left_anti")
     return checkpoint(elsewhere.unionByName(thinned))
 
@@ -211,11 +236,11 @@ def _without_partner(signed: DataFrame, similarity: Similarity) -> DataFrame:
         lambda at: F.xxhash64(at, F.substring("signature", at * width + 1, width)),
     )
     return (
-        signed.select("doc_id", F.explode(keys).alias("couple"))
+        signed.select("bag", F.explode(keys).alias("couple"))
         .groupBy("couple")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
+        .agg(F.min("bag").alias("bag"), F.count("*").alias("owners"))
         .where("owners = 1")
-        .groupBy("doc_id")
+        .groupBy("bag")
         .count()
         .where(F.col("count") > similarity.components - similarity.least_agreement)
     )
@@ -240,18 +265,18 @@ def _tile_links(members: DataFrame, candidates: DataFrame, similarity: Similarit
     A bucket's open members fill its first blocks and the settled ones the rest. Every open block
     forms a tile with itself and each later block; settled members are already connected.
     """
-    block = "if(settled, n_open, 0) + pmod(xxhash64(doc_id), if(settled, n_settled, n_open))"
+    block = "if(settled, n_open, 0) + pmod(xxhash64(bag), if(settled, n_settled, n_open))"
     partners = "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1))"
     tile = ["bucket", "band", "first_block", "second_block"]
     return (
         join_lookup(members, _block_counts(members, similarity), ["bucket"])
         .selectExpr("*", f"{block} AS block", f"{partners} AS partner")
         .select(
-            *("bucket", "band", "doc_id", "class_id", "block"),
+            *("bucket", "band", "bag", "class_id", "block"),
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
         )
-        .join(candidates.drop("n_bytes"), "doc_id")
+        .join(candidates.drop("n_bytes"), "bag")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "block")
         .mapInArrow(partial(_link_tiles, similarity, itemgetter(*tile)), _LINK_COLUMNS)
@@ -265,7 +290,8 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
             bags = shingle_bags(texts, similarity.shingle_words)
             digests += map(xxhash.xxh3_128_digest, bags)
             signed += map(np.ndarray.tobytes, signatures(bags, similarity.components))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "signature": signed})
+        keys = {name: batch[name] for name in _ROW_KEY}
+        yield pa.record_batch({**keys, "digest": digests, "signature": signed})
 
 
 def _sets(texts: pa.Array, similarity: Similarity) -> Iterator[np.ndarray]:
