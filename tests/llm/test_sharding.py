@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents_of, numbered, odd_documents
+from tests.rows import spark_settings
 from tillbook.llm.sharding import assign_shards, write_shards
 
 
@@ -59,3 +60,12 @@ def test_odd_documents_are_written_once_and_only_a_huge_one_exceeds_the_limit(tm
 
 def test_no_documents_give_no_shards(tmp_path):
     assert write_shards(assign_shards(documents_of()), f"{tmp_path}/shards").collect() == []
+
+
+def test_a_directory_of_very_many_shards_is_read_without_shuffling_the_texts(spark):
+    documents = spark.range(110_000).selectExpr("id AS doc_id", "'x' AS text")
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assigned = assign_shards(documents, limit_bytes=1)
+        plan = assigned._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    assert assigned.select("shard").distinct().count() == 110_000

@@ -45,18 +45,12 @@ def assign_shards(documents: DataFrame, limit_bytes: int = 64 << 20) -> DataFram
     rows = documents.withColumn("n_bytes", F.octet_length(document_text()).cast("long"))
     pages = _directory(stored(rows.select(hashed.alias("hash"), "n_bytes"), "sizes"), limit_bytes)
 
-    prefix, found = unique_name("prefix"), [unique_name("bucket") for _ in pages]
+    found = [unique_name("depth") for _ in pages]
     for page, name in zip(pages, found):
-        entries = page.entries.select(F.col("prefix").alias(prefix), F.col("bucket").alias(name))
-        rows = rows.withColumn(prefix, _leading(hashed, page.bits))
-        rows = join_stored_lookup(rows, entries, [prefix], "left")
-    bucket = F.coalesce(*found)
-    rows = rows.withColumns({"shard": bucket["name"], "depth": bucket["depth"]})
-    strides = reduce(DataFrame.union, [page.entries.select("bucket.stride") for page in pages])
-    if not strides.dropna().isEmpty():
-        crowded = _overflow(rows.where(bucket["stride"].isNotNull()), bucket["stride"])
-        rows = rows.where(bucket["stride"].isNull()).union(crowded)
-    return rows.drop(prefix, *found)
+        rows = _look_up_depth(rows, page, hashed, name)
+    depth = F.coalesce(*found).cast("int")
+    rows = rows.withColumns({"shard": _name(_leading(hashed, _HASH_BITS), depth), "depth": depth})
+    return _with_overflow_shards(rows.drop(*found), pages)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
@@ -70,6 +64,11 @@ def _leading(hashed: Column, bits: int) -> Column:
     return F.shiftright(hashed, _HASH_BITS - bits) + F.lit(1 << bits)
 
 
+def _name(prefix: Column, depth: Column) -> Column:
+    """The name of the bucket of that depth in which a result of ``_leading`` lies."""
+    return F.concat(F.lit("b"), F.substring(F.bin(prefix), 2, depth))
+
+
 def _directory(sizes: DataFrame, limit: int) -> list[_Page]:
     """Pages of ever longer prefixes. The first has several per shard, so it is rarely followed."""
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
@@ -107,12 +106,47 @@ def _entries(prefixed: DataFrame, shallowest: int, bits: int, limit: int) -> Dat
         )
         .where("final")
     )
-    name = F.overlay(F.bin("node"), F.lit("b"), 1).alias("name")
     return (
         join_lookup(ancestors.select("prefix", "depth", "node"), final, ["node"], "left")
         .groupBy("prefix")
-        .agg(F.min(F.when(F.col("final"), F.struct("depth", name, "stride"))).alias("bucket"))
+        .agg(F.min(F.when(F.col("final"), F.struct("depth", "stride"))).alias("bucket"))
+    )
+
+
+def _look_up_depth(rows: DataFrame, page: _Page, hashed: Column, name: str) -> DataFrame:
+    """Add, under the name, the depth of each row's bucket; null if it is not on this page.
+
+    The page travels as arrays of one byte per prefix, which a prefix's last bits index. That keeps
+    the directory of four million shards small enough to broadcast, so no text is shuffled for it.
+    """
+    width, block = 1 << _PAGE_BITS, unique_name("block")
+    entry = F.struct((F.col("prefix") % width).cast("int"), F.col("bucket.depth").cast("byte"))
+    depths = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda at: F.col("by_slot")[at])
+    blocks = checkpoint(
+        page.entries.groupBy(F.shiftright("prefix", _PAGE_BITS).alias(block))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_slot"))
+        .select(block, depths.alias(name))
+    )
+    prefix = _leading(hashed, page.bits)
+    keyed = rows.withColumn(block, F.shiftright(prefix, _PAGE_BITS))
+    joined = join_stored_lookup(keyed, blocks, [block], "left")
+    return joined.withColumn(name, F.get(name, (prefix % width).cast("int"))).drop(block)
+
+
+def _with_overflow_shards(rows: DataFrame, pages: list[_Page]) -> DataFrame:
+    """Deal the rows of buckets that are too large but cannot be split to overflow shards."""
+    key, stride = unique_name("shard"), unique_name("stride")
+    strides = checkpoint(
+        reduce(DataFrame.union, [page.entries for page in pages])
+        .select(_name(F.col("prefix"), F.col("bucket.depth")), "bucket.stride")
+        .toDF(key, stride)
+        .dropna()
     )
+    if strides.isEmpty():
+        return rows
+    marked = join_stored_lookup(rows.withColumn(key, F.col("shard")), strides, [key], "left")
+    crowded = _overflow(marked.where(F.isnotnull(stride)), F.col(stride))
+    return marked.where(F.isnull(stride)).union(crowded).drop(key, stride)
 
 
 def _overflow(rows: DataFrame, stride: Column) -> DataFrame:
