@@ -58,6 +58,17 @@ def test_filters_and_columns_reach_the_scan(spark, awkward, name, pushed):
     assert pushed in plan_of(QUERIES[name](spark, awkward.folder))
 
 
+def test_visits_sum_only_the_stores_of_the_type_while_these_can_be_broadcast(awkward):
+    def filters_before_summing():
+        plan = plan_of(reports.visits_by_store(awkward.sales, awkward.features, awkward.stores))
+        above_scan = plan.partition("sales_data.parquet")[0]
+        return above_scan.rindex("LeftSemi") > above_scan.rindex("partial_sum")
+
+    assert filters_before_summing()
+    with spark_settings(NOTHING_IS_SMALL):
+        assert not filters_before_summing()
+
+
 def test_offer_reports_join_on_the_partitioning_of_their_totals(awkward):
     with spark_settings(NOTHING_IS_SMALL):
         plan = plan_of(reports.weekly_sales_with_offers(awkward.sales, awkward.features))

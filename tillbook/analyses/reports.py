@@ -41,6 +41,9 @@ def store_week_visits(
     where the index is unusable. The type must be spelled exactly as in the store table.
     """
     in_month = F.month("date") == month
+    of_type = stores.where(F.col("type") == store_type)
+    # Spark moves this join below the sums if the stores are few enough to broadcast. Otherwise it
+    # joins the sums, so that no large store's rows are shuffled to one task.
     sold = (
         sales.where(in_month)
         .groupBy(*STORE_WEEK)
@@ -49,10 +52,11 @@ def store_week_visits(
             F.count("weekly_sales").alias("amounts"),
             F.count("*").alias("sales_rows"),
         )
+        .join(of_type, "store", "left_semi")
     )
     prices = (
         features.where(in_month)
-        .join(stores.where(F.col("type") == store_type), "store", "left_semi")
+        .join(of_type, "store", "left_semi")
         .groupBy(*STORE_WEEK)
         .agg(
             F.sum(1 / usable_cpi()).alias("visits_per_unit"),
