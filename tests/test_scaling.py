@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.rows import features_of, friday, sales_of, spark_settings
+from tests.rows import features_of, friday, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
 from tillbook.models import planning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
+from tillbook.quality.tables import quality_report
 from tillbook.schemas import SALES
 from tillbook.sources.parquet import MONTH, YEAR, PeriodTable
 from tillbook.streaming.offers import pair_lines
@@ -162,3 +163,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_repeated_sales_keys_are_counted_without_a_group_for_each_key():
+    days = [datetime.date(1969, 1, 1) + datetime.timedelta(days=day) for day in range(1000)]
+    rows = [(1, 1, day, 1) for day in [*days, *days[::10], None, None]]
+    report = quality_report(sales_of(*rows), features_of(), stores_of())
+    assert not re.search(r"keys=\[store\S+ dept\S+ date#", plan_of(report))
+    assert ("sales_data", "duplicate_key", 100) in report.collect()

@@ -13,12 +13,10 @@ from tillbook.functions.dates import WEEK_DAYS, is_friday
 from tillbook.functions.measures import exact_sum, varies
 from tillbook.operators.cleaning import finite_measures
 from tillbook.operators.joins import join_calendar
-from tillbook.operators.weekly import by_day, holiday_calendar, known, series_weeks
-from tillbook.schemas import ECONOMY, MEASURES, SALES_KEY, SERIES, STORE_WEEK
+from tillbook.operators.weekly import by_day, date_sets, holiday_calendar, known, series_weeks
+from tillbook.schemas import ECONOMY, MEASURES, SERIES, STORE_WEEK
 from tillbook.sources.catalog import FEATURES_TABLE, SALES_TABLE, STORES_TABLE
 
-_COMMON_CHECKS = ["rows", "null_measure", "duplicate_key"]
-
 
 def quality_report(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """The number of rows, ``n``, that each check finds in each table; zeros are listed too.
@@ -26,25 +24,14 @@ def quality_report(sales: DataFrame, features: DataFrame, stores: DataFrame) ->
     ``duplicate_key`` counts the rows beyond the first of a complete key. ``orphan_store`` counts
     rows whose store is not in the store table, and ``no_feature_row`` sales without features.
     """
+    feature_weeks = _key_counts(finite_measures(features), STORE_WEEK, ECONOMY)
+    repeats = (F.col("rows") - F.bit_count("weeks")).alias("duplicate_key")
     store_keys = _key_counts(stores, ["store"], ["type"])
-    feature_keys = _key_counts(finite_measures(features), STORE_WEEK, ECONOMY)
-    sales_weeks = (
-        _key_counts(sales, SALES_KEY, ["weekly_sales"])
-        .groupBy(*STORE_WEEK)
-        .agg(*[F.sum(check).alias(check) for check in _COMMON_CHECKS])
-    )
-    listed = _row_counts(stores, ["store"], "store_rows")
-    described = _row_counts(features, STORE_WEEK, "feature_rows")
-    weekly = {"null_date": ~known("date"), "orphan_store": known("store") & ~known("store_rows")}
     reports = [
-        _totals(
-            SALES_TABLE,
-            sales_weeks.join(described, STORE_WEEK, "left").join(listed, "store", "left"),
-            **weekly,
-            no_feature_row=known(*STORE_WEEK) & ~known("feature_rows"),
-        ),
-        _totals(FEATURES_TABLE, feature_keys.join(listed, "store", "left"), **weekly),
-        _totals(STORES_TABLE, store_keys),
+        _totals(SALES_TABLE, _per_store(_sales_week_counts(sales, features), stores)),
+        _totals(SALES_TABLE, date_sets(sales, *SERIES).select(repeats)),
+        _totals(FEATURES_TABLE, _per_store(feature_weeks, stores)),
+        _totals(STORES_TABLE, store_keys.withColumn("null_store", _rows_if(~known("store")))),
     ]
     return reduce(DataFrame.unionByName, reports)
 
@@ -61,14 +48,44 @@ def _key_counts(rows: DataFrame, key: list[str], measures: list[str]) -> DataFra
     )
 
 
-def _totals(table: str, key_counts: DataFrame, **faults: Column) -> DataFrame:
-    faults = {"null_store": ~known("store"), **faults}
-    counted = {check: F.col(check) for check in _COMMON_CHECKS}
-    counted |= {check: F.when(fault, F.col("rows")) for check, fault in faults.items()}
-    return key_counts.agg(
+def _rows_if(fault: Column) -> Column:
+    return F.when(fault, F.col("rows"))
+
+
+def _sales_week_counts(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """The sales' counts per store week. Features are grouped along, which spares a join's sorts."""
+    lacks_features = known(*STORE_WEEK) & (F.count("unpriced") == F.count("*"))
+    return (
+        sales.select(*STORE_WEEK, F.isnull("weekly_sales").alias("unpriced"))
+        .unionByName(features.select(*STORE_WEEK), allowMissingColumns=True)
+        .groupBy(*STORE_WEEK)
+        .agg(
+            F.count("unpriced").alias("rows"),
+            F.count_if("unpriced").alias("null_measure"),
+            F.when(lacks_features, F.count("*")).alias("no_feature_row"),
+        )
+    )
+
+
+def _per_store(week_counts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sum counts per store week to counts per store, adding the checks of date and store."""
+    counts = week_counts.withColumn("null_date", _rows_if(~known("date")))
+    return (
+        counts.groupBy("store")
+        .agg(*[F.sum(check).alias(check) for check in counts.drop(*STORE_WEEK).columns])
+        .join(_row_counts(stores, ["store"], "store_rows"), "store", "left")
+        .withColumn("null_store", _rows_if(~known("store")))
+        .withColumn("orphan_store", _rows_if(known("store") & ~known("store_rows")))
+        .drop("store_rows")
+    )
+
+
+def _totals(table: str, counts: DataFrame) -> DataFrame:
+    checks = counts.drop("store").columns
+    return counts.agg(
         F.lit(table).alias("table_name"),
-        *[F.zeroifnull(F.sum(rows)).alias(check) for check, rows in counted.items()],
-    ).unpivot("table_name", list(counted), "check_name", "n")
+        *[F.zeroifnull(F.sum(check)).alias(check) for check in checks],
+    ).unpivot("table_name", checks, "check_name", "n")
 
 
 def feature_key_conflicts(features: DataFrame, sales: DataFrame) -> DataFrame:
