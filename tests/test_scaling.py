@@ -8,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.rows import features_of, friday, sales_of, spark_settings, stores_of
+from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
 from tillbook.models import planning
+from tillbook.operators import partitioning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
 from tillbook.quality.tables import quality_report
 from tillbook.schemas import SALES
+from tillbook.sources import filesystem
+from tillbook.sources.hidden import FileTree
 from tillbook.sources.parquet import MONTH, YEAR, PeriodTable
+from tillbook.sources.textfiles import list_files
 from tillbook.streaming.offers import pair_lines
 from tillbook.workspace import checkpoint, shared_folder
 
@@ -171,3 +175,24 @@ def test_repeated_sales_keys_are_counted_without_a_group_for_each_key():
     report = quality_report(sales_of(*rows), features_of(), stores_of())
     assert not re.search(r"keys=\[store\S+ dept\S+ date#", plan_of(report))
     assert ("sales_data", "duplicate_key", 100) in report.collect()
+
+
+def test_more_rows_are_dealt_to_more_tasks_of_the_same_size(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000)
+    for size in (4000, 40_000):
+        dealt = partitioning.dealt_by(spark.range(size), ["id"])
+        counts = [rows for _, rows in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == size
+        assert max(counts) < 1200
+
+
+def test_many_folders_are_listed_whole_by_few_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr(filesystem, "_PATHS_PER_CALL", 7)
+    paths = [f"run{run}/{name}" for run in range(100) for name in ("a.csv", "_upload")]
+    for path in paths:
+        land(landing / path, "line")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_rows(list_files(spark, FileTree(spark, str(landing))), [(path,) for path in paths])
+    [listing] = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
+    assert tracker.getStageInfo(listing).numTasks <= 16
