@@ -21,6 +21,7 @@ from tillbook.plans.ingest import clean_sales_folder, publish_features
 from tillbook.plans.monitoring import quarantine_sales
 from tillbook.quality.files import sales_file_audit
 from tillbook.schemas import SALES
+from tillbook.sources import textfiles
 from tillbook.sources.hidden import FileTree, HiddenFilesError
 from tillbook.sources.landing import Landing
 from tillbook.sources.textfiles import EmptySourceError, read_files, read_lines
@@ -207,3 +208,17 @@ def test_header_only_files_do_not_empty_the_features_table(spark, landing, datab
     with pytest.raises(EmptySourceError):
         publish_features(spark, str(landing), database)
     assert table.count() == 1
+
+
+def test_files_read_whole_and_in_blocks_give_the_same_lines(spark, landing, monkeypatch):
+    mark, numbers = b"\xef\xbb\xbf", "\n".join(map(str, range(3000))).encode()
+    contents = [b"", b"\n", mark, mark + b"a\r\n\r\nb\r", b"a\rb\n\n", b"\xe2\x80\n\0\n", numbers]
+    for number, content in enumerate(contents):
+        (landing / f"{number} +.csv").write_bytes(content)
+    found = []
+    for limit in (0, 100, 100_000):
+        monkeypatch.setattr(textfiles, "_SMALL_FILE_BYTES", limit)
+        with spark_settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+            found.append(sorted(read_lines(spark, FileTree(spark, str(landing))).collect()))
+    assert len(found[0]) == 3008
+    assert found[0] == found[1] == found[2]

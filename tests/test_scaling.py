@@ -20,7 +20,7 @@ from tillbook.schemas import SALES
 from tillbook.sources import filesystem
 from tillbook.sources.hidden import FileTree
 from tillbook.sources.parquet import MONTH, YEAR, PeriodTable
-from tillbook.sources.textfiles import list_files
+from tillbook.sources.textfiles import list_files, read_lines
 from tillbook.streaming.offers import pair_lines
 from tillbook.workspace import checkpoint, shared_folder
 
@@ -196,3 +196,13 @@ def test_many_folders_are_listed_whole_by_few_tasks(spark, landing, monkeypatch)
     assert_rows(list_files(spark, FileTree(spark, str(landing))), [(path,) for path in paths])
     [listing] = tracker.getJobInfo(min(set(tracker.getJobIdsForGroup()) - earlier)).stageIds
     assert tracker.getStageInfo(listing).numTasks <= 16
+
+
+def test_small_files_are_read_by_few_tasks_whatever_the_session_prefers(spark, landing):
+    for number in range(400):
+        land(landing / f"{number}.csv", "first", "second")
+    with spark_settings({"spark.sql.files.openCostInBytes": "4m"}):
+        lines = read_lines(spark, FileTree(spark, str(landing)))
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+    assert lines.rdd.getNumPartitions() <= 5
+    assert_rows(lines.groupBy("line_no", "line").count(), [(1, "first", 400), (2, "second", 400)])
