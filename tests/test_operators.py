@@ -132,3 +132,17 @@ def test_no_example_is_classified_by_its_own_label():
     found = cross_validated_classes(examples, "id", ["size"], ["A", "B", "C"])
     expected = [(n, label) for n, _, label in rows[:60]] + [(60, "B"), (61, "A")]
     assert_rows(found.select("id", "predicted"), expected)
+
+
+def test_small_groups_share_a_call_and_each_brings_its_context(spark):
+    rows = spark.range(2000).selectExpr("id DIV 2 AS team", "id")
+    context = spark.range(1500).selectExpr("id AS team")
+
+    def sizes(own, notes):
+        return pd.DataFrame([(len(own), sorted(set(own["team"])) == sorted(notes["team"]))])
+
+    bundles = cogroup_in_shards(rows, context, "team", ["id"], 100, bundled=True)
+    found = bundles.applyInPandas(sizes, "rows long, matched boolean").toPandas()
+    assert len(found) <= 21
+    assert found["rows"].sum() == 2000
+    assert found["matched"].all()

@@ -7,9 +7,11 @@ conditions, that is, a linear model of their logarithm. It is fitted per series
 import datetime
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillbook.functions.measures import finite
 from tillbook.functions.vectors import let, vector_sum
 from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
-from tillbook.operators.weekly import holiday_calendar, known, store_week_conditions
+from tillbook.operators.weekly import distinct_dates, holiday_calendar, known, store_week_conditions
 from tillbook.schemas import MONEY, SALES_KEY, SERIES, STORE_WEEK
 from tillbook.workspace import checkpoint
 
@@ -35,6 +37,8 @@ _YEAR_DAYS = 365.25
 # Offer spending works in proportion up to about this amount and with falling returns beyond.
 _SPENDING_UNIT = 1000.0
 _LEVEL_HALF_LIFE_YEARS = 0.25
+# Some tens of megabytes, at Spark's usual 10,000 rows in an Arrow batch.
+_BATCHES_PER_PACK = 200
 
 Origin = datetime.date | Column
 
@@ -94,7 +98,7 @@ def weekly_demand(sales: DataFrame) -> DataFrame:
 
 def trading_conditions(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Each store week of the sales with ``holiday`` and its ``CONDITIONS``, null where unknown."""
-    weeks = sales.where(known(*STORE_WEEK)).select(*STORE_WEEK).distinct()
+    weeks = distinct_dates(sales, "store")
     conditions = store_week_conditions(features).select(*STORE_WEEK, *CONDITIONS)
     return join_calendar(weeks.join(conditions, STORE_WEEK, "left"), holiday_calendar(sales))
 
@@ -105,20 +109,35 @@ def demand_histories(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     Weeks without positive sales have no logarithm. They count through the ``selling_share`` of the
     others and through the mean ``returns`` instead.
     """
-    amount = F.col("weekly_sales").cast("double").alias("amount")
-    history = F.collect_list(F.struct(F.unix_date("date").alias("day"), amount))
-    packed = weeks.groupBy(*key).agg(history.alias("history"))
-    unsold = F.filter("history.amount", lambda amount: amount <= 0)
+    parts = F.collect_list(F.struct("days", "amounts")).alias("parts")
+    whole = [F.flatten(f"parts.{name}").alias(name) for name in ("days", "amounts")]
+    packed = _packed_in_place(weeks, key).groupBy(*key).agg(parts).select(*key, *whole)
+    unsold = F.filter("amounts", lambda amount: amount <= 0)
     return packed.select(
-        *key,
-        F.col("history.day").alias("days"),
-        F.col("history.amount").alias("amounts"),
-        (1 - F.size(unsold) / F.size("history")).alias("selling_share"),
-        (vector_sum(unsold) / F.size("history")).alias("returns"),
-        F.date_from_unix_date(F.array_max("history.day")).alias("last_date"),
+        "*",
+        (1 - F.size(unsold) / F.size("days")).alias("selling_share"),
+        (vector_sum(unsold) / F.size("days")).alias("returns"),
+        F.date_from_unix_date(F.array_max("days")).alias("last_date"),
     )
 
 
+def _packed_in_place(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key's weeks within a task as ``days`` and ``amounts``; ``collect_list`` would sort them."""
+    names = ["days", "amounts"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_PACK):
+            groups = pa.Table.from_batches(some).group_by(list(key), use_threads=False)
+            lists = groups.aggregate([(name, "list") for name in names])
+            ordered = lists.select([*key, *[f"{name}_list" for name in names]])
+            yield from ordered.rename_columns([*key, *names]).to_batches()
+
+    amount = F.col("weekly_sales").cast("double")
+    values = weeks.select(*key, F.unix_date("date"), amount).toDF(*key, *names)
+    schema = values.withColumns({name: F.array(name) for name in names}).schema
+    return values.mapInArrow(pack, schema.toNullable())
+
+
 def offer_intensity() -> Column:
     """The model's term for a week's offer spending: 0 without offers, null if unknown."""
     spent = finite("total_markdown")

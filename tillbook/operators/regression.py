@@ -2,13 +2,14 @@
 
 A key's days are reduced once to the sums that least squares needs. Spark adds those sums up for
 each pool of keys, and every level fits only what the levels above it left unexplained, shrunk
-towards zero. Python sees just these small matrices and a few hundred keys of one store at a time.
+towards zero. Python sees just these small matrices and a few hundred keys at a time.
 
 The vectorised functions are closures so that they travel with their tasks: executors do not need
 this package installed.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tillbook.functions.vectors import vector_sum
-from tillbook.operators.joins import cogroup_in_shards, join_lookup
+from tillbook.operators.joins import SHARD, cogroup_in_shards, join_lookup
 from tillbook.schemas import schema_of
 from tillbook.workspace import checkpoint
 
@@ -68,7 +69,7 @@ def fit_pooled(
         key has too few days for is null.
     """
     kept = samples.drop("days", "targets").schema
-    shards = cogroup_in_shards(samples, terms, "store", key, _KEYS_PER_SHARD)
+    shards = cogroup_in_shards(samples, terms, "store", key, _KEYS_PER_SHARD, bundled=True)
     summarise = _least_squares_sums(kept.names, outlier_residuals)
     sums = shards.applyInArrow(summarise, StructType([*kept, *_SUMS]))
     model = checkpoint(sums.withColumn("coefficients", F.transform("centre", lambda _: F.lit(0.0))))
@@ -129,7 +130,7 @@ def _plus(first: Column | str, second: Column | str) -> Column:
 def _least_squares_sums(
     kept: Sequence[str], outlier_residuals: float | None
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The ``_SUMS`` of some samples of one store. Arrays run over (k)eys, (d)ays and (t)erms."""
+    """The ``_SUMS`` of some shards, one at a time. Arrays run over (k)eys, (d)ays and (t)erms."""
 
     def flat(lists: pa.ChunkedArray) -> np.ndarray:
         return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -175,15 +176,30 @@ def _least_squares_sums(
             "unexplained": unexplained,
         }
 
+    def rows_by_shard(table: pa.Table) -> dict[tuple, slice]:
+        shards = np.column_stack([table["store"], table[SHARD]])
+        borders = [0, *np.flatnonzero((shards[1:] != shards[:-1]).any(axis=1)) + 1, len(table)]
+        return {tuple(shards[first]): slice(first, end) for first, end in pairwise(borders)}
+
     def sums(samples: pa.Table, terms: pa.Table) -> pa.Table:
-        days, places = np.unique(flat(samples["days"]), return_inverse=True)
-        owners = samples["days"].combine_chunks().value_parent_indices()
-        targets = np.full((len(samples), len(days)), np.nan)
-        targets[owners, places] = flat(samples["targets"])
-        terms = terms.filter(np.isin(terms["day"], days)).sort_by("day")
-        matrix = flat(terms["terms"]).reshape(len(days), -1)
+        order = [("store", "ascending"), (SHARD, "ascending")]
+        samples, terms = samples.sort_by(order), terms.sort_by([*order, ("day", "ascending")])
+        all_days, all_targets = flat(samples["days"]), flat(samples["targets"])
+        owners = samples["days"].combine_chunks().value_parent_indices().to_numpy()
+        calendar, recency = terms["day"].to_numpy(), terms["recency"].to_numpy()
+        matrix = flat(terms["terms"]).reshape(len(terms), -1)
+        term_rows, parts = rows_by_shard(terms), []
+        for shard, keys in rows_by_shard(samples).items():
+            cells = slice(*np.searchsorted(owners, [keys.start, keys.stop]))
+            days, places = np.unique(all_days[cells], return_inverse=True)
+            targets = np.full((keys.stop - keys.start, len(days)), np.nan)
+            targets[owners[cells] - keys.start, places] = all_targets[cells]
+            own = term_rows[shard]
+            wanted = np.isin(calendar[own], days)
+            parts.append(summarise(targets, matrix[own][wanted], recency[own][wanted]))
         result = samples.select(kept)
-        for name, values in summarise(targets, matrix, terms["recency"].to_numpy()).items():
+        for name in parts[0]:
+            values = np.concatenate([part[name] for part in parts])
             result = result.append_column(name, column(values))
         return result
 
