@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
-from tillbook.models import planning
+from tillbook.models import planning, uplift
 from tillbook.operators import partitioning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
@@ -206,3 +206,8 @@ def test_small_files_are_read_by_few_tasks_whatever_the_session_prefers(spark, l
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
     assert lines.rdd.getNumPartitions() <= 5
     assert_rows(lines.groupBy("line_no", "line").count(), [(1, "first", 400), (2, "second", 400)])
+
+
+def test_uplift_matches_each_series_with_its_offers_once(awkward):
+    estimate = uplift.markdown_uplift(awkward.sales, awkward.features, awkward.stores)
+    assert plan_of(estimate).count("map_zip_with") == 1
