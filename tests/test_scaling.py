@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
-from tillbook.models import planning, uplift
+from tillbook.models import planning, stock, uplift
 from tillbook.operators import partitioning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
@@ -211,3 +211,17 @@ def test_small_files_are_read_by_few_tasks_whatever_the_session_prefers(spark, l
 def test_uplift_matches_each_series_with_its_offers_once(awkward):
     estimate = uplift.markdown_uplift(awkward.sales, awkward.features, awkward.stores)
     assert plan_of(estimate).count("map_zip_with") == 1
+
+
+def test_stock_forecasts_shuffle_whole_series_and_not_their_weeks(awkward, monkeypatch):
+    plans = []
+
+    def note_and_keep(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(stock, "checkpoint", note_and_keep)
+    with spark_settings(NOTHING_IS_SMALL):
+        stock.stock_levels(awkward.sales, awkward.features)
+    [rolling] = [plan for plan in plans if "Window" in plan]
+    assert "Exchange" not in rolling.partition("Generate")[0]

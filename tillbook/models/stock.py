@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import WEEK_DAYS
-from tillbook.models.demand import demand_factor
+from tillbook.models.demand import demand_factor, demand_histories
 from tillbook.models.planning import CLOSED_AFTER, DemandHistory
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import dealt_by
 from tillbook.operators.weekly import by_day
 from tillbook.schemas import SALES_KEY, SERIES
 from tillbook.workspace import checkpoint
@@ -71,21 +72,33 @@ def stock_levels(
 def _seasonal_weeks(
     history: DemandHistory, features: DataFrame, held_out: int, level_weeks: int, cover_weeks: int
 ) -> DataFrame:
-    """Each recent series' ``demand``, if reported, and ``season`` in every week that counts."""
+    """Each recent series' ``demand``, if reported, and ``season`` in every week that counts.
+
+    Series are joined and shuffled as one row each, and only then spread into their weeks.
+    """
     offsets = range(1 - held_out - level_weeks, cover_weeks + 1)
     recent = history.weeks.where(F.col("date") >= history.week(offsets[0]))
     fitted_at = history.week(-held_out)
-    model = history.fit(features, fitted_at)
-    series = recent.select(*SERIES).distinct().join(model, SERIES, "left")
-    demand = F.greatest(F.col("weekly_sales").cast("double"), F.lit(0.0)).alias("demand")
-    own = checkpoint(
-        history.in_weeks(series, offsets).select(*SALES_KEY, demand_factor(fitted_at).alias("own"))
+    model = history.fit(features, fitted_at).select(*SERIES, "centre", "coefficients")
+    reported = checkpoint(demand_histories(recent, SERIES).select(*SERIES, "days", "amounts"))
+    series = checkpoint(reported.select(*SERIES).join(model, SERIES, "left"))
+    own = demand_factor(fitted_at)
+    usual = (
+        history.in_weeks(series.where(F.isnotnull("coefficients")), offsets)
+        .select("dept", "date", own.alias("own"))
+        .groupBy("dept", "date")
+        .agg(F.avg("own").alias("usual"))
+        .groupBy("dept")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "usual"))).alias("usual"))
     )
-    usual = own.groupBy("dept", "date").agg(F.avg("own").alias("usual"))
-    return (
-        join_lookup(own, usual, ["dept", "date"])
-        .select(*SALES_KEY, F.coalesce("own", "usual", F.lit(1.0)).alias("season"))
-        .join(recent.select(*SALES_KEY, demand), SALES_KEY, "left")
+    new = join_lookup(series.where(F.isnull("coefficients")), usual, ["dept"], "left")
+    seasons = series.where(F.isnotnull("coefficients")).unionByName(new, allowMissingColumns=True)
+    packed = dealt_by(reported, SERIES, len(offsets)).join(seasons, SERIES, "left")
+    amount = F.get("amounts", F.array_position("days", F.unix_date("date")).cast("int") - 1)
+    return history.in_weeks(packed, offsets).select(
+        *SALES_KEY,
+        F.coalesce(own, F.try_element_at("usual", "date"), F.lit(1.0)).alias("season"),
+        F.when(amount < 0, 0.0).otherwise(amount).alias("demand"),
     )
 
 
