@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports
 from tillbook.cli.results import QUERIES
-from tillbook.models import planning, stock, uplift
+from tillbook.models import demand, planning, stock, uplift
 from tillbook.operators import partitioning
 from tillbook.operators.joins import join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
@@ -225,3 +225,15 @@ def test_stock_forecasts_shuffle_whole_series_and_not_their_weeks(awkward, monke
         stock.stock_levels(awkward.sales, awkward.features)
     [rolling] = [plan for plan in plans if "Window" in plan]
     assert "Exchange" not in rolling.partition("Generate")[0]
+
+
+def test_forecast_factors_are_plain_arithmetic_and_null_without_a_model(spark):
+    weeks = spark.range(-1, 3).selectExpr(
+        f"DATE '{friday(0)}' AS date",
+        "1 AS holiday",
+        "array_repeat(0D, 11) AS centre",
+        "if(id < 2, array_insert(array_repeat(0D, 10), 2, 9D * id), NULL) AS coefficients",
+    )
+    factors = demand.with_unknown_conditions(weeks).select(demand.demand_factor(friday(0)))
+    assert "lambdafunction" not in plan_of(factors)
+    assert_rows(factors, [(0.05,), (1.0,), (20.0,), (None,)])

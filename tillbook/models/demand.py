@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import WEEK_DAYS, friday_near, nearest_friday
 from tillbook.functions.measures import finite
-from tillbook.functions.vectors import let, vector_sum
+from tillbook.functions.vectors import vector_sum
 from tillbook.operators.joins import join_calendar
 from tillbook.operators.regression import effect_of, fit_pooled
 from tillbook.operators.weekly import distinct_dates, holiday_calendar, known, store_week_conditions
@@ -197,7 +197,8 @@ def with_unknown_conditions(weeks: DataFrame) -> DataFrame:
 def demand_factor(origin: Origin, guards: Guards = Guards()) -> Column:
     """For weeks joined to their key's model: how many times its level the key should sell."""
     limit = math.log(guards.largest_factor)
-    return F.exp(let(_log_factor(origin, guards), lambda effect: _clamped(effect, limit)))
+    held = F.greatest(F.least(_log_factor(origin, guards), F.lit(limit)), F.lit(-limit))
+    return F.when(known("coefficients"), F.exp(held))
 
 
 def factor_is_cut(origin: Origin, guards: Guards = Guards()) -> Column:
@@ -212,7 +213,7 @@ def expected_sales(origin: Origin, guards: Guards = Guards()) -> Column:
 
 
 def _log_factor(origin: Origin, guards: Guards) -> Column:
-    return effect_of(F.array(*_terms(origin, guards)))
+    return effect_of(_terms(origin, guards))
 
 
 def _terms(origin: Origin, guards: Guards) -> list[Column]:

@@ -87,10 +87,15 @@ def fit_pooled(
     )
 
 
-def effect_of(terms: Column) -> Column:
-    """For rows joined to their key's model: how far the non-null terms move it from its level."""
-    offsets = F.zip_with(terms, "centre", lambda term, centre: F.zeroifnull(term - centre))
-    return vector_sum(F.zip_with(offsets, "coefficients", lambda a, b: a * b))
+def effect_of(terms: Sequence[Column]) -> Column:
+    """For rows joined to their key's model: how far the non-null terms move it from its level.
+
+    It is spelled out term by term, since Spark compiles arithmetic but not functions of arrays.
+    """
+    return sum(
+        F.zeroifnull(term - F.get("centre", place)) * F.get("coefficients", place)
+        for place, term in enumerate(terms)
+    )
 
 
 def _with_pool_step(model: DataFrame, pool: Sequence[str]) -> DataFrame:
