@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
-from tillbook.analyses import conditions, rankings, reports
+from tillbook.analyses import conditions, rankings, reports, trends
 from tillbook.cli.results import QUERIES
 from tillbook.models import demand, planning, stock, uplift
 from tillbook.operators import partitioning
@@ -237,3 +237,12 @@ def test_forecast_factors_are_plain_arithmetic_and_null_without_a_model(spark):
     factors = demand.with_unknown_conditions(weeks).select(demand.demand_factor(friday(0)))
     assert "lambdafunction" not in plan_of(factors)
     assert_rows(factors, [(0.05,), (1.0,), (20.0,), (None,)])
+
+
+def test_the_growth_bridge_pairs_years_in_place_in_tasks_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    sales = sales_of(*[(1, dept, friday(week), week) for dept in range(60) for week in (1, 53)])
+    bridge = trends.growth_bridge(sales)
+    shuffles = re.findall(r"hashpartitioning\(store\S+ dept\S+ ([^)]*)\)", plan_of(bridge))
+    assert shuffles == ["12"]
+    assert_rows(bridge, [(1, 2025, 60.0, 3120.0, 0.0, 0.0, 3180.0)])

@@ -8,6 +8,7 @@ from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS
 from tillbook.functions.measures import exact_sum, share_of
 from tillbook.functions.vectors import let, vector_literal
 from tillbook.operators.joins import join_calendar
+from tillbook.operators.partitioning import dealt_by
 from tillbook.operators.weekly import (
     by_day,
     known,
@@ -55,8 +56,9 @@ def growth_bridge(sales: DataFrame) -> DataFrame:
         "dropped_sales": F.when(now.isNull(), prior),
         "total_sales": now,
     }
+    by_series = dealt_by(sold.select(*SALES_KEY, "weekly_sales"), SERIES)
     return (
-        join_calendar(_in_this_year_and_next(sold), both_years.where(F.col("count") == 2))
+        join_calendar(_in_this_year_and_next(by_series), both_years.where(F.col("count") == 2))
         .groupBy(*SALES_KEY)
         .agg(*amounts)
         .groupBy("store", F.year("date").alias("year"))
