@@ -13,7 +13,7 @@ from tillbook.analyses import conditions, rankings, reports, trends
 from tillbook.cli.results import QUERIES
 from tillbook.models import demand, planning, stock, uplift
 from tillbook.operators import partitioning
-from tillbook.operators.joins import join_lookup, join_stored_lookup
+from tillbook.operators.joins import cogroup_in_shards, join_lookup, join_stored_lookup
 from tillbook.plans.suite import REPORTS
 from tillbook.quality.tables import quality_report
 from tillbook.schemas import SALES
@@ -246,3 +246,11 @@ def test_the_growth_bridge_pairs_years_in_place_in_tasks_of_bounded_size(monkeyp
     shuffles = re.findall(r"hashpartitioning\(store\S+ dept\S+ ([^)]*)\)", plan_of(bridge))
     assert shuffles == ["12"]
     assert_rows(bridge, [(1, 2025, 60.0, 3120.0, 0.0, 0.0, 3180.0)])
+
+
+def test_rows_and_context_are_shuffled_only_to_their_shards(spark):
+    rows, context = (spark.range(size).selectExpr("id % 3 AS team", "id") for size in (900, 6))
+    with spark_settings(NOTHING_IS_SMALL):
+        shards = cogroup_in_shards(rows, context, "team", ["id"], 100)
+        plan = plan_of(shards.applyInArrow(lambda own, _: own.select(["id"]), "id long"))
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tillbook.functions.vectors import vector_sum
-from tillbook.operators.joins import SHARD, cogroup_in_shards, join_lookup
+from tillbook.operators.joins import SHARD, cogroup_in_shards, join_stored_lookup
 from tillbook.schemas import schema_of
 from tillbook.workspace import checkpoint
 
@@ -103,9 +103,9 @@ def _with_pool_step(model: DataFrame, pool: Sequence[str]) -> DataFrame:
         vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
         for name in ("gram", "unexplained")
     )
-    step = _ridge(_POOL_PENALTY)(gram, unexplained).alias("step")
+    step = _ridge(_POOL_PENALTY)(gram, unexplained).dropFields("variances").alias("step")
     if pool:
-        return join_lookup(model, model.groupBy(*pool).agg(step), pool)
+        return join_stored_lookup(model, checkpoint(model.groupBy(*pool).agg(step)), pool)
     # Grouped by a constant, an empty model gives no row instead of an undefined sum.
     overall = model.groupBy(F.lit(True)).agg(step).select("step")
     return model.withColumn("step", overall.scalar())
