@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.rows import features_of, friday, land, sales_of, spark_settings, stores_of
+from tests.rows import features_of, friday, land, sale, sales_of, spark_settings, stores_of
 from tillbook.analyses import conditions, rankings, reports, trends
 from tillbook.cli.results import QUERIES
 from tillbook.models import demand, planning, stock, uplift
@@ -254,3 +254,10 @@ def test_rows_and_context_are_shuffled_only_to_their_shards(spark):
         shards = cogroup_in_shards(rows, context, "team", ["id"], 100)
         plan = plan_of(shards.applyInArrow(lambda own, _: own.select(["id"]), "id long"))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_weekly_demand_shuffles_the_bare_rows_once_by_series():
+    loads = [(1, 1, friday(0), 0.01, 1), (1, 1, friday(0), 0.02), (1, 1, friday(1), -3)]
+    weeks = demand.weekly_demand(sales_of(*loads))
+    assert "Aggregate" not in plan_of(weeks).partition("Exchange")[2]
+    assert_rows(weeks, [sale(1, 1, friday(0), 0.02, 1), sale(1, 1, friday(1), -3)])

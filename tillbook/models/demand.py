@@ -19,6 +19,7 @@ from tillbook.functions.dates import WEEK_DAYS, friday_near, nearest_friday
 from tillbook.functions.measures import finite
 from tillbook.functions.vectors import vector_sum
 from tillbook.operators.joins import join_calendar
+from tillbook.operators.partitioning import dealt_by
 from tillbook.operators.regression import effect_of, fit_pooled
 from tillbook.operators.weekly import distinct_dates, holiday_calendar, known, store_week_conditions
 from tillbook.schemas import MONEY, SALES_KEY, SERIES, STORE_WEEK
@@ -85,12 +86,18 @@ def last_trading_week(sales: DataFrame, shortest_run: int = 3) -> datetime.date:
 
 
 def weekly_demand(sales: DataFrame) -> DataFrame:
-    """One sales row per series and date. A key loaded several times counts once, at its mean."""
+    """One sales row per series and date. A key loaded several times counts once, at its mean.
+
+    A series stays in one task, so that ``demand_histories`` can pack it before shuffling it again.
+    """
+    total, loads = F.sum("weekly_sales"), F.count("*")
+    # Dividing decimals is slow, and nearly all keys are loaded once.
+    mean = F.when(loads == 1, total.cast(MONEY)).otherwise((total / loads).cast(MONEY))
     return (
-        sales.where(known(*SALES_KEY, "weekly_sales"))
+        dealt_by(sales.where(known(*SALES_KEY, "weekly_sales")), SERIES)
         .groupBy(*SALES_KEY)
         .agg(
-            F.avg("weekly_sales").cast(MONEY).alias("weekly_sales"),
+            mean.alias("weekly_sales"),
             (F.avg("isholiday") >= 0.5).cast("int").alias("isholiday"),
         )
     )
