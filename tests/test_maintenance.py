@@ -132,6 +132,37 @@ def test_compaction_keeps_to_each_periods_allowance(table):
     assert_holds(table, *STORED, *appended)
 
 
+def test_compaction_merges_each_period_in_its_own_task_without_a_shuffle(spark, table):
+    appended = [(2, 1, DECEMBER, 1), (2, 1, JANUARY, 1)]
+    maintenance.append_missing(table, sales_of(*appended))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    maintenance.compact(table)
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    assert {len(tracker.getJobInfo(job).stageIds) for job in jobs} == {1}
+    writing_tasks = sorted(int(file.name.split("-")[1]) for file in data_files(table.path))
+    assert writing_tasks == [0, 1]
+    assert_holds(table, *STORED, *appended)
+
+
+def test_a_compaction_that_was_cut_short_loses_and_doubles_no_row(spark, table, monkeypatch):
+    def die_halfway(self, *_, **options):
+        min(data_files(f"{self.path}/year_month=202401")).unlink()
+        raise ConnectionError
+
+    appended = [(2, 1, JANUARY, 1), (2, 1, None, 1), (3, 1, None, 1)]
+    for row in appended:
+        maintenance.append_missing(table, sales_of(row))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PeriodTable, "_write", die_halfway)
+        maintenance.compact(table)
+    assert_holds(table, *STORED, *appended)
+    maintenance.compact(table)
+    assert [files for files, _ in table.usage().values()] == [1, 1, 1]
+    in_place = spark.read.parquet(table.path).select(SALES.names)
+    assert_rows(in_place, [sale(*row) for row in STORED + appended])
+
+
 def test_monthly_totals_follow_a_delivery_once(spark, table, tmp_path):
     totals = maintenance.dept_month_table(spark, f"{tmp_path}/totals")
     lines = lines_of("1,1,05/01/2024,7,", "1,2,02/02/2024,9,")
