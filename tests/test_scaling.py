@@ -23,7 +23,7 @@ from tests.rows import (
 from tillbook.analyses import conditions, rankings, reports, trends
 from tillbook.cli.results import QUERIES
 from tillbook.models import demand, planning, stock, uplift
-from tillbook.operators import partitioning
+from tillbook.operators import partitioning, weekly
 from tillbook.operators.joins import cogroup_in_shards, join_lookup, join_stored_lookup
 from tillbook.operators.weekly import sum_by
 from tillbook.plans.maintenance import upsert_sales
@@ -261,6 +261,48 @@ def test_the_growth_bridge_pairs_years_in_place_in_tasks_of_bounded_size(monkeyp
     assert_rows(bridge, [(1, 2025, 60.0, 3120.0, 0.0, 0.0, 3180.0)])
 
 
+INCOMPLETE_SALES = [
+    (None, 1, friday(0), 5),
+    (1, None, friday(0), 5),
+    (1, 1, None, 5),
+    (1, 1, friday(0), None),
+    (1, 1, friday(20), None),
+]
+
+
+@pytest.mark.parametrize("rows_per_task, shuffles", [(1000, 1), (50, 2)])
+def test_running_sales_shuffle_only_a_crowded_series_twice(monkeypatch, rows_per_task, shuffles):
+    monkeypatch.setattr(weekly, "SERIES_ROWS_PER_TASK", rows_per_task)
+    repeats = [(1, 1, friday(0), 0.03)] * 100
+    others = [(1, 1, friday(-1), 5), (1, 1, friday(2), -2), (1, 2, friday(0), 0)]
+    running = trends.running_sales(sales_of(*repeats, *others, *INCOMPLETE_SALES))
+    assert plan_of(running).count("Exchange") == shuffles
+    expected = [
+        (1, 1, friday(-1), 5.0, None, 5.0, 5.0),
+        (1, 1, friday(0), 3.0, 5.0, 4.0, 3.0),
+        (1, 1, friday(2), -2.0, None, 2.0, 1.0),
+        (1, 2, friday(0), 0.0, None, 0.0, 0.0),
+    ]
+    assert_rows(running, expected)
+    assert_rows(trends.running_sales(sales_of(*INCOMPLETE_SALES)), [])
+    assert_rows(trends.running_sales(sales_of()), [])
+
+
+def test_series_are_dealt_to_tasks_of_bounded_size_even_if_one_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(weekly, "SERIES_ROWS_PER_TASK", 1000)
+    for size in (10_000, 40_000):
+        sales = spark.range(size).selectExpr(
+            "1L AS store",
+            "if(id % 5 = 0, 0, id) AS dept",
+            f"DATE '{friday(0)}' AS date",
+            "CAST(1 AS DECIMAL(18, 2)) AS weekly_sales",
+        )
+        tasks = weekly.dealt_by_series(sales).groupBy(F.spark_partition_id())
+        _, counts, totals = zip(*tasks.agg(F.count("*"), F.sum("weekly_sales")).collect())
+        assert sum(totals) == size
+        assert max(counts) < 1200
+
+
 def test_rows_and_context_are_shuffled_only_to_their_shards(spark):
     rows, context = (spark.range(size).selectExpr("id % 3 AS team", "id") for size in (900, 6))
     with spark_settings(NOTHING_IS_SMALL):

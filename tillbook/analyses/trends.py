Shuffle the running sales once, by store and department

Symptom: store_dept_running_sales wrote and read 359 MB of shuffle for 0.07 GB of input.
Evidence: Summing per store, department and date moved 157 MB and left 10.5 of 10.7 million rows, which the windows then shuffled again by series (202 MB).
Fix: Rows are dealt by series once, and the sums and windows run in place. A count of the two key columns sets the number of tasks and finds crowded series, which are still summed before they are dealt.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 974 s, shuffle 4.38 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.90 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 5727 -> 4716 s, shuffle 26.86 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 5.41 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 887 -> 908 s, shuffle 3.39 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.72 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -11,6 +11,7 @@ from tillbook.operators.joins import join_calendar
 from tillbook.operators.partitioning import dealt_by
 from tillbook.operators.weekly import (
     by_day,
+    dealt_by_series,
     known,
     series_histories,
     series_weeks,
@@ -82,7 +83,7 @@ def running_sales(sales: DataFrame) -> DataFrame:
     four_weeks = days.rangeBetween(1 - 4 * WEEK_DAYS, Window.currentRow)
     this_year = by_day(*SERIES, "year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum("weekly_sales")
-    recent = series_weeks(sales).withColumns(
+    recent = series_weeks(dealt_by_series(sales)).withColumns(
         {
             "previous_week_sales": F.max("weekly_sales").over(last_week).cast("double"),
             "avg_4_weeks": total.over(four_weeks).cast("double") / F.count("*").over(four_weeks),

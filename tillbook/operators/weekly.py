@@ -5,6 +5,7 @@ the map side, so a hot key never reaches one task whole, and afterwards a store
 most one row per calendar day however many rows it began with.
 """
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -14,8 +15,13 @@ from pyspark.sql.window import WindowSpec
 
 from tillbook.functions.dates import TRADING_YEAR_DAYS, WEEK_DAYS
 from tillbook.functions.measures import finite, sales_sum, total_markdown
+from tillbook.operators.partitioning import ROWS_PER_TASK
 from tillbook.schemas import MEASURES, SALES_KEY, SERIES, STORE_WEEK
 
+# A task that sums its series in place and then sorts them holds each row up to four times.
+SERIES_ROWS_PER_TASK = ROWS_PER_TASK // 4
+
+_SERIES_BUCKETS = 4096
 _WEEKS_PER_SET = 64
 
 
@@ -68,6 +74,25 @@ def series_weeks(sales: DataFrame) -> DataFrame:
     return sum_by(sales.where(known(*SALES_KEY, "weekly_sales")), *SALES_KEY)
 
 
+def dealt_by_series(sales: DataFrame) -> DataFrame:
+    """The sales that ``series_weeks`` counts, shuffled once for all sums and windows by series.
+
+    A series normally has one row a week, so summing before this shuffle would shrink nothing and
+    cost a second one. That is done only for series so crowded that they would swamp their task.
+    A count per hash bucket, whose result has a fixed size, finds them and sets the number of tasks.
+    """
+    bucket = F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS))
+    sizes = dict(sales.where(known(*SERIES)).groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = total / _SERIES_BUCKETS + SERIES_ROWS_PER_TASK
+    sold = sales.where(known(*SALES_KEY, "weekly_sales")).select(*SALES_KEY, "weekly_sales")
+    if crowded := [number for number, size in sizes.items() if size > limit]:
+        is_crowded = bucket.isin(crowded)
+        sold = sold.where(~is_crowded).unionByName(series_weeks(sold.where(is_crowded)))
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    return sold.repartition(max(math.ceil(total / SERIES_ROWS_PER_TASK), 2 * cores), *SERIES)
+
+
 def series_histories(sales: DataFrame) -> DataFrame:
     """One row per series, whose ``history`` lists its (date, weekly_sales) in date order."""
     history = F.sort_array(F.collect_list(F.struct("date", "weekly_sales")))
