@@ -288,6 +288,20 @@ def test_running_sales_shuffle_only_a_crowded_series_twice(monkeypatch, rows_per
     assert_rows(trends.running_sales(sales_of()), [])
 
 
+@pytest.mark.parametrize("rows_per_task, shuffles", [(1000, 1), (50, 2)])
+def test_outlier_weeks_shuffle_only_a_crowded_series_twice(monkeypatch, rows_per_task, shuffles):
+    monkeypatch.setattr(weekly, "SERIES_ROWS_PER_TASK", rows_per_task)
+    amounts = [4.99, 9, 9, 10, 10, 11, 11, 15]
+    weeks = [(1, 1, friday(week), amount) for week, amount in enumerate(amounts)]
+    repeats = [(1, 1, friday(8), 0.1)] * 100
+    too_short = [(1, 2, friday(week), 10**week) for week in range(7)] * 2
+    outliers = trends.outlier_weeks(sales_of(*weeks, *repeats, *too_short, *INCOMPLETE_SALES))
+    assert plan_of(outliers).count("Exchange") == shuffles
+    assert_rows(outliers, [(1, 1, friday(0), 4.99, 10.0, 1.0, "low")])
+    assert_rows(trends.outlier_weeks(sales_of(*INCOMPLETE_SALES)), [])
+    assert_rows(trends.outlier_weeks(sales_of()), [])
+
+
 def test_series_are_dealt_to_tasks_of_bounded_size_even_if_one_is_crowded(spark, monkeypatch):
     monkeypatch.setattr(weekly, "SERIES_ROWS_PER_TASK", 1000)
     for size in (10_000, 40_000):

Shuffle the sales once to find outlier weeks

Symptom: sales_outlier_weeks wrote and read 306 MB of shuffle for 0.07 GB of input.
Evidence: Summing per store, department and date moved 157 MB and scattered each series over all tasks, so gathering the histories moved another 149 MB.
Fix: Rows are dealt by series once, and the weekly sums, histories and medians are made in place. Crowded series are found by a count of the key columns and still summed before they are dealt.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 672 s, shuffle 3.32 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.90 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 4281 -> 3197 s, shuffle 23.67 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 5.41 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 657 -> 670 s, shuffle 2.56 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.72 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -116,7 +116,7 @@ def outlier_weeks(sales: DataFrame, deviations: int = 5, min_weeks: int = 8) ->
 
     direction = F.when(F.col("weekly_sales") * 2 > median_x2, "high").otherwise("low")
     return (
-        series_histories(sales)
+        series_histories(dealt_by_series(sales))
         .where(F.size("history") >= min_weeks)
         .withColumn("median_x2", _twice_median(amounts))
         .withColumn("deviation_x4", _twice_median(F.transform(amounts, distance_x2)))
